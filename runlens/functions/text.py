@@ -32,3 +32,19 @@ def ticket_refs(text: str | Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     found = F.regexp_extract_all(text, F.lit("((?i)(?:poo|bsc)#[0-9]+)"), 1)
     return F.array_distinct(F.transform(F.coalesce(found, F.array()), lambda t: F.lower(t)))
+
+
+def strip_ws(text: str | Column) -> Column:
+    """Trim white space (not only blanks) at both ends of a text."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def asset_kind(filename: str | Column) -> Column:
+    """'iso' for names ending 'iso', 'hdd' for names ending 'qcow2', else 'unsupported'.
+
+    Case-sensitive and no dot required, as image names are matched by suffix.
+    """
+    filename = F.col(filename) if isinstance(filename, str) else filename
+    return (F.when(filename.endswith("iso"), "iso")
+            .when(filename.endswith("qcow2"), "hdd").otherwise("unsupported"))

@@ -43,10 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     own; on a cluster the setting is required, because a machine-local folder
     would not be visible to the executors.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
