@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import FORCE_LABEL_PATTERN, ticket_refs
@@ -120,3 +120,61 @@ def audit_activity_by_user(audit: DataFrame, accounts: DataFrame) -> DataFrame:
     names = accounts.select(F.col("id").alias("uid"), "nickname")
     return (per_user.join(names, per_user["user_id"] == names["uid"], "left")
             .select("user_id", "event", "nickname", "events", "first_at", "last_at"))
+
+
+
+def ticket_suggestions(runs: DataFrame, modules: DataFrame, comments: DataFrame) -> DataFrame:
+    """A ticket reference for each failed run nobody has commented on.
+
+    A failure's signature is its test and the script of its first failed
+    module (a run without failed modules has an empty script).  Failed runs
+    whose comments cite tickets are the examples: per signature, and per
+    script alone as a fallback, each ticket counts the example runs citing
+    it.  An uncommented failed run gets its signature's most cited ticket,
+    else its script's; ties go to the smaller reference.  ``support`` is the
+    number of example runs citing the ticket and ``confidence`` its share of
+    the examples with that signature (or script).
+
+    Everything is an aggregation (combined before the shuffle) or an
+    equi-join on the signature; the per-signature tables have one row per
+    signature, and adaptive execution broadcasts them when they are small.
+    """
+    first = first_failed_module(runs, modules).select("job_id", "script")
+    failed = (runs.where(F.col("result") == "failed")
+              .select(F.col("id").alias("job_id"), "test")
+              .join(first, "job_id", "left")
+              .withColumn("_script", F.coalesce("script", F.lit(""))))
+    cited = (comments.select("job_id", F.explode(ticket_refs("text")).alias("ticket"))
+             .distinct())
+    examples = failed.join(cited, "job_id")
+    example_runs = failed.join(cited.select("job_id").distinct(), "job_id")
+
+    signature = _top_ticket(examples, example_runs, ["test", "_script"])
+    by_script = _top_ticket(examples, example_runs, ["_script"])
+    by_script = by_script.select("_script", *[F.col(c).alias("s_" + c)
+                                              for c in ("ticket", "support", "confidence")])
+    todo = failed.join(comments.select("job_id").distinct(), "job_id", "left_anti")
+    out = todo.join(signature, ["test", "_script"], "left").join(by_script, "_script", "left")
+    on_sig = F.col("ticket").isNotNull()
+
+    def pick(column: str) -> Column:
+        return F.when(on_sig, F.col(column)).otherwise(F.col("s_" + column))
+
+    return out.select(
+        "job_id", "test", "script", pick("ticket").alias("suggested_ticket"),
+        pick("support").alias("support"), pick("confidence").alias("confidence"),
+        F.when(on_sig, F.lit("test_and_script"))
+        .when(F.col("s_ticket").isNotNull(), F.lit("script")).alias("matched_on"))
+
+
+def _top_ticket(examples: DataFrame, example_runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: the most cited ticket (ties: smaller reference), its support
+    and its share of the key's example runs."""
+    per_ticket = examples.groupBy(*keys, "ticket").agg(F.count(F.lit(1)).alias("support"))
+    top = (per_ticket.groupBy(*keys)
+           .agg(F.min(F.struct(F.negative("support").alias("neg"), "ticket")).alias("_top")))
+    totals = example_runs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_examples"))
+    return (top.join(totals, keys)
+            .select(*keys, F.col("_top.ticket").alias("ticket"),
+                    F.negative("_top.neg").alias("support"),
+                    (-F.col("_top.neg") / F.col("_examples")).alias("confidence")))

@@ -119,3 +119,9 @@ SELECT a.user_id, a.event, u.nickname, count(*) AS events,
 FROM audit_events a LEFT JOIN accounts u ON u.id = a.user_id
 GROUP BY a.user_id, a.event, u.nickname
 """
+
+
+def failure_ticket_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """A ticket to look at for each failed job nobody has commented on yet."""
+    t = CiTables(spark, folder)
+    return R.ticket_suggestions(t.test_runs, t.run_modules, t.run_comments)
