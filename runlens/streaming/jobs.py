@@ -70,22 +70,28 @@ def start_event_quarantine(raw: DataFrame, path: str, checkpoint: str,
 
 # --- failure notifications --------------------------------------------------
 
-def alert_rules(test_prefix: str | None, watched_groups: Iterable[int]) -> Column:
-    """The two stock payload rules, OR-ed: a failed job whose test has the
-    prefix, and a failed job in a watched group.  Missing fields never match."""
+def stock_alert_rules(binding: str, test_prefix: str | None,
+                      watched_groups: Iterable[int]) -> list[tuple[str, Column]]:
+    """The two stock rules under one binding: a failed job whose test has the
+    prefix, and a failed job in a watched group."""
     failed = F.col("result") == "failed"
     rules = []
     if test_prefix is not None:
-        rules.append(failed & F.col("test").startswith(test_prefix))
+        rules.append((binding, failed & F.col("test").startswith(test_prefix)))
     watched = [int(g) for g in watched_groups]
     if watched:
-        rules.append(failed & F.col("group_id").isin(watched))
-    if not rules:
-        return F.lit(False)
-    combined = rules[0]
-    for rule in rules[1:]:
-        combined = combined | rule
-    return F.coalesce(combined, F.lit(False))
+        rules.append((binding, failed & F.col("group_id").isin(watched)))
+    return rules
+
+
+def match_alert_rules(events: DataFrame, rules: Iterable[tuple[str, Column]]) -> DataFrame:
+    """Events matching any rule, once each; a rule is a topic pattern and a
+    payload predicate over the decoded fields.  A predicate that is NULL
+    (a missing field) does not match.  The rules are OR-ed into one filter."""
+    condition = F.lit(False)
+    for pattern, predicate in rules:
+        condition = condition | (topic_matches(pattern) & F.coalesce(predicate, F.lit(False)))
+    return events.where(condition)
 
 
 def failure_notifications(events: DataFrame, groups: DataFrame, binding: str,
@@ -96,7 +102,7 @@ def failure_notifications(events: DataFrame, groups: DataFrame, binding: str,
     The group name comes from a left join with the (small, static) group
     table; the subject and body are built with SQL string functions.
     """
-    matched = events.where(topic_matches(binding) & alert_rules(test_prefix, watched_groups))
+    matched = match_alert_rules(events, stock_alert_rules(binding, test_prefix, watched_groups))
     names = groups.select(F.col("id").alias("_gid"), F.col("name").alias("group_name"))
     joined = matched.join(names, matched["group_id"] == names["_gid"], "left")
     subject = F.concat(F.lit(site + " - "), F.col("test"), F.lit("-"), F.col("arch"), F.lit("-"),
@@ -173,5 +179,6 @@ def start_scenario_status(raw: DataFrame, path: str, checkpoint: str,
 
 
 __all__ = ["EVENT_COLUMNS", "archive_rows", "failure_notifications", "hourly_failure_counts",
+           "match_alert_rules", "stock_alert_rules",
            "scenario_status", "start_event_archive", "start_event_quarantine",
            "start_failure_outbox", "start_hourly_failures", "start_scenario_status"]
