@@ -214,3 +214,28 @@ def test_rename_plan_writes_new_table(spark, sf001):
 def test_template_scenarios_without_runs(spark, sf001):
     rows = plan.template_scenarios_without_runs(spark, sf001).collect()
     assert rows and all(r.entries >= 1 for r in rows)
+
+
+def test_template_round_trip(spark, sf001, tmp_path):
+    from runlens.sources.tables import read_table
+    from runlens.sources.templates import write_scenario_templates
+    templates = read_table(spark, sf001, "group_templates").where("template IS NOT NULL")
+    before = read_scenario_templates(templates)
+    out = str(tmp_path / "templates")
+    write_scenario_templates(before, templates, out)
+    after = read_scenario_templates(spark.read.parquet(out))
+    cols = ["group_id", "arch_pos", "arch_key", "product_pos", "product", "pos", "name"]
+    ok = "error IS NULL AND name IS NOT NULL"
+    assert sorted(before.where(ok).select(*cols).collect()) == \
+        sorted(after.where(ok).select(*cols).collect())
+    def opts(df):
+        rows = df.where(ok + " AND options_json IS NOT NULL").collect()
+        return sorted((r.group_id, r.product, r.pos, json.dumps(json.loads(r.options_json),
+                                                                 sort_keys=True)) for r in rows)
+
+    assert opts(before) == opts(after)
+    # Other top-level keys survive.
+    first = templates.orderBy("group_id").first()
+    rewritten = spark.read.parquet(out).where(f"group_id = {first.group_id}").first().template
+    original_keys = set(yaml.safe_load(first.template) or {})
+    assert original_keys <= set(yaml.safe_load(rewritten)) | {"scenarios"}
