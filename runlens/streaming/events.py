@@ -115,9 +115,12 @@ def decode_job_events(raw: DataFrame) -> DataFrame:
     obj = F.col("_obj")
     fields = [_typed(obj, key, "BIGINT", "bigint").alias(name) for key, name in INT_FIELDS]
     fields += [_typed(obj, key, "STRING", "string").alias(name) for key, name in TEXT_FIELDS]
-    return checked.select("topic", site.alias("site"), kind.alias("kind"), "published_at",
-                          *fields, reason.alias("reason"),
-                          F.octet_length("body").alias("body_bytes"))
+    row = F.struct(F.col("topic"), site.alias("site"), kind.alias("kind"), F.col("published_at"),
+                   *fields, reason.alias("reason"), F.octet_length("body").alias("body_bytes"))
+    # The decoded row leaves through a generator: filters on its fields stay
+    # above it instead of being pushed down with the parse inlined into each
+    # condition, so every message is parsed once.
+    return checked.select(F.inline(F.array(row)))
 
 
 def decoded_events(decoded: DataFrame) -> DataFrame:
