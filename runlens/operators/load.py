@@ -70,11 +70,3 @@ def clean_rows(checked: DataFrame, rules: TableRules) -> DataFrame:
     """Rows to write: not rejected, and exact repeats dropped where asked."""
     rows = checked.where(F.col("_reason").isNull()).drop("_reason")
     return rows.dropDuplicates() if rules.dedupe_rows else rows
-
-
-def rejected_rows(checked: DataFrame, rules: TableRules) -> DataFrame:
-    """Rejected rows in one shape for every table: name, reason, row as JSON."""
-    columns = [c for c in checked.columns if c != "_reason"]
-    return (checked.where(F.col("_reason").isNotNull())
-            .select(F.lit(rules.name).alias("table"), F.col("_reason").alias("reason"),
-                    F.to_json(F.struct(*columns)).alias("row")))

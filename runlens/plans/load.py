@@ -1,10 +1,14 @@
 """Load the relational CI tables into a clean copy with a quarantine.
 
 Each table is read with its declared schema, checked for duplicate keys
-and dangling references, and written to ``<output>/clean/<table>``; the
-rejected rows of all tables go to ``<output>/quarantine`` partitioned by
-table.  Every write replaces the earlier output, so a rerun never appends.
-The report counts each table's rows by fate from the written files.
+and dangling references, and written once to ``<output>/tables/<table>``
+partitioned by fate: ``fate=written`` is the clean table and
+``fate=rejected`` its rejected rows, with the ``reason`` column that is
+NULL in the clean rows (read the clean table with its declared schema).
+A table whose exact repeats are dropped writes its two fates separately,
+since the repeats are removed by an aggregation over the clean rows only.
+Every write replaces the earlier output, so a rerun never appends.  The
+report counts each table's rows by fate from the written files.
 """
 
 from __future__ import annotations
@@ -12,35 +16,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators.load import LOAD_RULES, clean_rows, rejected_rows, with_reject_reason
+from runlens.operators.load import LOAD_RULES, clean_rows, with_reject_reason
+from runlens.schemas import TABLES
 from runlens.session import job_folder
-from runlens.sources.tables import read_table
+from runlens.sources.tables import is_directory, read_table
 
 REPORT_SCHEMA = ("table string, rows_in bigint, rows_written bigint, rows_rejected bigint, "
                  "rows_deduplicated bigint")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        return is_directory(spark, path)
+    except Exception:  # a fate without rows has no folder
+        return False
+
+
+def _count(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count() if _exists(spark, path) else 0
+
+
 def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Check and write every table; returns the per-table count report."""
     tables = {r.name: read_table(spark, folder, r.name) for r in LOAD_RULES}
-    quarantine = output + "/quarantine"
     counts = []
     for rules in LOAD_RULES:
         checked = with_reject_reason(tables[rules.name], rules, tables)
-        clean_path = f"{output}/clean/{rules.name}"
-        clean_rows(checked, rules).write.mode("overwrite").parquet(clean_path)
-        (rejected_rows(checked, rules).drop("table").write.mode("overwrite")
-         .parquet(f"{quarantine}/table={rules.name}"))
+        base = f"{output}/tables/{rules.name}"
+        if rules.dedupe_rows:
+            (checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+             .write.mode("overwrite").parquet(base + "/fate=rejected"))
+            clean_rows(checked, rules).withColumn("reason", F.lit(None).cast("string")) \
+                .write.mode("overwrite").parquet(base + "/fate=written")
+        else:
+            fate = F.when(F.col("_reason").isNull(), "written").otherwise("rejected")
+            (checked.withColumn("fate", fate).withColumnRenamed("_reason", "reason")
+             .write.mode("overwrite").partitionBy("fate").parquet(base))
         rows_in = tables[rules.name].count()
-        written = spark.read.parquet(clean_path).count()
-        rejected = spark.read.parquet(f"{quarantine}/table={rules.name}").count()
+        written = _count(spark, base + "/fate=written")
+        rejected = _count(spark, base + "/fate=rejected")
         counts.append((rules.name, rows_in, written, rejected, rows_in - written - rejected))
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
 
+def read_clean_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """One clean table of a load, with its declared columns."""
+    return spark.read.schema(TABLES[name]).parquet(f"{output}/tables/{name}/fate=written")
+
+
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Rejected rows of every table: table, reason and the row as JSON."""
-    return spark.read.parquet(output + "/quarantine").select("table", "reason", "row")
+    parts = []
+    for rules in LOAD_RULES:
+        path = f"{output}/tables/{rules.name}/fate=rejected"
+        if not _exists(spark, path):
+            continue
+        columns = TABLES[rules.name].fieldNames()
+        rows = spark.read.parquet(path)
+        parts.append(rows.select(F.lit(rules.name).alias("table"), "reason",
+                                 F.to_json(F.struct(*columns)).alias("row")))
+    if not parts:
+        return spark.createDataFrame([], "table string, reason string, row string")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def ci_history_load(spark: SparkSession, folder: str) -> DataFrame:

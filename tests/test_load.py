@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from runlens.operators.load import LOAD_RULES
-from runlens.plans.load import LOAD_COUNTS_SQL, load_ci_history, read_quarantine
+from runlens.plans.load import LOAD_COUNTS_SQL, load_ci_history, read_clean_table, read_quarantine
 from tests.compare import assert_same, duck
 
 from .conftest import data_root
@@ -62,4 +62,6 @@ def test_load_counts_and_rejects(spark, folder, tmp_path):
         assert got[name][:3] == (rows_in, written, sum(reasons.values())), name
         assert sum(got[name][1:]) == rows_in
         assert rejects[name] == reasons, name
-        assert spark.read.parquet(f"{out}/clean/{name}").count() == written
+        clean = read_clean_table(spark, out, name)
+        assert clean.count() == written and clean.columns == spark.read.parquet(
+            os.path.join(folder, name + ".parquet")).columns
