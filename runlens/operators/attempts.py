@@ -116,3 +116,27 @@ def latest_build_per_group(runs: DataFrame) -> DataFrame:
     return (runs.where(F.col("group_id").isNotNull())
             .groupBy("group_id")
             .agg(F.max(F.struct("t_created", "id", "build")).getField("build").alias("build")))
+
+
+def previous_attempts(runs: DataFrame, id_range: int = 1 << 20) -> DataFrame:
+    """Each attempt paired with the attempt before it in its scenario
+    (``left_id`` the previous id, ``right_id`` the attempt's own).
+
+    Attempts are ordered within a scenario and an id range of ``id_range``
+    ids, so a window never holds more than ``id_range`` rows however often a
+    scenario recurs (ids are unique).  The first attempt of a range takes
+    the greatest id of the scenario's earlier ranges from a per-range
+    aggregate, which has one row per scenario and range.
+    """
+    bucket = F.floor(F.col("id") / F.lit(id_range)).alias("_range")
+    base = with_scenario(runs).select(*SCENARIO, "id", bucket)
+    within = base.withColumn(
+        "_prev", F.lag("id").over(Window.partitionBy(*SCENARIO, "_range").orderBy("id")))
+    carry = (base.groupBy(*SCENARIO, "_range").agg(F.max("id").alias("_last"))
+             .withColumn("_carry",
+                         F.lag("_last").over(Window.partitionBy(*SCENARIO).orderBy("_range")))
+             .select(*SCENARIO, "_range", "_carry"))
+    pairs = within.join(carry, [*SCENARIO, "_range"])
+    return (pairs.select(F.coalesce("_prev", "_carry").alias("left_id"),
+                         F.col("id").alias("right_id"))
+            .where(F.col("left_id").isNotNull()))

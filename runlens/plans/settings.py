@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import settings as S
-from runlens.operators.attempts import SCENARIO, with_scenario
+from runlens.operators.attempts import previous_attempts
 from runlens.session import job_folder
 from runlens.sources.tables import CiTables
 
@@ -116,10 +116,7 @@ FROM per WHERE n = 0 OR diff > 0
 
 def retry_pairs(runs: DataFrame) -> DataFrame:
     """Each retried job paired with the attempt before it in its scenario."""
-    w = Window.partitionBy(*SCENARIO).orderBy("id")
-    return (with_scenario(runs).select(F.lag("id").over(w).alias("left_id"),
-                                       F.col("id").alias("right_id"))
-            .where(F.col("left_id").isNotNull()))
+    return previous_attempts(runs)
 
 
 def settings_diff(spark: SparkSession, folder: str) -> DataFrame:
