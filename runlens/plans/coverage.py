@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import coverage as C
-from runlens.session import job_folder
+from runlens.session import run_folder
 from runlens.sources.tables import CiTables
 from runlens.sources.templates import read_scenario_templates, rename_scenario_test
 
@@ -59,9 +59,9 @@ def coverage_report(spark: SparkSession, folder: str,
     t = CiTables(spark, folder)
     suites = default_suites(t.group_templates) if suites is None else suites
     scenarios = read_scenario_templates(t.group_templates)
-    base = job_folder(spark, "coverage_report", folder)
-    C.coverage_entries(scenarios, suites).write.mode("overwrite").parquet(base + "/entries")
-    C.product_rejects(scenarios, suites).write.mode("overwrite").parquet(base + "/rejects")
+    base = run_folder(spark, "coverage_report", folder)
+    C.coverage_entries(scenarios, suites).write.parquet(base + "/entries")
+    C.product_rejects(scenarios, suites).write.parquet(base + "/rejects")
     return C.coverage_report(spark.read.parquet(base + "/entries"))
 
 
@@ -133,8 +133,8 @@ def scenario_test_rename(spark: SparkSession, folder: str, old: str = "cloud_boo
     t = CiTables(spark, folder)
     edited = rename_scenario_test(t.group_templates.where(F.col("template").isNotNull()),
                                   old, new, arch)
-    out = job_folder(spark, "scenario_test_rename", folder) + "/templates"
-    edited.write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "scenario_test_rename", folder) + "/templates"
+    edited.write.parquet(out)
     rows = read_scenario_templates(spark.read.parquet(out))
     return (rows.where(F.col("error").isNull())
             .select("group_id", "arch_key", "product", "pos", "name", "options_json"))

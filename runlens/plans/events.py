@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from runlens.session import job_folder
 from runlens.sources.tables import read_table, table_path
@@ -19,6 +20,13 @@ from runlens.streaming import jobs
 from runlens.streaming.events import EVENT_COLUMNS, REJECT_COLUMNS, read_job_events
 from runlens.streaming.sinks import read_change_log, run_to_end
 
+_S, _L, _TS = T.StringType(), T.LongType(), T.TimestampNTZType()
+HOURLY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("site", _S), ("group_id", _L), ("hour", _TS), ("failures", _L), ("jobs", _L))])
+STATUS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
+    ("site", _S), ("group_id", _L), ("build", _S), ("test", _S), ("arch", _S), ("flavor", _S),
+    ("job_id", _L), ("result", _S), ("attempts", _L), ("last_published_at", _TS))])
+
 BINDING = "lab.ci.job.done"
 TEST_PREFIX = "cloud_"
 WATCHED_GROUPS = (4, 5)
@@ -77,7 +85,7 @@ def hourly_failures_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = job_folder(spark, "hourly_failures_stream", folder)
     run_to_end(jobs.start_hourly_failures(_events(spark, folder), base + "/counts",
                                           base + "/checkpoints/counts"))
-    return read_change_log(spark, base + "/counts", jobs.HOURLY_KEYS)
+    return read_change_log(spark, base + "/counts", jobs.HOURLY_KEYS, HOURLY_SCHEMA)
 
 
 def scenario_status_from_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +93,4 @@ def scenario_status_from_events(spark: SparkSession, folder: str) -> DataFrame:
     base = job_folder(spark, "scenario_status_from_events", folder)
     run_to_end(jobs.start_scenario_status(_events(spark, folder), base + "/status",
                                           base + "/checkpoints/status"))
-    return read_change_log(spark, base + "/status", jobs.SCENARIO_KEYS)
+    return read_change_log(spark, base + "/status", jobs.SCENARIO_KEYS, STATUS_SCHEMA)

@@ -7,8 +7,10 @@ partitioned by fate: ``fate=written`` is the clean table and
 NULL in the clean rows (read the clean table with its declared schema).
 A table whose exact repeats are dropped writes its two fates separately,
 since the repeats are removed by an aggregation over the clean rows only.
-Every write replaces the earlier output, so a rerun never appends.  The
-report counts each table's rows by fate from the written files.
+``output`` must not exist yet: the load writes a complete copy there and
+never deletes anything; ``ci_history_load`` gives every run its own
+folder, so a rerun replaces the job's output instead of appending to it.
+The report counts each table's rows by fate from the written files.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators.load import LOAD_RULES, clean_rows, with_reject_reason
 from runlens.schemas import TABLES
-from runlens.session import job_folder
+from runlens.session import run_folder
 from runlens.sources.tables import is_directory, read_table
 
 REPORT_SCHEMA = ("table string, rows_in bigint, rows_written bigint, rows_rejected bigint, "
@@ -45,13 +47,13 @@ def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
         base = f"{output}/tables/{rules.name}"
         if rules.dedupe_rows:
             (checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-             .write.mode("overwrite").parquet(base + "/fate=rejected"))
+             .write.parquet(base + "/fate=rejected"))
             clean_rows(checked, rules).withColumn("reason", F.lit(None).cast("string")) \
-                .write.mode("overwrite").parquet(base + "/fate=written")
+                .write.parquet(base + "/fate=written")
         else:
             fate = F.when(F.col("_reason").isNull(), "written").otherwise("rejected")
             (checked.withColumn("fate", fate).withColumnRenamed("_reason", "reason")
-             .write.mode("overwrite").partitionBy("fate").parquet(base))
+             .write.partitionBy("fate").parquet(base))
         rows_in = tables[rules.name].count()
         written = _count(spark, base + "/fate=written")
         rejected = _count(spark, base + "/fate=rejected")
@@ -85,7 +87,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def ci_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean load of a folder's CI tables into a job folder; the count report."""
-    return load_ci_history(spark, folder, job_folder(spark, "ci_history_load", folder))
+    return load_ci_history(spark, folder, run_folder(spark, "ci_history_load", folder))
 
 
 def _reference_sql() -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import settings as S
 from runlens.operators.attempts import previous_attempts
-from runlens.session import job_folder
+from runlens.session import run_folder
 from runlens.sources.tables import CiTables
 
 BASE_URL = "https://ci.example.org"
@@ -90,8 +90,8 @@ def settings_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs whose coordinate settings are missing or disagree; written as a table."""
     t = CiTables(spark, folder)
     report = S.settings_consistency_check(t.test_runs, t.run_settings)
-    out = job_folder(spark, "settings_consistency_check", folder) + "/report"
-    report.write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "settings_consistency_check", folder) + "/report"
+    report.write.parquet(out)
     return spark.read.parquet(out)
 
 

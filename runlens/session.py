@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,14 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("\0".join(os.path.abspath(p) if "://" not in p else p
                                      for p in inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/runlens/{job}/{digest}"
+
+
+def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new, not yet existing folder for one run of a batch job.
+
+    Every run writes its whole output into its own folder, so a rerun
+    replaces the job's result without deleting or overwriting anything an
+    earlier run wrote; the newest run folder is the job's current output.
+    """
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{job_folder(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -25,4 +25,4 @@ def read_job_logs(spark: SparkSession, path: str,
 def write_job_logs(lines: DataFrame, path: str) -> None:
     """Write ``(job_id, line_no, line)`` rows as one text file per job, in order."""
     (lines.repartition("job_id").sortWithinPartitions("job_id", "line_no")
-     .select("job_id", "line").write.mode("overwrite").partitionBy("job_id").text(path))
+     .select("job_id", "line").write.partitionBy("job_id").text(path))

@@ -4,38 +4,84 @@ Append-only outputs use Spark's file sink, whose commit log makes a
 restarted query write each micro-batch exactly once.
 
 Keyed tables (a streaming aggregation in update mode) are kept as a change
-log: each micro-batch writes the rows it changed to its own ``batch_id=N``
-folder, replacing that folder if the batch is replayed after a failure, and
-readers take each key's row from the newest batch.  Every write touches
-only the changed keys, never the whole table.
+log: each micro-batch writes the rows it changed to a new attempt folder
+``batch_id=N/attempt=<id>``.  A batch replayed after a failure is skipped
+if one of its attempts already committed (Spark marks a committed write
+with ``_SUCCESS``), else written to a fresh attempt folder; nothing is ever
+deleted or overwritten.  Readers take one committed attempt per batch and
+each key's row from the newest batch, so every write touches only the
+changed keys, never the whole table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Per batch id, the folder of its first committed attempt under ``path``."""
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not batch.isDirectory() or not name.startswith(BATCH_COLUMN + "="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                          if a.isDirectory()
+                          and a.getPath().getName().startswith(ATTEMPT_COLUMN + "="))
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")):
+                found[int(name.split("=", 1)[1])] = attempt
+                break
+    return found
 
 
 def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's changed rows under ``path``."""
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        batch = f"{path}/{BATCH_COLUMN}={batch_id}"
+        fs, hbatch, jvm = _fs(changes.sparkSession, batch)
+        if fs.exists(hbatch):
+            for attempt in fs.listStatus(hbatch):
+                marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+                if attempt.isDirectory() and fs.exists(marker):
+                    return              # this batch was committed before a restart
+        changes.write.parquet(f"{batch}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}")
     return write
 
 
-def read_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_change_log(spark: SparkSession, path: str, keys: Sequence[str],
+                    schema: StructType | None = None) -> DataFrame:
     """The current table: for each key, its row from the newest batch.
 
-    One aggregation on the key (partial aggregation before the shuffle),
-    no sort of the whole log.
+    One committed attempt per batch is read; then one aggregation on the key
+    (partial aggregation before the shuffle), no sort of the whole log.  A
+    log without committed batches is the empty table of ``schema``.
     """
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    attempts = committed_attempts(spark, path)
+    if not attempts:
+        if schema is None:
+            raise ValueError(f"no committed batches under {path}")
+        return spark.createDataFrame([], schema)
+    log = spark.read.option("basePath", path).parquet(*attempts.values())
+    values = [c for c in log.columns if c not in keys and c not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row." + c).alias(c)
                                                          for c in values])

@@ -51,7 +51,10 @@ def test_load_counts_and_rejects(spark, folder, tmp_path):
     out = str(tmp_path / "load")
     report = load_ci_history(spark, folder, out)
     assert_same(report, duck(folder), LOAD_COUNTS_SQL)
-    load_ci_history(spark, folder, out)      # a rerun replaces, never appends
+    again = load_ci_history(spark, folder, str(tmp_path / "load-again"))
+    assert sorted(again.collect()) == sorted(report.collect())
+    with pytest.raises(Exception):           # an existing output is never overwritten
+        load_ci_history(spark, folder, out)
     expected = py_fates(folder)
     got = {r.table: (r.rows_in, r.rows_written, r.rows_rejected, r.rows_deduplicated)
            for r in report.collect()}

@@ -227,3 +227,22 @@ def test_alerts_match_python(spark, folder):
                                        "*.ci.job.done", "cloud_", [4, 5], "S", "u/")
     got = collections.Counter(tuple(r) for r in notes.collect())
     assert got == expected and sum(got.values()) > 0
+
+
+def test_change_log_replay_and_partial_attempts(spark, tmp_path):
+    from runlens.streaming.sinks import change_log_writer, committed_attempts
+    path = str(tmp_path / "log")
+    write = change_log_writer(path)
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint")
+    second = spark.createDataFrame([("a", 2)], "k string, v bigint")
+    write(first, 0)
+    write(second, 1)
+    write(spark.createDataFrame([("a", 99)], "k string, v bigint"), 1)   # replay: skipped
+    # An attempt that never committed (no _SUCCESS) is ignored by readers.
+    broken = tmp_path / "log" / "batch_id=2" / "attempt=abroken"
+    broken.mkdir(parents=True)
+    spark.createDataFrame([("a", 7)], "k string, v bigint").toPandas().to_parquet(
+        broken / "part-0.parquet")
+    assert sorted(committed_attempts(spark, path)) == [0, 1]
+    got = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
+    assert got == {"a": 2, "b": 1}
