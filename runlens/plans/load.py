@@ -90,7 +90,7 @@ def ci_history_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_ci_history(spark, folder, run_folder(spark, "ci_history_load", folder))
 
 
-def _reference_sql() -> str:
+def _load_counts_sql() -> str:
     parts = []
     for table, key, ref in (("test_runs", "id", None),
                             ("run_modules", "id", ("job_id", "test_runs")),
@@ -125,4 +125,4 @@ FROM run_settings""")
 
 
 # Per-table row fates of a clean load, in plain SQL.
-LOAD_COUNTS_SQL = _reference_sql()
+LOAD_COUNTS_SQL = _load_counts_sql()
