@@ -56,8 +56,9 @@ def assert_same(df, con, sql: str) -> int:
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
+        got_set, want_set = set(got), set(want)
+        extra = sorted(got_set - want_set)[:5]
+        missing = sorted(want_set - got_set)[:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
     return len(got)
