@@ -1,7 +1,7 @@
 """Loading the CI history: key and reference checks before tables are written.
 
 Every row gets one fate: written, rejected (with a reason) or, for tables
-without a key, deduplicated when it exactly repeats another row.
+without a key, deduplicated when it exactly repeats another clean row.
 
 Duplicate keys are found with an aggregation on the key alone (combined
 before the shuffle) and joined back; references are checked with an
@@ -66,7 +66,16 @@ def with_reject_reason(table: DataFrame, rules: TableRules,
     return out.select(*table.columns, reason.alias("_reason"))
 
 
-def clean_rows(checked: DataFrame, rules: TableRules) -> DataFrame:
-    """Rows to write: not rejected, and exact repeats dropped where asked."""
-    rows = checked.where(F.col("_reason").isNull()).drop("_reason")
-    return rows.dropDuplicates() if rules.dedupe_rows else rows
+def with_fate(checked: DataFrame, rules: TableRules) -> DataFrame:
+    """Every row to write, with ``fate`` ('written' or 'rejected') and ``reason``.
+
+    Where exact repeats are dropped, only clean rows collapse: each rejected
+    row carries a tag of its own through the de-duplication, so every copy of
+    it stays in the quarantine.  Both fates leave one scan and one shuffle.
+    """
+    rejected = F.col("_reason").isNotNull()
+    fate = F.when(rejected, F.lit("rejected")).otherwise(F.lit("written"))
+    if rules.dedupe_rows:
+        tagged = checked.withColumn("_copy", F.when(rejected, F.monotonically_increasing_id()))
+        checked = tagged.dropDuplicates().drop("_copy")
+    return checked.withColumn("fate", fate).withColumnRenamed("_reason", "reason")

@@ -5,8 +5,8 @@ and dangling references, and written once to ``<output>/tables/<table>``
 partitioned by fate: ``fate=written`` is the clean table and
 ``fate=rejected`` its rejected rows, with the ``reason`` column that is
 NULL in the clean rows (read the clean table with its declared schema).
-A table whose exact repeats are dropped writes its two fates separately,
-since the repeats are removed by an aggregation over the clean rows only.
+A table whose exact repeats are dropped removes them among clean rows
+only, in the same single write.
 ``output`` must not exist yet: the load writes a complete copy there and
 never deletes anything; ``ci_history_load`` gives every run its own
 folder, so a rerun replaces the job's output instead of appending to it.
@@ -18,15 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators.load import LOAD_RULES, clean_rows, with_reject_reason
+from runlens.operators.load import LOAD_RULES, with_fate, with_reject_reason
 from runlens.schemas import TABLES
 from runlens.session import run_folder
 from runlens.sources.tables import is_directory, read_table
 
-REPORT_SCHEMA = ("table string, rows_in bigint, rows_written bigint, rows_rejected bigint, "
-                 "rows_deduplicated bigint")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         return is_directory(spark, path)
@@ -34,31 +30,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count() if _exists(spark, path) else 0
-
-
 def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Check and write every table; returns the per-table count report."""
+    """Check and write every table; returns the per-table count report.
+
+    The report is one aggregation over the inputs and the written fates of
+    all tables, so counting costs one job that reads no data columns.
+    """
     tables = {r.name: read_table(spark, folder, r.name) for r in LOAD_RULES}
-    counts = []
+    seen = []
     for rules in LOAD_RULES:
         checked = with_reject_reason(tables[rules.name], rules, tables)
         base = f"{output}/tables/{rules.name}"
-        if rules.dedupe_rows:
-            (checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-             .write.parquet(base + "/fate=rejected"))
-            clean_rows(checked, rules).withColumn("reason", F.lit(None).cast("string")) \
-                .write.parquet(base + "/fate=written")
-        else:
-            fate = F.when(F.col("_reason").isNull(), "written").otherwise("rejected")
-            (checked.withColumn("fate", fate).withColumnRenamed("_reason", "reason")
-             .write.partitionBy("fate").parquet(base))
-        rows_in = tables[rules.name].count()
-        written = _count(spark, base + "/fate=written")
-        rejected = _count(spark, base + "/fate=rejected")
-        counts.append((rules.name, rows_in, written, rejected, rows_in - written - rejected))
-    return spark.createDataFrame(counts, REPORT_SCHEMA)
+        with_fate(checked, rules).write.partitionBy("fate").parquet(base)
+        name = F.lit(rules.name).alias("table")
+        seen.append(tables[rules.name].select(name, F.lit("in").alias("fate")))
+        seen.append(spark.read.schema("fate string").parquet(base).select(name, "fate"))
+    rows = seen[0]
+    for part in seen[1:]:
+        rows = rows.unionByName(part)
+
+    def fate_count(fate: str):
+        return F.count(F.when(F.col("fate") == fate, 1))
+
+    counts = rows.groupBy("table").agg(fate_count("in").alias("rows_in"),
+                                       fate_count("written").alias("rows_written"),
+                                       fate_count("rejected").alias("rows_rejected"))
+    return counts.select("*", (F.col("rows_in") - F.col("rows_written") - F.col("rows_rejected"))
+                         .alias("rows_deduplicated"))
 
 
 def read_clean_table(spark: SparkSession, output: str, name: str) -> DataFrame:
