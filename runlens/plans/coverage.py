@@ -58,8 +58,10 @@ def coverage_report(spark: SparkSession, folder: str,
     """Coverage rows per suite; writes the rows and quarantines malformed products."""
     t = CiTables(spark, folder)
     suites = default_suites(t.group_templates) if suites is None else suites
-    scenarios = read_scenario_templates(t.group_templates)
     base = run_folder(spark, "coverage_report", folder)
+    # Templates are parsed (in Python) once; both outputs read the parsed rows.
+    read_scenario_templates(t.group_templates).write.parquet(base + "/scenarios")
+    scenarios = spark.read.parquet(base + "/scenarios")
     C.coverage_entries(scenarios, suites).write.parquet(base + "/entries")
     C.product_rejects(scenarios, suites).write.parquet(base + "/rejects")
     return C.coverage_report(spark.read.parquet(base + "/entries"))
