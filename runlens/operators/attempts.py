@@ -140,3 +140,48 @@ def previous_attempts(runs: DataFrame, id_range: int = 1 << 20) -> DataFrame:
     return (pairs.select(F.coalesce("_prev", "_carry").alias("left_id"),
                          F.col("id").alias("right_id"))
             .where(F.col("left_id").isNotNull()))
+
+
+def flaky_modules(runs: DataFrame, modules: DataFrame) -> DataFrame:
+    """Per test script: how often it failed in an attempt and then passed in
+    the next attempt of the same scenario, to tell a flaky module from a
+    broken one.
+
+    Attempts are paired per scenario by id (distinct ids; a repeated job row
+    is not its own retry), keeping pairs whose retry is done.  A script that
+    failed in the first attempt is judged by the retry: ``failed_again`` if
+    it failed there too (a script can recur in a run), ``passed_on_retry`` if
+    it passed or softfailed there and never failed, else ``not_reached``.
+
+    Each pair becomes two role rows keyed by job id, so the module rows are
+    read once and meet their pairs in one join on job ids; the verdict is an
+    aggregate per pair and script, and the per-script counts combine
+    map-side, so the boot script that starts every run is no heavier than
+    any other.
+    """
+    done = runs.where(F.col("state") == "done").select(F.col("id").alias("right_id"))
+    pairs = (previous_attempts(runs).where(F.col("left_id") < F.col("right_id"))
+             .join(done, "right_id", "left_semi"))
+    roles = pairs.select("left_id", "right_id", F.inline(F.array(
+        F.struct(F.col("left_id").alias("job_id"), F.lit(True).alias("first")),
+        F.struct(F.col("right_id").alias("job_id"), F.lit(False).alias("first")))))
+    rows = (modules.where(F.col("job_id").isNotNull() & F.col("script").isNotNull())
+            .select("job_id", "script", "result")
+            .join(roles, "job_id"))
+    first, result = F.col("first"), F.col("result")
+    per_pair = (rows.groupBy("left_id", "right_id", "script")
+                .agg(F.max(first & (result == "failed")).alias("first_failed"),
+                     F.max(~first & (result == "failed")).alias("retry_failed"),
+                     F.max(~first & result.isin("passed", "softfailed")).alias("retry_ok")))
+    verdict = (F.when(F.col("retry_failed"), F.lit("failed_again"))
+               .when(F.col("retry_ok"), F.lit("passed_on_retry"))
+               .otherwise(F.lit("not_reached")))
+    counts = (per_pair.where(F.col("first_failed"))
+              .select("script", verdict.alias("verdict"))
+              .groupBy("script")
+              .agg(F.count(F.lit(1)).alias("retried_failures"),
+                   F.count(F.when(F.col("verdict") == "passed_on_retry", 1)).alias("passed_on_retry"),
+                   F.count(F.when(F.col("verdict") == "failed_again", 1)).alias("failed_again"),
+                   F.count(F.when(F.col("verdict") == "not_reached", 1)).alias("not_reached")))
+    return counts.select("*", (F.col("passed_on_retry") / F.col("retried_failures"))
+                         .alias("flake_rate"))

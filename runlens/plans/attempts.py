@@ -106,3 +106,38 @@ seq AS (
 SELECT group_id, test, arch, flavor, build, id AS job_id, previous_build, previous_job_id
 FROM seq WHERE result = 'failed' AND prev_result = 'passed'
 """
+
+
+def flaky_modules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per script: failures in an attempt judged by the scenario's next attempt."""
+    t = CiTables(spark, folder)
+    return A.flaky_modules(t.test_runs, t.run_modules)
+
+
+FLAKY_MODULES_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT left_id, right_id FROM (
+    SELECT lag(id) OVER (PARTITION BY build, group_id, test, arch, flavor ORDER BY id) AS left_id,
+           id AS right_id
+    FROM test_runs WHERE {_SCENARIO_NOT_NULL})
+  WHERE left_id < right_id
+    AND right_id IN (SELECT id FROM test_runs WHERE state = 'done')),
+outcome AS (
+  SELECT job_id, script, bool_or(result = 'failed') AS failed,
+         bool_or(result IN ('passed', 'softfailed')) AS ok
+  FROM run_modules WHERE job_id IS NOT NULL AND script IS NOT NULL
+  GROUP BY job_id, script),
+judged AS (
+  SELECT f.script,
+         CASE WHEN r.failed THEN 'failed_again' WHEN r.ok THEN 'passed_on_retry'
+              ELSE 'not_reached' END AS verdict
+  FROM outcome f JOIN pairs p ON f.job_id = p.left_id
+  LEFT JOIN outcome r ON r.job_id = p.right_id AND r.script = f.script
+  WHERE f.failed)
+SELECT script, count(*) AS retried_failures,
+       count(*) FILTER (WHERE verdict = 'passed_on_retry') AS passed_on_retry,
+       count(*) FILTER (WHERE verdict = 'failed_again') AS failed_again,
+       count(*) FILTER (WHERE verdict = 'not_reached') AS not_reached,
+       (count(*) FILTER (WHERE verdict = 'passed_on_retry')) / count(*) AS flake_rate
+FROM judged GROUP BY script
+"""
