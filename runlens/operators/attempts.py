@@ -185,3 +185,24 @@ def flaky_modules(runs: DataFrame, modules: DataFrame) -> DataFrame:
                    F.count(F.when(F.col("verdict") == "not_reached", 1)).alias("not_reached")))
     return counts.select("*", (F.col("passed_on_retry") / F.col("retried_failures"))
                          .alias("flake_rate"))
+
+
+def retry_rate_by_test(runs: DataFrame) -> DataFrame:
+    """Per test: scenarios, scenarios that took more than one attempt, extra
+    attempts, and the share of retried scenarios, to rank tests by the
+    retry load they put on workers.
+
+    Attempts are distinct job ids per scenario (a repeated job row is one
+    attempt).  Both levels are aggregates that combine map-side; the
+    distinct count first spreads rows by scenario and id, so a busy
+    scenario or test is never gathered in one task.
+    """
+    per_scenario = (with_scenario(runs).where(F.col("id").isNotNull())
+                    .groupBy(*SCENARIO).agg(F.count_distinct("id").alias("attempts")))
+    per_test = (per_scenario.groupBy("test")
+                .agg(F.count(F.lit(1)).alias("scenarios"),
+                     F.count(F.when(F.col("attempts") > 1, 1)).alias("retried_scenarios"),
+                     F.sum(F.col("attempts") - F.lit(1)).alias("extra_attempts")))
+    return per_test.select("test", "scenarios", "retried_scenarios",
+                           F.col("extra_attempts").cast("bigint").alias("extra_attempts"),
+                           (F.col("retried_scenarios") / F.col("scenarios")).alias("retry_share"))

@@ -141,3 +141,21 @@ SELECT script, count(*) AS retried_failures,
        (count(*) FILTER (WHERE verdict = 'passed_on_retry')) / count(*) AS flake_rate
 FROM judged GROUP BY script
 """
+
+
+def retry_rate_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test: scenarios, retried scenarios, extra attempts and retry share."""
+    return A.retry_rate_by_test(CiTables(spark, folder).test_runs)
+
+
+RETRIES_PER_TEST_SQL = f"""
+WITH per_scenario AS (
+  SELECT build, group_id, test, arch, flavor, count(DISTINCT id) AS attempts
+  FROM test_runs WHERE {_SCENARIO_NOT_NULL} AND id IS NOT NULL
+  GROUP BY ALL)
+SELECT test, count(*) AS scenarios,
+       count(*) FILTER (WHERE attempts > 1) AS retried_scenarios,
+       sum(attempts - 1)::BIGINT AS extra_attempts,
+       (count(*) FILTER (WHERE attempts > 1)) / count(*) AS retry_share
+FROM per_scenario GROUP BY test
+"""
