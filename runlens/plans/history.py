@@ -59,15 +59,15 @@ ORDER BY id, t_started
 
 
 def search_audit_events(spark: SparkSession, folder: str, event: str = "job_restart",
-                        after: str = AFTER, pattern: str = '%"auto": 1%') -> DataFrame:
+                        after: str = AFTER, pattern: str = '%"auto": 0%') -> DataFrame:
     """Audit events of one type after a date whose payload is LIKE a pattern."""
     return H.search_audit_events(CiTables(spark, folder).audit_events, event, after, pattern)
 
 
-AUTOMATIC_RESTARTS_SQL = f"""
+MANUAL_RESTARTS_SQL = f"""
 SELECT id, user_id, event_data, t_created FROM audit_events
 WHERE event = 'job_restart' AND t_created > TIMESTAMP '{AFTER}'
-  AND event_data LIKE '%"auto": 1%'
+  AND event_data LIKE '%"auto": 0%'
 ORDER BY t_created DESC
 """
 
@@ -98,8 +98,12 @@ ORDER BY distri
 """
 
 
-def jobs_running_module(spark: SparkSession, folder: str, script: str = SCRIPT,
-                        after: str = AFTER, build: str = BUILD) -> DataFrame:
+BOOT_SCRIPT = "tests/boot/boot_system.pm"
+BOOT_AFTER = "2026-01-05"
+
+
+def jobs_running_module(spark: SparkSession, folder: str, script: str = BOOT_SCRIPT,
+                        after: str = BOOT_AFTER, build: str = BUILD) -> DataFrame:
     """A build's jobs that ran a script after a date, with their worker."""
     t = CiTables(spark, folder)
     return H.jobs_running_module(t.test_runs, t.run_modules, script, after, build)
@@ -110,7 +114,7 @@ SELECT id, test, distri, version, flavor, arch, build, machine, assigned_worker_
 FROM test_runs
 WHERE build = '{BUILD}'
   AND id IN (SELECT job_id FROM run_modules
-             WHERE script = '{SCRIPT}' AND t_created > TIMESTAMP '{AFTER}')
+             WHERE script = '{BOOT_SCRIPT}' AND t_created > TIMESTAMP '{BOOT_AFTER}')
 """
 
 
