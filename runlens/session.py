@@ -8,7 +8,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[str, str] = {}
 
@@ -86,3 +86,13 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{job_folder(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared checkpoint folder
+    and read back: later steps that read it several times scan the written
+    rows instead of recomputing them, and the lineage ends there."""
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

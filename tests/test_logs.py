@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from runlens.operators.logs import log_step_timing, step_duration_stats
 from runlens.plans import logs as plan
 from runlens.sources.logs import read_job_logs, write_job_logs
@@ -61,6 +63,28 @@ def test_matches_sql(spark, sf001):
                        plan.STEP_NAME_DURATIONS_SQL) > 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tiny_ranges_match_sql(spark, sf001, scale):
+    # Ranges of three lines and two steps: nearly every run and tie crosses a range.
+    folder = os.path.join(os.path.dirname(sf001), scale)
+    lines = spark.read.parquet(os.path.join(folder, "job_logs.parquet"))
+    con = duck(folder)
+    assert assert_same(log_step_timing(lines, line_range=3, tie_range=2), con,
+                       plan.STEP_TIMING_SQL) > 0
+    assert assert_same(step_duration_stats(lines, line_range=3), con,
+                       plan.STEP_NAME_DURATIONS_SQL) > 0
+
+
+def test_long_run_across_many_ranges(spark):
+    # One step repeated over 40 markers, then two steps of equal length.
+    rows = [(1, i, _line(f"10:00:{i:02d}", "starting", "a")) for i in range(1, 41)]
+    rows += [(1, 41, _line("10:01:00", "starting", "b")), (1, 42, _line("10:01:05", "finished", "b")),
+             (1, 43, _line("10:02:00", "starting", "c")), (1, 44, _line("10:02:05", "finished", "c"))]
+    got = sorted((r.step_no, r.name, r.seconds, r.duration_rank)
+                 for r in log_step_timing(_lines(spark, rows), line_range=4, tie_range=1).collect())
+    assert got == [(1, "a", 39, 3), (2, "b", 5, 1), (3, "c", 5, 2)]
+
+
 def test_text_file_round_trip(spark, sf0001):
     lines = spark.read.parquet(os.path.join(sf0001, "job_logs.parquet"))
     out = tempfile.mkdtemp(prefix="runlens-logs-") + "/logs"
