@@ -1,9 +1,10 @@
-"""Queue backlog, flaky modules and retry rates on small hand-built tables."""
+"""Queue backlog, worker utilization, flaky modules and retry rates on small
+hand-built tables."""
 
 import datetime as dt
 
 from runlens.operators.attempts import flaky_modules, retry_rate_by_test
-from runlens.operators.durations import queue_backlog_by_hour
+from runlens.operators.durations import queue_backlog_by_hour, worker_utilization_by_day
 
 RUNS = ("id bigint, group_id bigint, test string, flavor string, arch string, build string, "
         "state string, result string, t_created timestamp_ntz, t_started timestamp_ntz")
@@ -71,3 +72,18 @@ def test_retry_rate_by_test(spark):
     got = {(r.test, r.scenarios, r.retried_scenarios, r.extra_attempts, r.retry_share)
            for r in retry_rate_by_test(runs).collect()}
     assert got == {("t", 2, 1, 1, 0.5), ("u", 1, 1, 2, 1.0)}
+
+
+def test_worker_utilization_by_day(spark):
+    rows = [
+        (1, _t(22), _t(26)),                     # 22:00 to 02:00: two hours on each day
+        (1, _t(34), _t(48)),                     # 10:00 to midnight: nothing on the next day
+        (2, _t(5), _t(4)),                       # finishes before it starts: skipped
+        (None, _t(1), _t(2)),                    # no worker: skipped
+        (2, _t(0), _t(0, 0) + dt.timedelta(seconds=30)),
+    ]
+    runs = spark.createDataFrame(
+        rows, "assigned_worker_id bigint, t_started timestamp_ntz, t_finished timestamp_ntz")
+    got = {(r.assigned_worker_id, r.day.day, r.jobs, r.jobs_started, r.busy_seconds)
+           for r in worker_utilization_by_day(runs).collect()}
+    assert got == {(1, 1, 1, 1, 7200.0), (1, 2, 2, 1, 57600.0), (2, 1, 1, 1, 30.0)}
