@@ -154,7 +154,7 @@ def flaky_modules(runs: DataFrame, modules: DataFrame) -> DataFrame:
     it passed or softfailed there and never failed, else ``not_reached``.
 
     Each pair becomes two role rows keyed by job id, so the module rows are
-    read once and meet their pairs in one join on job ids; the verdict is an
+    read once and meet their pairs in one join on job ids; the outcome is an
     aggregate per pair and script, and the per-script counts combine
     map-side, so the boot script that starts every run is no heavier than
     any other.
@@ -173,16 +173,16 @@ def flaky_modules(runs: DataFrame, modules: DataFrame) -> DataFrame:
                 .agg(F.max(first & (result == "failed")).alias("first_failed"),
                      F.max(~first & (result == "failed")).alias("retry_failed"),
                      F.max(~first & result.isin("passed", "softfailed")).alias("retry_ok")))
-    verdict = (F.when(F.col("retry_failed"), F.lit("failed_again"))
+    outcome = (F.when(F.col("retry_failed"), F.lit("failed_again"))
                .when(F.col("retry_ok"), F.lit("passed_on_retry"))
                .otherwise(F.lit("not_reached")))
     counts = (per_pair.where(F.col("first_failed"))
-              .select("script", verdict.alias("verdict"))
+              .select("script", outcome.alias("outcome"))
               .groupBy("script")
               .agg(F.count(F.lit(1)).alias("retried_failures"),
-                   F.count(F.when(F.col("verdict") == "passed_on_retry", 1)).alias("passed_on_retry"),
-                   F.count(F.when(F.col("verdict") == "failed_again", 1)).alias("failed_again"),
-                   F.count(F.when(F.col("verdict") == "not_reached", 1)).alias("not_reached")))
+                   F.count(F.when(F.col("outcome") == "passed_on_retry", 1)).alias("passed_on_retry"),
+                   F.count(F.when(F.col("outcome") == "failed_again", 1)).alias("failed_again"),
+                   F.count(F.when(F.col("outcome") == "not_reached", 1)).alias("not_reached")))
     return counts.select("*", (F.col("passed_on_retry") / F.col("retried_failures"))
                          .alias("flake_rate"))
 

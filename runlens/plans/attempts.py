@@ -122,7 +122,7 @@ WITH pairs AS (
     FROM test_runs WHERE {_SCENARIO_NOT_NULL})
   WHERE left_id < right_id
     AND right_id IN (SELECT id FROM test_runs WHERE state = 'done')),
-outcome AS (
+per_job_script AS (
   SELECT job_id, script, bool_or(result = 'failed') AS failed,
          bool_or(result IN ('passed', 'softfailed')) AS ok
   FROM run_modules WHERE job_id IS NOT NULL AND script IS NOT NULL
@@ -130,15 +130,15 @@ outcome AS (
 judged AS (
   SELECT f.script,
          CASE WHEN r.failed THEN 'failed_again' WHEN r.ok THEN 'passed_on_retry'
-              ELSE 'not_reached' END AS verdict
-  FROM outcome f JOIN pairs p ON f.job_id = p.left_id
-  LEFT JOIN outcome r ON r.job_id = p.right_id AND r.script = f.script
+              ELSE 'not_reached' END AS outcome
+  FROM per_job_script f JOIN pairs p ON f.job_id = p.left_id
+  LEFT JOIN per_job_script r ON r.job_id = p.right_id AND r.script = f.script
   WHERE f.failed)
 SELECT script, count(*) AS retried_failures,
-       count(*) FILTER (WHERE verdict = 'passed_on_retry') AS passed_on_retry,
-       count(*) FILTER (WHERE verdict = 'failed_again') AS failed_again,
-       count(*) FILTER (WHERE verdict = 'not_reached') AS not_reached,
-       (count(*) FILTER (WHERE verdict = 'passed_on_retry')) / count(*) AS flake_rate
+       count(*) FILTER (WHERE outcome = 'passed_on_retry') AS passed_on_retry,
+       count(*) FILTER (WHERE outcome = 'failed_again') AS failed_again,
+       count(*) FILTER (WHERE outcome = 'not_reached') AS not_reached,
+       (count(*) FILTER (WHERE outcome = 'passed_on_retry')) / count(*) AS flake_rate
 FROM judged GROUP BY script
 """
 
