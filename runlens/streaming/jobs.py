@@ -60,13 +60,14 @@ def start_event_archive(raw: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Append typed event rows to ``path``, partitioned by ``event_date``.
 
-    Rows are range-partitioned by publication time before the write, so each
-    writing task holds a contiguous run of days: a micro-batch spanning many
-    days writes about one file per day plus one per task instead of one per
-    day from every reading task, and a busy day is split between tasks by
-    the range sample.
+    Messages are range-partitioned by publication time before they are
+    decoded, so each writing task holds a contiguous run of days: a
+    micro-batch spanning many days writes about one file per day plus one
+    per task instead of one per day from every reading task, and a busy day
+    is split between tasks by the range sample.  The sample reads the raw
+    column, so each message is decoded once.
     """
-    rows = archive_rows(raw).repartitionByRange("event_date", "published_at")
+    rows = archive_rows(raw.repartitionByRange("published_at"))
     return _start(rows, path, checkpoint, trigger, partition_by=["event_date"])
 
 
