@@ -246,3 +246,28 @@ def test_change_log_replay_and_partial_attempts(spark, tmp_path):
     assert sorted(committed_attempts(spark, path)) == [0, 1]
     got = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_compacted_change_log_reads_the_same(spark, tmp_path):
+    import os
+    from runlens.streaming.sinks import compact_change_log, change_log_writer, latest_snapshot
+    path = str(tmp_path / "log")
+    write = change_log_writer(path)
+    schema = "k string, v bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    before = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
+    first = compact_change_log(spark, path, ["k"])
+    assert latest_snapshot(spark, path)[0] == 1
+    assert {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()} == before
+    assert compact_change_log(spark, path, ["k"]) == first        # nothing new: no new snapshot
+    write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    write(spark.createDataFrame([("a", 4)], schema), 2)            # replay: skipped
+    got = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1, None: 5}
+    second = compact_change_log(spark, path, ["k"])
+    assert second != first and latest_snapshot(spark, path)[0] == 2
+    assert {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()} == got
+    # Nothing was deleted: every batch folder and the first snapshot remain.
+    assert {"batch_id=0", "batch_id=1", "batch_id=2", "snapshot=1", "snapshot=2"} <= set(
+        os.listdir(path))
