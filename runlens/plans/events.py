@@ -18,7 +18,7 @@ from runlens.session import job_folder
 from runlens.sources.tables import read_table, table_path
 from runlens.streaming import jobs
 from runlens.streaming.events import EVENT_COLUMNS, REJECT_COLUMNS, read_job_events
-from runlens.streaming.sinks import read_change_log, run_to_end
+from runlens.streaming.sinks import compact_change_log, read_change_log, run_to_end
 
 _S, _L, _TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 HOURLY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
@@ -80,17 +80,30 @@ def failure_alert_stream(spark: SparkSession, folder: str, binding: str = BINDIN
                          ["topic", "job_id", "group_name", "subject", "body", "published_at"])
 
 
-def hourly_failures_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running failed-event counts per site, group and hour."""
+def hourly_failures_stream(spark: SparkSession, folder: str, compact: bool = False) -> DataFrame:
+    """Running failed-event counts per site, group and hour.
+
+    With ``compact`` the counts table is folded into a snapshot after the
+    run, so later reads start from it instead of the whole change log.
+    """
     base = job_folder(spark, "hourly_failures_stream", folder)
     run_to_end(jobs.start_hourly_failures(_events(spark, folder), base + "/counts",
                                           base + "/checkpoints/counts"))
+    if compact:
+        compact_change_log(spark, base + "/counts", jobs.HOURLY_KEYS)
     return read_change_log(spark, base + "/counts", jobs.HOURLY_KEYS, HOURLY_SCHEMA)
 
 
-def scenario_status_from_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each scenario's latest finished result per site, upserted from the stream."""
+def scenario_status_from_events(spark: SparkSession, folder: str,
+                                compact: bool = False) -> DataFrame:
+    """Each scenario's latest finished result per site, upserted from the stream.
+
+    With ``compact`` the status table is folded into a snapshot after the
+    run, so later reads start from it instead of the whole change log.
+    """
     base = job_folder(spark, "scenario_status_from_events", folder)
     run_to_end(jobs.start_scenario_status(_events(spark, folder), base + "/status",
                                           base + "/checkpoints/status"))
+    if compact:
+        compact_change_log(spark, base + "/status", jobs.SCENARIO_KEYS)
     return read_change_log(spark, base + "/status", jobs.SCENARIO_KEYS, STATUS_SCHEMA)

@@ -271,3 +271,11 @@ def test_compacted_change_log_reads_the_same(spark, tmp_path):
     # Nothing was deleted: every batch folder and the first snapshot remain.
     assert {"batch_id=0", "batch_id=1", "batch_id=2", "snapshot=1", "snapshot=2"} <= set(
         os.listdir(path))
+
+
+def test_stream_jobs_read_the_same_after_compaction(spark, sf001):
+    from runlens.plans import events
+    for job in (events.hourly_failures_stream, events.scenario_status_from_events):
+        plain = job(spark, sf001).collect()
+        compacted = job(spark, sf001, compact=True).collect()
+        assert plain and sorted(compacted, key=repr) == sorted(plain, key=repr), job.__name__
