@@ -8,4 +8,11 @@ one report each (``runlens.plans``) and Structured Streaming jobs over the
 event stream (``runlens.streaming``).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Spark sends the library's Python functions whole, so workers need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
