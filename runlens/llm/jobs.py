@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import exact_dedup, line_dedup, mixing, simhash
+from runlens.llm import exact_dedup, licenses, line_dedup, mixing, simhash
+from runlens.llm.token_files import read_token_files, write_token_files
+from runlens.session import run_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +42,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         "component_id", "kept")
 
 
-def token_files(spark, folder): ...
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes every document's token ids to new token files and reads them back.
+
+    ``tokenizer`` is the path of a tokenizer file, by default
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = run_folder(spark, "token-files", folder)
+    write_token_files(_documents(spark, folder), path, Path(tokenizer).read_text("utf-8"))
+    return read_token_files(spark, path).drop("ids")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licences that it names."""
+    return licenses.scan_licenses(_documents(spark, folder))
+
+
 def document_languages(spark, folder): ...
 def repeated_passages_removed(spark, folder): ...
 def benchmark_leaks(spark, folder): ...
-def license_scan(spark, folder): ...
