@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import exact_dedup, licenses, line_dedup, mixing, simhash
+from runlens.llm import exact_dedup, licenses, line_dedup, mixing, simhash, substring_dedup
 from runlens.llm.token_files import read_token_files, write_token_files
 from runlens.session import run_folder
 
@@ -60,5 +60,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark, folder): ...
-def repeated_passages_removed(spark, folder): ...
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words left after removing passages of documents with smaller ids."""
+    return substring_dedup.remove_repeated_passages(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark, folder): ...

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,8 @@ LEAST_PAIRS = 8
 LEAST_GAIN = 0.01
 #: Pairs that one round can replace, as a power of two.
 ROUND_BITS = 14
-#: Word encodings that a task remembers.
-REMEMBERED_WORDS = 200_000
+#: A stop never joins a letter or digit before it in one token.
+STOP_BEHIND = r"([\pL\pN])([.,;:!?])$"
 FILE_SCHEMA = ("shard long, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens long, "
                "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
@@ -99,21 +101,37 @@ def decode(shard: dict, start: int = 0, end: int | None = None) -> bytes:
 
 
 def _encoder(tokenizer: str):
-    """Encodes a text word by word; words between white space are tokenized on their own."""
-    tokens, known = Tokenizer.from_str(tokenizer), {}
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list({word for words in split for word in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, encoding in zip(part, tokens.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, np.uint32).tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+    """Encodes a column of texts; words between white space are tokenized on their own, and
+    each distinct word once.
+
+    ``The``, ``the`` and ``the,`` need one encoding: the tokenizer lower-cases,
+    and always parts a letter or digit from a stop behind it.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    tokens = Tokenizer.from_str(tokenizer)
+
+    def word_ids(words: pa.Array) -> list[bytes]:
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(words, STOP_BEHIND, r"\1 \2"))
+        each = parts.flatten().dictionary_encode()
+        distinct = each.dictionary.to_pylist()
+        # plain letters are what the tokenizer's other steps would hand to its model
+        plain = [part.isascii() and part.isalpha() and part.islower() for part in distinct]
+        others = iter(tokens.encode_batch_fast(
+            [part for part, simple in zip(distinct, plain) if not simple], add_special_tokens=False))
+        ids = [array("I", [t.id for t in tokens.model.tokenize(part)] if simple else next(others).ids)
+               .tobytes() for part, simple in zip(distinct, plain)]
+        ids, ends = [ids[i] for i in each.indices.to_pylist()], parts.offsets.to_pylist()
+        return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def encode(texts: pa.Array) -> Iterator[bytes]:
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token may be named
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(texts)
+        each = words.flatten().dictionary_encode()
+        ids, at = word_ids(each.dictionary), each.indices.to_numpy()
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        for a, b in zip(ends.tolist(), ends[1:].tolist()):
+            yield b"".join([ids[i] for i in at[a:b].tolist()])
 
     return encode, tokens.get_vocab_size(with_added_tokens=True)
 
@@ -154,16 +172,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                  "symbols"])
 
         for batch in batches:
-            all_ids = batch["doc_id"].to_pylist()
-            all_texts = pc.fill_null(batch["text"], "").cast(pa.binary()).to_pylist()
-            for at in range(0, len(all_ids), 200):
-                for doc_id, tokens in zip(all_ids[at:at + 200], encode(all_texts[at:at + 200])):
-                    ids.append(doc_id)
-                    texts.append(tokens + end)
-                    size += len(texts[-1]) // 4
-                    if size >= shard_tokens:
-                        yield shard()
-                        ids, texts, size, number = [], [], 0, number + 1
+            for doc_id, tokens in zip(batch["doc_id"].to_pylist(),
+                                      encode(pc.fill_null(batch["text"], ""))):
+                ids.append(doc_id)
+                texts.append(tokens + end)
+                size += len(texts[-1]) // 4
+                if size >= shard_tokens:
+                    yield shard()
+                    ids, texts, size, number = [], [], 0, number + 1
         if ids:
             yield shard()
 
