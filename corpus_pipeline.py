@@ -1,12 +1,63 @@
-"""A training corpus in stages, each written as Parquet and read by the next."""
+"""A training corpus made of documents, in stages.
+
+Each stage takes (spark, docs, sf_dir) and returns what it keeps, in the
+columns of documents; its result is written as Parquet and read by the next.
+The last stage returns the documents of the token files.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-STAGES = []
+from runlens.llm import decontamination, language, mixing, simhash, token_files
+from runlens.session import run_folder
+
+
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents in no language that the labels name."""
+    return language.keep_identified(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group of near duplicates."""
+    return simhash.remove_near_duplicates(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents in which a benchmark item stands, edited or not."""
+    return decontamination.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Takes each source's documents as often as its target weight asks."""
+    return mixing.mix_sources(docs)
+
+
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Writes the token files and returns their documents with place, size and checksum."""
+    path = run_folder(spark, "corpus-tokens", sf_dir)
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+    token_files.write_token_files(docs, path, tokenizer)
+    return token_files.read_token_files(spark, path).drop("ids")
+
+
+STAGES = [
+    ("language ID", identify_languages),
+    ("SimHash near-dedup", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("source mix", mix_sources),
+    ("token files", write_tokens),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents table."""
-    raise NotImplementedError
+    """Applies all stages to the documents table and returns the last one's result."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        path = run_folder(spark, f"corpus-{name.replace(' ', '-')}", sf_dir)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

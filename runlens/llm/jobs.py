@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import exact_dedup, licenses, line_dedup, mixing, simhash, substring_dedup
+from runlens.llm import (decontamination, exact_dedup, language, licenses, line_dedup, mixing, simhash,
+                         substring_dedup)
 from runlens.llm.token_files import read_token_files, write_token_files
 from runlens.session import run_folder
 
@@ -59,7 +60,10 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(_documents(spark, folder))
 
 
-def document_languages(spark, folder): ...
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its predicted language."""
+    return language.predict_languages(_documents(spark, folder), ["doc_id"]).select(
+        "document.doc_id", "held_out", "lang_pred", "score")
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +72,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def benchmark_leaks(spark, folder): ...
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that stands in a document, edited or not: one row for each pair."""
+    leaks = decontamination.find_leaks(
+        _documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), ["doc_id"])
+    return leaks.select("document.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
