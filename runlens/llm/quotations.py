@@ -102,7 +102,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     roots = _reply_roots(replies).join(
         key.select(F.col("message").alias("root"), F.col("turn").alias("root_turn")), "root")
     quotes = passages.filter("level > 0").groupBy("message").agg(F.count("*").alias("n_quotes"))
-    own_text = F.trim(F.array_join("lines", "\n"))
+    own_text = F.regexp_replace(F.array_join("lines", "\n"), r"^\s+|\s+$", "")
     return (
         messages.join(replies, "message").join(roots, "message")
         .join(whole, "message", "left").join(quotes, "message", "left")
