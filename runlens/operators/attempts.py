@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.text import strip_ws
+
 SCENARIO = ["build", "group_id", "test", "arch", "flavor"]
 CURRENT_COLUMNS = ["id", "build", "group_id", "test", "arch", "flavor", "version",
                    "machine", "state", "result", "t_created"]
@@ -53,7 +55,7 @@ def failures_awaiting_review(runs: DataFrame, comments: DataFrame) -> DataFrame:
     """Failed current attempts without a non-blank review comment."""
     current = current_attempts(
         runs, columns=["id", *SCENARIO, "state", "result", "t_finished"], with_attempts=True)
-    reviewed = comments.where(F.length(F.trim(F.col("text"))) > 0).select("job_id")
+    reviewed = comments.where(F.length(strip_ws("text")) > 0).select("job_id")
     return (current.where((F.col("state") == "done")
                           & F.col("result").isin("failed", "incomplete", "timeout_exceeded"))
             .join(reviewed, current["id"] == reviewed["job_id"], "left_anti")

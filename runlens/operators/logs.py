@@ -30,8 +30,7 @@ def log_markers(lines: DataFrame) -> DataFrame:
                      F.regexp_extract(line, MARKER_PATTERN, 2))
     return (lines.where(line.rlike(MARKER_PATTERN))
             .select("job_id", "line_no", stamp.try_cast("timestamp_ntz").alias("ts"),
-                    F.regexp_extract(line, MARKER_PATTERN, 4).alias("name"))
-            .dropDuplicates(["job_id", "line_no"]))
+                    F.regexp_extract(line, MARKER_PATTERN, 4).alias("name")))
 
 
 LINE_RANGE = 1 << 16
@@ -39,10 +38,6 @@ TIE_RANGE = 1 << 16
 _NO_END = 2 ** 63 - 1  # sorts steps without an end after every duration
 
 
-def _upto(*keys: str) -> Window:
-    return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _before(partition: list[str], order: str) -> Column:
     """Sum of ``_n`` over the earlier rows of a partition (0 for the first)."""
     w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -18,13 +18,20 @@ from pyspark.sql.functions import pandas_udf
 
 from runlens.functions.text import strip_ws
 
-VERSION_LINE = r"(?m)^\s*Version:\s*(.*)"
-SOURCE_LINE = r"(?m)^\s*Source:\s*(.*)"
-VERSION_FIELD = r"(Version:\s+)(\S+)"
+def _field(line: Column) -> Column:
+    """The name before a line's first colon, without white space around it."""
+    return strip_ws(F.substring_index(line, ":", 1))
 
 
-def _first_match(text: str, pattern: str) -> Column:
-    return F.when(F.col(text).rlike(pattern), strip_ws(F.regexp_extract(text, pattern, 1)))
+def _value(line: Column) -> Column:
+    """What follows a line's first colon."""
+    return F.substring(line, F.locate(":", line) + 1, F.length(line))
+
+
+def _first_value(text: str, name: str) -> Column:
+    """The value of the first line with that field, NULL when there is none or it is empty."""
+    own = F.filter(F.split(text, "\n"), lambda line: line.contains(":") & (_field(line) == name))
+    return F.nullif(strip_ws(_value(F.get(own, F.lit(0)))), F.lit(""))
 
 
 def spec_fields(package_files: DataFrame) -> DataFrame:
@@ -32,20 +39,17 @@ def spec_fields(package_files: DataFrame) -> DataFrame:
 
     ``reject`` names what is missing ('no_spec', 'no_version', 'no_source').
     """
-    specs = package_files.where(F.col("filename").endswith(".spec"))
-    first = (specs.groupBy("package")
-             .agg(F.min_by(F.struct("filename", "content"), F.col("pos")).alias("_spec")))
+    is_spec = F.col("filename").endswith(".spec")
+    first = package_files.groupBy("package").agg(
+        F.min_by(F.struct("filename", "content"), F.when(is_spec, F.col("pos"))).alias("_spec"))
     fields = first.select("package", F.col("_spec.filename").alias("spec_file"),
                           F.col("_spec.content").alias("content"))
-    fields = fields.select("package", "spec_file", _first_match("content", VERSION_LINE)
-                           .alias("version"),
-                           _first_match("content", SOURCE_LINE).alias("source"), "content")
-    all_packages = package_files.select("package").distinct()
-    out = all_packages.join(fields, "package", "left")
     reject = (F.when(F.col("spec_file").isNull(), F.lit("no_spec"))
               .when(F.col("version").isNull(), F.lit("no_version"))
               .when(F.col("source").isNull(), F.lit("no_source")))
-    return out.withColumn("reject", reject)
+    return fields.select(
+        "package", "spec_file", _first_value("content", "Version").alias("version"),
+        _first_value("content", "Source").alias("source"), "content").withColumn("reject", reject)
 
 
 @pandas_udf(T.IntegerType())
@@ -80,21 +84,24 @@ def outdated_packages(specs: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(F.col("reject").isNotNull() | (F.col("_order") < 0)).drop("_order"))
 
 
-def _literal_replacement(value: Column) -> Column:
-    """``value`` escaped for use as a regex replacement text."""
-    return F.regexp_replace(value, r"([\\$])", r"\\$1")
+def _with_version(line: Column, version: Column) -> Column:
+    """A ``Version:`` line with another value; the space around the value stays."""
+    value = strip_ws(_value(line))
+    return F.when(line.contains(":") & (_field(line) == "Version") & (value != ""),
+                  F.concat(F.substring_index(line, ":", 1), F.lit(":"),
+                           F.replace(_value(line), value, version))).otherwise(line)
 
 
 def spec_bump_plan(outdated: DataFrame) -> DataFrame:
     """For each outdated package: the new source URL, new and old archive names
-    and the spec text with every ``Version:`` value set to the wanted one."""
+    and the spec text with the value of every ``Version:`` line set to the wanted one."""
     ok = outdated.where(F.col("reject").isNull())
     new_url = F.replace(F.col("source"), F.lit("%{version}"), F.col("wanted_version"))
     path = F.coalesce(F.try_parse_url(new_url, F.lit("PATH")), new_url)
     new_name = F.substring_index(path, "/", -1)
     old_name = F.replace(new_name, F.col("wanted_version"), F.col("version"))
-    new_text = F.regexp_replace("content", VERSION_FIELD,
-                                F.concat(F.lit("$1"), _literal_replacement(F.col("wanted_version"))))
+    new_text = F.array_join(F.transform(F.split("content", "\n"), lambda line: _with_version(
+        line, F.col("wanted_version"))), "\n")
     return ok.select("package", F.col("version").alias("current_version"), "wanted_version",
                      new_url.alias("new_source_url"), new_name.alias("new_archive"),
                      old_name.alias("old_archive"), new_text.alias("new_spec_text"))

@@ -18,17 +18,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Suite aliases and the tests each one schedules, in scheduling order.
-SUITE_ALIASES = {
-    "network": "wicked_advanced_ref,wicked_advanced_sut,wicked_basic_sut,wicked_basic_ref,"
-               "wicked_startandstop_ref,wicked_startandstop_sut,wicked_ipv6_ref,wicked_ipv6_sut",
-    "advanced": "wicked_advanced_ref,wicked_advanced_sut",
-    "basic": "wicked_basic_ref,wicked_basic_sut",
-    "startandstop": "wicked_startandstop_ref,wicked_startandstop_sut",
-    "aggregate": "wicked_aggregate_ref,wicked_aggregate_sut",
-    "ipv6": "wicked_ipv6_ref,wicked_ipv6_sut",
-}
-
 REQUEST_COLUMNS = ("request_id string, distri string, version string, flavor string, "
                    "arch string, build string, test string, alias string, iso string, "
                    "noiso boolean, nostartafter boolean, branch string, github_user string, "
@@ -41,7 +30,7 @@ def _setting(key: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(key + "="), value))
 
 
-def alias_tests(alias: Column, aliases: Mapping[str, str] = SUITE_ALIASES) -> Column:
+def alias_tests(alias: Column, aliases: Mapping[str, str]) -> Column:
     """The tests of comma-separated aliases, in order, duplicates kept;
     unknown aliases are dropped and no known alias gives NULL."""
     lookup = F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k), F.lit(v))])
@@ -60,10 +49,11 @@ def image_name(snapshot: Column | None = None) -> Column:
 
 
 def expand_schedule_requests(requests: DataFrame,
-                             aliases: Mapping[str, str] = SUITE_ALIASES,
+                             aliases: Mapping[str, str],
                              case_repo: str = CASE_REPO) -> DataFrame:
     """Each request's ordered settings (``KEY=value`` strings), image name and error.
 
+    ``aliases`` maps a suite alias to its comma-separated tests.
     A request giving both a test and an alias is an error and gets no
     settings.  Comma-separated ``params`` are appended as given.
     """

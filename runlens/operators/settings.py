@@ -62,7 +62,7 @@ def job_asset_urls(settings: DataFrame, base_url: str) -> DataFrame:
               .where(F.length("filename") > 0))
     return chosen.select(
         "job_id", "asset_type", "filename",
-        F.concat(F.lit(base_url.rstrip("/")), F.lit("/assets/"), F.col("asset_type"),
+        F.concat(F.lit(base_url), F.lit("/assets/"), F.col("asset_type"),
                  F.lit("/"), F.col("filename")).alias("url"),
         asset_kind("filename").alias("kind_by_name"))
 

@@ -13,7 +13,7 @@ AFTER = "2026-03-01"
 
 
 def failing_modules(spark: SparkSession, folder: str, build: str = BUILD) -> DataFrame:
-    """Which test scripts fail most in a build (failed modules of failed jobs)."""
+    """Which test modules fail most in a build (failed modules of failed jobs)."""
     t = CiTables(spark, folder)
     return H.failing_modules(t.test_runs, t.run_modules, build)
 

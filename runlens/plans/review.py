@@ -84,14 +84,14 @@ BUILD_FAILURE_DIGEST_SQL = """
 WITH counts AS (
   SELECT group_id, build, count(*) AS jobs, count(*) FILTER (WHERE result = 'failed') AS failed_jobs
   FROM test_runs GROUP BY group_id, build),
-scripts AS (
+per_script AS (
   SELECT j.group_id, j.build, m.script, count(*) AS n
   FROM run_modules m JOIN test_runs j ON j.id = m.job_id
   WHERE m.result = 'failed' AND j.result = 'failed' GROUP BY 1, 2, 3),
 top AS (
   SELECT group_id, build, script AS top_script, n AS top_script_failures FROM (
     SELECT *, row_number() OVER (PARTITION BY group_id, build ORDER BY n DESC, script) AS rn
-    FROM scripts) WHERE rn = 1),
+    FROM per_script) WHERE rn = 1),
 refs AS (
   SELECT DISTINCT c.job_id, lower(r) AS ticket
   FROM run_comments c, unnest(regexp_extract_all(c.text, '(?i)((?:poo|bsc)#[0-9]+)', 1)) AS u(r)),

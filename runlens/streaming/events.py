@@ -63,7 +63,7 @@ def topic_pattern_regex(pattern: str) -> str:
             parts.append(".*")
         else:
             parts.append(re.escape(ch))
-    return "(?s)^" + "".join(parts) + "$"
+    return "(?s)^" + "".join(parts) + r"(?![\s\S])"  # ``$`` would match before a last line end
 
 
 def topic_matches(pattern: str, topic: str = "topic") -> Column:

@@ -1,11 +1,7 @@
-"""Coverage reports against a plain-Python reading of the same templates."""
+"""Coverage reports of small templates against rows written by hand."""
 
-import collections
 import json
-import os
-import re
 
-import pyarrow.parquet as pq
 import pytest
 import yaml
 
@@ -13,118 +9,85 @@ from runlens.operators import coverage as C
 from runlens.plans import coverage as plan
 from runlens.sources.templates import read_scenario_templates, rename_scenario_test
 
-PRODUCT = re.compile(r"sle-(micro-)?(\d+(?:\.\d+)?(?:-\w+\d+)?)?-([\w\-]+)-(aarch64|x86_64|s390x)",
-                     re.ASCII)
-
-
-class _Text(yaml.SafeLoader):
-    pass
-
-
-_Text.yaml_implicit_resolvers = {
-    k: [(t, r) for t, r in v if t in ("tag:yaml.org,2002:null", "tag:yaml.org,2002:merge")]
-    for k, v in yaml.SafeLoader.yaml_implicit_resolvers.items()}
-
-
-def brute_entries(folder, marker="cloud_"):
-    table = pq.read_table(os.path.join(folder, "group_templates.parquet")).to_pylist()
-    out = []
-    for row in sorted(table, key=lambda r: r["group_id"]):
-        if row["template"] is None:
-            continue
-        try:
-            doc = yaml.load(row["template"], Loader=_Text)
-        except yaml.YAMLError:
-            continue
-        suite = f"group-{row['group_id']}"
-        for a_pos, (arch, products) in enumerate((doc.get("scenarios") or {}).items()):
-            for p_pos, (product, entries) in enumerate((products or {}).items()):
-                for pos, entry in enumerate(entries or []):
-                    name = "".join(entry.keys()) if isinstance(entry, dict) else entry
-                    if marker not in name:
-                        continue
-                    m = PRODUCT.search(product)
-                    if m is None:
-                        continue
-                    flavor = m.group(3)
-                    if flavor.endswith("-Updates"):
-                        flavor = flavor[: -len("-Updates")]
-                    out.append({"suite": suite, "order": (row["group_id"], a_pos, p_pos, pos),
-                                "version": m.group(2), "flavor": flavor,
-                                "test": name.split(marker, 1)[1], "arch": m.group(4)})
-    return out
+# Made-up templates of two groups.
+FIRST = """
+scenarios:
+  x86_64:
+    sle-15-SP6-Nimbus-BYOS-Updates-x86_64:
+      - cloud_boot
+      - cloud_net: {settings: {QEMURAM: '4096'}}
+      - cloud_boot
+      - base_install
+    sle-15-SP6-CIRRUS-Standard-x86_64:
+      - cloud_boot
+"""
+SECOND = """
+scenarios:
+  x86_64:
+    sle-15-SP6-Nimbus-BYOS-Updates-x86_64:
+      - cloud_boot
+    sle-15-SP6-Stratus-Basic-x86_64:
+      - cloud_disk
+"""
 
 
 @pytest.fixture(scope="module")
-def brute(sf001):
-    return brute_entries(sf001)
+def two_groups(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("two_groups"))
+    spark.createDataFrame([(1, FIRST), (2, SECOND)], "group_id bigint, template string").write.parquet(
+        f"{folder}/group_templates.parquet")
+    return folder
+
 
+def _rows(df):
+    return {tuple(r) for r in df.collect()}
 
-def test_report(spark, sf001, brute):
-    want = collections.Counter((e["suite"], e["version"], e["flavor"], e["test"], e["arch"])
-                               for e in brute)
+
+def test_report(spark, two_groups):
     got = {(r.suite, r.version, r.flavor, r.test, r.arch): r.entries
-           for r in plan.coverage_report(spark, sf001).collect()}
-    assert got == dict(want) and got
-
-
-def test_distincts(spark, sf001, brute):
-    want = {(e["suite"], "flavor", e["flavor"]) for e in brute} | {
-        (e["suite"], "test", e["test"]) for e in brute}
-    assert {tuple(r) for r in plan.coverage_distincts(spark, sf001).collect()} == want
-
-
-def test_matrix_keeps_document_order_and_duplicates(spark, sf001, brute):
-    want = collections.defaultdict(list)
-    for e in sorted(brute, key=lambda e: e["order"]):
-        want[(e["suite"], f"{e['flavor']}-{e['version'] or ''}-{e['arch']}")].append(e["test"])
-    got = {(r.suite, r.matrix_key): r.tests for r in plan.coverage_matrix(spark, sf001).collect()}
-    assert got == {k: ",".join(v) for k, v in want.items()}
-
-
-def _sets(brute):
-    flavors, tests, pairs = (collections.defaultdict(set) for _ in range(3))
-    for e in brute:
-        flavors[e["suite"]].add(e["flavor"])
-        tests[e["suite"]].add(e["test"])
-        pairs[e["suite"]].add((e["test"], e["flavor"]))
-    return flavors, tests, pairs
-
-
-def _adjacent(sf001):
-    ids = sorted(r["group_id"] for r in pq.read_table(
-        os.path.join(sf001, "group_templates.parquet")).to_pylist() if r["template"] is not None)
-    return [(f"group-{i}", f"group-{i + 1}") for i in ids if i + 1 in ids]
-
-
-def test_gaps_shared_and_unshared(spark, sf001, brute):
-    flavors, tests, tf = _sets(brute)
-    pairs = _adjacent(sf001)
-    want_fg, want_tg, want_sh, want_un = set(), set(), {}, set()
-    for left, right in pairs:
-        for f in flavors[left] ^ flavors[right]:
-            want_fg.add((left, right, f, "right" if f in flavors[left] else "left"))
-        for t in tests[left] ^ tests[right]:
-            want_tg.add((left, right, t, "right" if t in tests[left] else "left"))
-        shared = tf[left] & tf[right]
-        for t in tests[left] | tests[right]:
-            fl = sorted(f for tt, f in shared if tt == t)
-            if fl:
-                want_sh[(left, right, t)] = fl
-            else:
-                want_un.add((left, right, t))
-    assert {tuple(r) for r in plan.flavor_gaps(spark, sf001).collect()} == want_fg
-    assert {tuple(r) for r in plan.suite_test_gaps(spark, sf001).collect()} == want_tg
-    assert {(r.left_suite, r.right_suite, r.test): r.flavors
-            for r in plan.shared_flavors_by_test(spark, sf001).collect()} == want_sh
-    assert {tuple(r) for r in plan.unshared_tests(spark, sf001).collect()} == want_un
-
-
-def test_flavors_by_provider_is_case_sensitive(spark, sf001, brute):
-    want = {(p, e["flavor"]) for e in brute for p in plan.PROVIDERS if p in e["flavor"]}
-    got = {tuple(r) for r in plan.flavors_by_provider(spark, sf001).collect()}
-    assert got == want
-    assert all(not f.startswith("CIRRUS") for p, f in got if p == "Cirrus")
+           for r in plan.coverage_report(spark, two_groups).collect()}
+    assert got == {("group-1", "15-SP6", "Nimbus-BYOS", "boot", "x86_64"): 2,
+                   ("group-1", "15-SP6", "Nimbus-BYOS", "net", "x86_64"): 1,
+                   ("group-1", "15-SP6", "CIRRUS-Standard", "boot", "x86_64"): 1,
+                   ("group-2", "15-SP6", "Nimbus-BYOS", "boot", "x86_64"): 1,
+                   ("group-2", "15-SP6", "Stratus-Basic", "disk", "x86_64"): 1}
+
+
+def test_distincts(spark, two_groups):
+    assert _rows(plan.coverage_distincts(spark, two_groups)) == {
+        ("group-1", "flavor", "Nimbus-BYOS"), ("group-1", "flavor", "CIRRUS-Standard"),
+        ("group-1", "test", "boot"), ("group-1", "test", "net"),
+        ("group-2", "flavor", "Nimbus-BYOS"), ("group-2", "flavor", "Stratus-Basic"),
+        ("group-2", "test", "boot"), ("group-2", "test", "disk")}
+
+
+def test_matrix_keeps_document_order_and_duplicates(spark, two_groups):
+    got = {(r.suite, r.matrix_key): r.tests for r in plan.coverage_matrix(spark, two_groups).collect()}
+    assert got == {("group-1", "Nimbus-BYOS-15-SP6-x86_64"): "boot,net,boot",
+                   ("group-1", "CIRRUS-Standard-15-SP6-x86_64"): "boot",
+                   ("group-2", "Nimbus-BYOS-15-SP6-x86_64"): "boot",
+                   ("group-2", "Stratus-Basic-15-SP6-x86_64"): "disk"}
+
+
+def test_gaps_shared_and_unshared(spark, two_groups):
+    pair = ("group-1", "group-2")
+    assert _rows(plan.flavor_gaps(spark, two_groups)) == {
+        (*pair, "CIRRUS-Standard", "right"), (*pair, "Stratus-Basic", "left")}
+    assert _rows(plan.suite_test_gaps(spark, two_groups)) == {(*pair, "net", "right"), (*pair, "disk", "left")}
+    assert [(r.test, r.flavors) for r in plan.shared_flavors_by_test(spark, two_groups).collect()] == [
+        ("boot", ["Nimbus-BYOS"])]
+    assert _rows(plan.unshared_tests(spark, two_groups)) == {(*pair, "net"), (*pair, "disk")}
+
+
+def test_flavors_by_provider_is_case_sensitive(spark, two_groups):
+    got = _rows(plan.flavors_by_provider(spark, two_groups))
+    assert ("Nimbus", "Nimbus-BYOS") in got
+    assert not any(flavor == "CIRRUS-Standard" for _, flavor in got)
+
+
+def test_parse_errors_are_kept_whole(spark):
+    errors = read_scenario_templates(_one(spark, f"? *{'y' * 2000}\n: 1\n")).where("group_id = 7").collect()
+    assert "y" * 2000 in errors[0].error
 
 
 TEMPLATE = """

@@ -1,7 +1,5 @@
 """Spec reading, PEP 440 comparison and bump plans on hand-written package files."""
 
-import re
-
 from packaging.version import Version
 
 from runlens.operators.packages import outdated_packages, spec_bump_plan, spec_fields
@@ -17,6 +15,7 @@ FILES = [
     ("gamma", 1, "gamma.spec", "Version: 1.0\nSource: gamma-%{version}.tgz\n"),
     ("delta", 1, "delta.spec", "Version: 15-SP6-141.7\nSource: d-%{version}.tgz\n"),
     ("eps", 1, "eps.spec", "Summary: no version here\nSource: e.tgz\n"),
+    ("eta", 1, "eta.spec", "Version:\nRelease: 3\nSource: e.tgz\n"),
     ("zeta", 1, "README", "nothing"),
 ]
 WANTED = [("alpha", "1.10"), ("beta", "2.0"), ("gamma", "1"), ("delta", "16"), ("eps", "1"),
@@ -30,6 +29,7 @@ def test_spec_fields(spark):
     assert got["alpha"] == ("alpha.spec", "1.9",
                             "https://dl.example.org/alpha/alpha-%{version}.tar.gz", None)
     assert got["eps"][3] == "no_version" and got["zeta"][3] == "no_spec"
+    assert got["eta"] == ("eta.spec", None, "e.tgz", "no_version")
 
 
 def test_outdated_and_plan(spark):
@@ -45,8 +45,11 @@ def test_outdated_and_plan(spark):
     a = plan["alpha"]
     assert a.new_source_url == "https://dl.example.org/alpha/alpha-1.10.tar.gz"
     assert (a.new_archive, a.old_archive) == ("alpha-1.10.tar.gz", "alpha-1.9.tar.gz")
-    expected = re.sub(r"(Version:\s+)(\S+)", r"\g<1>1.10", FILES[1][3])
-    assert a.new_spec_text == expected
+    assert a.new_spec_text == (
+        "Name: alpha\nVersion:   1.10  \nSource0: other\n"
+        "Source:  https://dl.example.org/alpha/alpha-%{version}.tar.gz\n")
     b = plan["beta"]
     assert b.new_archive == "beta-2.0.zip"
-    assert b.new_spec_text.count("Version: 2.0\n") == 1 and "2.0rc1" not in b.new_spec_text
+    assert b.new_spec_text == (
+        "Version: 2.0\nSource: https://dl.example.org/b/beta-%{version}.zip?x=1\n"
+        "# Version: 2.0rc1 again\n")
