@@ -76,6 +76,17 @@ def variant_keys(fingerprints: DataFrame, distance: int, level: int) -> DataFram
     return fingerprints.mapInArrow(keys, "key long, used long, fingerprint long")
 
 
+def first_common_key(difference: np.ndarray, distance: int) -> np.ndarray:
+    """The wildcard bit of the first key that two fingerprints share at level 0, given their XOR."""
+    bit = np.full(len(difference), -1)
+    for part in reversed(segments(list(range(64)), distance)):
+        own = difference & np.uint64(sum(1 << b for b in part))
+        differing = np.bitwise_count(own)
+        bit = np.where(differing == 0, part[0],
+                       np.where(differing == 1, np.bitwise_count(own - np.uint64(1)), bit))
+    return bit
+
+
 def spanning_links(bucket: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within ``distance`` that connect all that is connected in the bucket, at most one
     per member: each found member claims the unclaimed ones near it."""
@@ -93,8 +104,12 @@ def spanning_links(bucket: np.ndarray, distance: int) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(e) if e else bucket[:0] for e in ends)
 
 
-def _compare(distance: int, largest: int):
-    """Links of sorted buckets; rows of buckets over ``largest`` come back unlinked (no ``other``)."""
+def _compare(distance: int, largest: int, level: int):
+    """Links of sorted buckets; rows of buckets over ``largest`` come back unlinked (no ``other``).
+
+    At level 0, where keys end with their wildcard bit, two fingerprints that
+    share many small buckets are linked in the first of them only.
+    """
     def links(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         lengths = np.diff(np.r_[starts, len(keys)])
@@ -103,7 +118,10 @@ def _compare(distance: int, largest: int):
             pairs = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:])
             if not len(pairs):
                 break
-            near = pairs[np.bitwise_count(values[pairs] ^ values[pairs + step]) <= distance]
+            difference = values[pairs] ^ values[pairs + step]
+            near = np.bitwise_count(difference) <= distance
+            pairs, difference = pairs[near], difference[near]
+            near = pairs if level else pairs[first_common_key(difference, distance) == keys[pairs] % 64]
             yield values[near], values[near + step]
         for i in np.flatnonzero(lengths > SMALL_BUCKET):
             yield spanning_links(values[starts[i]:starts[i] + lengths[i]], distance)
@@ -162,7 +180,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 4,
     while True:
         found = written(
             variant_keys(start, distance, level).repartition("key").sortWithinPartitions("key")
-            .mapInArrow(_compare(distance, largest),
+            .mapInArrow(_compare(distance, largest, level),
                         "key long, used long, fingerprint long, other long"), "fingerprint-links")
         new = found.filter("other is not null").select("fingerprint", "other")
         links = new if links is None else links.unionByName(new)
