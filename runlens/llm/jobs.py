@@ -31,7 +31,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes of it."""
-    return mixing.with_copies(_documents(spark, folder)).select(
+    return mixing.with_copies(_documents(spark, folder), ["doc_id"]).select(
         "document.doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"))
 

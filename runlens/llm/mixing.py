@@ -53,9 +53,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     )
 
 
-def with_copies(docs: DataFrame, seed: int = 42, **targets) -> DataFrame:
-    """How often the mix takes each document: ``document`` (the whole input row), ``size``,
-    ``source_size``, ``target`` and ``copies``.
+def with_copies(docs: DataFrame, columns: list[str] | None = None, seed: int = 42, **targets) -> DataFrame:
+    """How often the mix takes each document: ``document`` (``columns`` of the input, all by
+    default), ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` holds ``doc_id``, ``text`` and ``source``; ``targets`` are the
     options of :func:`source_targets`.  Every document of a source expects
@@ -74,9 +74,9 @@ def with_copies(docs: DataFrame, seed: int = 42, **targets) -> DataFrame:
     sources are ordinary values; null and empty texts have size 0.  Repeated
     rows are taken separately.  The same rows give the same mix.
     """
-    sized = docs.select(F.struct("*").alias("document")).select(
-        "document", F.col("document.source").alias("source"),
-        F.col("document.doc_id").alias("id"), word_count(F.col("document.text")).alias("size"))
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("document"), "source",
+        F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"))
     sized = (sized.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
              .withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
              .withColumn("size_class", F.when(F.col("part") % 2 == 0, F.col("size_class"))
@@ -108,6 +108,6 @@ def with_copies(docs: DataFrame, seed: int = 42, **targets) -> DataFrame:
 
 def mix_sources(docs: DataFrame, seed: int = 42, **targets) -> DataFrame:
     """The mixed documents, each as often as the mix takes it, with the columns of ``docs``."""
-    return (with_copies(docs, seed, **targets).filter("copies > 0")
+    return (with_copies(docs, None, seed, **targets).filter("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("document.*"))

@@ -143,7 +143,7 @@ def test_mix_meets_targets(spark):
             break
         targets |= {s: 2.0 * sizes[s] for s in full}
         free, left = free - full, left - sum(2 * sizes[s] for s in full)
-    found = mixing.with_copies(docs).collect()
+    found = mixing.with_copies(docs, ["source"]).collect()
     assert len(found) == 3001 and all(0 <= r.copies <= 2 for r in found)
     for source, target in targets.items():
         own = [r for r in found if r.document.source == source]
