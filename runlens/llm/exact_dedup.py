@@ -135,8 +135,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .filter("group_size > 1")
         .select(F.sha2("plain", 256).alias("text_sha256"), "group_size"))
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row")).alias("row")))
-    winners = (rows.join(same_bytes, "text_sha256")
-               .groupBy("text_sha256", "group_size").agg(best.alias("best"))
+    # aggregated before the join, so that a large group arrives as one row a task
+    winners = (rows.groupBy("text_sha256").agg(best.alias("best")).join(same_bytes, "text_sha256")
                .select("text_sha256", "group_size", (-F.col("best.id")).alias("keep_id"),
                        (-F.col("best.row")).alias("keep_row")))
     alone = F.col("keep_row").isNull()

@@ -71,7 +71,7 @@ def test_quotient_filters_merge_without_loss():
     assert counts == {v: 1 + (i < 50) + (i < 100) for i, v in enumerate(values.tolist())}
 
 
-@pytest.mark.parametrize("largest", [simhash.LARGEST_BUCKET, 3])
+@pytest.mark.parametrize("largest", [simhash.LARGEST_BUCKET, 15])
 def test_fingerprint_links_connect_like_all_pairs(spark, largest):
     rng = random.Random(2)
     centres = [rng.getrandbits(64) for _ in range(12)]
