@@ -41,7 +41,7 @@ WITH ranked AS (
 SELECT id, build, group_id, test, arch, flavor, result, t_finished, attempts
 FROM ranked
 WHERE rn = 1 AND state = 'done' AND result IN ('failed', 'incomplete', 'timeout_exceeded')
-  AND id NOT IN (SELECT job_id FROM run_comments WHERE regexp_matches(text, '\S'))
+  AND id NOT IN (SELECT job_id FROM run_comments WHERE regexp_matches(text, '\\S'))
 """
 
 
