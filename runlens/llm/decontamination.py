@@ -21,6 +21,8 @@ BLOCK_ITEMS = 20_000
 SAMPLED, AGREEMENT = 2, 0.5
 #: Share of edited passages that sampling should find.
 TARGET_RECALL = 0.98
+#: Words of an item are marked in so many bits, to count those that a window shares with it.
+MEMBER_BITS = 1024
 #: Items up to this much longer share windows of one size.
 CLASS_STEP = 1.25
 
@@ -32,34 +34,29 @@ class Item(NamedTuple):
     most_edits: int
 
 
-def embed(windows: np.ndarray, steps: np.ndarray, sampled: np.ndarray,
-          wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows, and the sampled places of their CGK embedding; rows whose first sampled word is not
-    ``wanted`` are left out.
+def embed(words: np.ndarray, starts: np.ndarray, steps: np.ndarray, sampled: np.ndarray,
+          wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that begin at ``starts``: their numbers, and the sampled places of their CGK
+    embedding as one code; windows whose first sampled word is not ``wanted`` are left out.
 
-    A pointer walks over the row; each step writes the word under it and then
-    moves on or stays, as a random function of step and word says.  Equal
-    rests of two rows fall into step again after an edit, so few edits leave
-    most of the embedding equal.
+    A pointer walks over the window; each step writes the word under it and
+    then moves on or stays, as a random function of step and word says.  Equal
+    rests of two windows fall into step again after an edit, so few edits
+    leave most of the embedding equal.  ``wanted`` has a place for every word
+    number and one more for unknown words, which are -1.
     """
-    rows, at, out = np.arange(len(windows)), np.zeros(len(windows), np.int64), []
+    rows, at, codes = np.arange(len(starts)), starts.copy(), None
+    numbers = np.arange(len(wanted), dtype=np.uint64) + np.uint64(1)
     for step in range(int(sampled[-1]) + 1):
-        word = windows[rows, at]
+        word = words[at]
         if step in sampled:
-            if not out and wanted is not None:
-                keep = np.isin(word, wanted)
+            if codes is None:
+                keep = wanted[word]
                 rows, at, word = rows[keep], at[keep], word[keep]
-            out.append(word)
-        at += ((word.astype(np.uint64) + np.uint64(2)) * steps[step] >> np.uint64(63)).astype(np.int64)
-    return rows, np.stack(out, axis=1)
-
-
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """One number for each row of word numbers."""
-    codes = np.zeros(len(keys), np.int64)
-    for column in keys.T:
-        codes = codes * np.int64(1_000_003) + column
-    return codes
+                codes = np.zeros(len(rows), np.int64)
+            codes = codes * np.int64(1_000_003) + word
+        at += (numbers * steps[step] >> np.uint64(63)).astype(np.int64)[word]
+    return rows, codes
 
 
 def least_edits(item: Item, words: list[int]) -> int:
@@ -102,17 +99,22 @@ class Matcher:
                                         dict(places), math.floor(len(words) * (1 - similarity) + 1e-9)))
         self.classes = []
         for size, own in sizes.items():
-            heads = np.stack([item.words[:size] for item in own])
+            heads = np.concatenate([item.words[:size] for item in own])
+            begins = np.arange(len(own)) * size
             tables = []
             for _ in range(repeats):
                 # a walk of as many steps as words never leaves the window
                 steps = random.integers(1, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
                 sampled = np.sort(random.choice(size, min(SAMPLED, size), replace=False))
-                table = defaultdict(list)
-                for i, key in enumerate(embed(heads, steps, sampled)[1].tolist()):
-                    table[tuple(key)].append(i)
-                tables.append((steps, sampled, dict(table)))
-            self.classes.append((size, own, max(item.most_edits for item in own), tables))
+                first, wanted = sampled[:1], np.ones(len(self.vocabulary) + 1, bool)
+                seen = embed(heads, begins, steps, first, wanted)[1]
+                codes = embed(heads, begins, steps, sampled, wanted)[1]
+                order = np.argsort(codes, kind="stable")
+                tables.append((steps, sampled, np.isin(np.arange(len(wanted)), seen), codes[order], order))
+            members = np.zeros((len(own), MEMBER_BITS), bool)
+            for i, item in enumerate(own):
+                members[i, item.words % MEMBER_BITS] = True
+            self.classes.append((size, own, members, tables))
 
     def find(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
         """For each text the items in it and their edits."""
@@ -128,31 +130,42 @@ class Matcher:
         ends = starts[1:][text_of]
         hits = np.r_[0, np.cumsum(words >= 0)]
         found: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
-        for size, items, most_edits, tables in self.classes:
+        for size, items, members, tables in self.classes:
             # an edit takes at most one of the item's words out of the window
+            most_edits = max(item.most_edits for item in items)
             last = len(words) - size + 1
             if last <= 0:
                 continue
             at = np.flatnonzero((hits[size:] - hits[:last] >= size - most_edits)
                                 & (np.arange(last) + size - most_edits <= ends[:last]))
             for block in np.array_split(at, len(at) // 100_000 + 1):
-                self._verify(block, words, starts, text_of, size, items, tables, found)
+                pairs = self._candidates(block, words, size, items, members, tables)
+                self._verify(pairs, words, starts, text_of, items, found)
         return [sorted(own.values(), key=lambda x: (x[0] is None, x)) for own in found]
 
     @staticmethod
-    def _verify(at, words, starts, text_of, size, items, tables, found) -> None:
-        if not len(at):
-            return
-        windows, pairs = words[at[:, None] + np.arange(size)], set()
-        for steps, sampled, table in tables:
-            wanted = np.array(list(table))
-            rows, keys = embed(windows, steps, sampled, wanted[:, 0])
-            same = np.isin(_codes(keys), _codes(wanted))
-            for start, key in zip(at[rows[same]].tolist(), keys[same].tolist()):
-                for item in table.get(tuple(key), ()):
-                    pairs.add((item, start))
+    def _candidates(at, words, size, items, members, tables) -> Iterator[tuple[int, int]]:
+        """Items and windows that agree in one of the tables and in enough words."""
+        pairs = [np.empty(0, np.int64)]
+        for steps, sampled, wanted, codes, owners in tables:
+            rows, own = embed(words, at, steps, sampled, wanted)
+            left, right = np.searchsorted(codes, own), np.searchsorted(codes, own, side="right")
+            rows, left, n = rows[right > left], left[right > left], (right - left)[right > left]
+            each = np.arange(n.sum()) + np.repeat(left - (np.cumsum(n) - n), n)
+            pairs.append(owners[each] * len(words) + np.repeat(at[rows], n))
+        pairs = np.unique(np.concatenate(pairs))
+        least = np.array([size - item.most_edits for item in items])
+        for block in np.array_split(pairs, len(pairs) // 100_000 + 1):
+            item, start = np.divmod(block, len(words))
+            near = words[start[:, None] + np.arange(size)]
+            shared = (members[item[:, None], near % MEMBER_BITS] & (near >= 0)).sum(axis=1)
+            enough = shared >= least[item]
+            yield from zip(item[enough].tolist(), start[enough].tolist())
+
+    @staticmethod
+    def _verify(pairs, words, starts, text_of, items, found) -> None:
         checked: dict[int, int] = {}
-        for number, start in sorted(pairs):
+        for number, start in pairs:
             item, text = items[number], int(text_of[start])
             if start < checked.get(number, -1):
                 continue  # lies in a stretch compared already
