@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +25,10 @@ LEAST_GAIN = 0.01
 ROUND_BITS = 14
 #: A stop never joins a letter or digit before it in one token.
 STOP_BEHIND = r"([\pL\pN])([.,;:!?])$"
+#: Printable lower-case ASCII without apostrophes (contractions) and bars (special tokens), and
+#: what its words always fall into: letters, single digits and other characters.
+SIMPLE_WORD = r"^[!-&(-@\[-{}~]+$"
+SIMPLE_PARTS = r"([a-z]+|[0-9]|[^a-z0-9]+)"
 FILE_SCHEMA = ("shard long, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens long, "
                "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
@@ -100,38 +103,45 @@ def decode(shard: dict, start: int = 0, end: int | None = None) -> bytes:
     return ids[4 * skip:4 * (skip + end - start)]
 
 
-def _encoder(tokenizer: str):
-    """Encodes a column of texts; words between white space are tokenized on their own, and
-    each distinct word once.
+def _run_together(parts: pa.ListArray, chosen: pa.Array, ends: np.ndarray) -> pa.ListArray:
+    """The ids of the chosen parts, as one list between every two of ``ends``."""
+    taken = parts.take(chosen)
+    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[ends]), taken.flatten())
 
-    ``The``, ``the`` and ``the,`` need one encoding: the tokenizer lower-cases,
-    and always parts a letter or digit from a stop behind it.
-    """
+
+def _encoder(tokenizer: str):
+    """Encodes a column of texts; what the tokenizer always parts is tokenized on its own, and
+    each distinct part once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokens = Tokenizer.from_str(tokenizer)
 
-    def word_ids(words: pa.Array) -> list[bytes]:
-        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(words, STOP_BEHIND, r"\1 \2"))
-        each = parts.flatten().dictionary_encode()
-        distinct = each.dictionary.to_pylist()
-        # plain letters are what the tokenizer's other steps would hand to its model
-        plain = [part.isascii() and part.isalpha() and part.islower() for part in distinct]
+    def part_ids(parts: pa.Array) -> pa.ListArray:
+        simple = pc.match_substring_regex(parts, SIMPLE_WORD).to_pylist()
+        words = parts.to_pylist()
+        # simple parts are what the tokenizer's other steps would hand to its model
         others = iter(tokens.encode_batch_fast(
-            [part for part, simple in zip(distinct, plain) if not simple], add_special_tokens=False))
-        ids = [array("I", [t.id for t in tokens.model.tokenize(part)] if simple else next(others).ids)
-               .tobytes() for part, simple in zip(distinct, plain)]
-        ids, ends = [ids[i] for i in each.indices.to_pylist()], parts.offsets.to_pylist()
-        return [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+            [word for word, plain in zip(words, simple) if not plain], add_special_tokens=False))
+        return pa.array([[t.id for t in tokens.model.tokenize(word)] if plain else next(others).ids
+                         for word, plain in zip(words, simple)], pa.list_(pa.uint32()))
+
+    def word_ids(words: pa.Array) -> pa.ListArray:
+        parts = pc.ascii_split_whitespace(pc.if_else(
+            pc.match_substring_regex(words, SIMPLE_WORD),
+            pc.replace_substring_regex(words, SIMPLE_PARTS, r"\1 "),
+            pc.replace_substring_regex(words, STOP_BEHIND, r"\1 \2")))
+        each = parts.flatten().dictionary_encode()
+        return _run_together(part_ids(each.dictionary), each.indices, parts.offsets.to_numpy())
 
     def encode(texts: pa.Array) -> Iterator[bytes]:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token may be named
             texts = pc.ascii_lower(texts)
         words = pc.ascii_split_whitespace(texts)
         each = words.flatten().dictionary_encode()
-        ids, at = word_ids(each.dictionary), each.indices.to_numpy()
-        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
-        for a, b in zip(ends.tolist(), ends[1:].tolist()):
-            yield b"".join([ids[i] for i in at[a:b].tolist()])
+        ends = words.offsets.to_numpy()
+        ids = _run_together(word_ids(each.dictionary), each.indices, ends - ends[:1])
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+        for a, b in zip(ends, ends[1:]):
+            yield values[a:b].tobytes()
 
     return encode, tokens.get_vocab_size(with_added_tokens=True)
 
@@ -140,7 +150,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                       shard_tokens: int = SHARD_TOKENS) -> None:
     """Writes the token ids of all texts in ascending ``doc_id`` order to a new folder.
 
-    ``tokenizer`` is the JSON text of a tokenizer that splits at white space.
+    ``tokenizer`` is the JSON text of a tokenizer that lower-cases, splits at
+    white space and never joins letters, digits and other characters.
     ``end_id`` follows every document; a null text has no other id.  Null ids
     come first; rows of one id stand next to each other.
 
