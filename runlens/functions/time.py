@@ -46,6 +46,12 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The full hour at or before a timestamp, zone-less whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
 def week_start(ts: str | Column) -> Column:
     """The Monday on or before the date of a timestamp."""
     d = F.to_date(F.col(ts) if isinstance(ts, str) else ts)

@@ -34,6 +34,16 @@ JOB_GROUPS = _struct(("id", _L), ("name", _S), ("parent_id", _L))
 GROUP_TEMPLATES = _struct(("group_id", _L), ("template", _S))
 GROUP_COMMENTS = _struct(("id", _L), ("scope", _S), ("group_id", _L), ("text", _S),
                          ("bugrefs", T.ArrayType(_S, True)))
+MODULE_DETAILS = _struct(("module_id", _L), ("seconds", _L), ("needles", T.ArrayType(_S, True)))
+ASSET_INVENTORIES = _struct(("id", _L), ("place", _S), ("asset_type", _S), ("name", _S),
+                            ("size_bytes", _L), ("t_added", _TS))
+SCHEDULE_LOG = _struct(
+    ("request_id", _L), ("distri", _S), ("version", _S), ("flavor", _S), ("arch", _S), ("build", _S),
+    ("ids", T.ArrayType(_L, True)),
+    ("failed", T.ArrayType(_struct(("job_id", _L), ("error_messages", T.ArrayType(_S, True))), True)))
+STORED_DOCUMENTS = _struct(
+    ("id", _L), ("kind", _S), ("job_id", _L), ("group_id", _L), ("package", _S), ("pos", _I),
+    ("path", _S), ("t_exported", _TS), ("document", _S))
 
 TABLES: dict[str, T.StructType] = {
     "test_runs": TEST_RUNS,
@@ -48,4 +58,8 @@ TABLES: dict[str, T.StructType] = {
     "job_groups": JOB_GROUPS,
     "group_templates": GROUP_TEMPLATES,
     "group_comments": GROUP_COMMENTS,
+    "module_details": MODULE_DETAILS,
+    "asset_inventories": ASSET_INVENTORIES,
+    "schedule_log": SCHEDULE_LOG,
+    "stored_documents": STORED_DOCUMENTS,
 }

@@ -96,3 +96,19 @@ class CiTables:
     @cached_property
     def group_comments(self) -> DataFrame:
         return self._read("group_comments")
+
+    @cached_property
+    def module_details(self) -> DataFrame:
+        return self._read("module_details")
+
+    @cached_property
+    def asset_inventories(self) -> DataFrame:
+        return self._read("asset_inventories")
+
+    @cached_property
+    def schedule_log(self) -> DataFrame:
+        return self._read("schedule_log")
+
+    @cached_property
+    def stored_documents(self) -> DataFrame:
+        return self._read("stored_documents")

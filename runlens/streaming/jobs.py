@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runlens.functions.time import hour_start
 from runlens.streaming.events import (EVENT_COLUMNS, decode_job_events, decoded_events,
                                       job_done_site, rejected_events, topic_matches)
 from runlens.streaming.sinks import change_log_writer
@@ -109,16 +110,19 @@ def failure_notifications(events: DataFrame, groups: DataFrame, binding: str,
     """One rendered notification per decoded event matching the binding and a rule.
 
     The group name comes from a left join with the (small, static) group
-    table; the subject and body are built with SQL string functions.
+    table; a missing part of the subject or body reads ``None``.
     """
     matched = match_alert_rules(events, stock_alert_rules(binding, test_prefix, watched_groups))
     names = groups.select(F.col("id").alias("_gid"), F.col("name").alias("group_name"))
     joined = matched.join(names, matched["group_id"] == names["_gid"], "left")
-    subject = F.concat(F.lit(site + " - "), F.col("test"), F.lit("-"), F.col("arch"), F.lit("-"),
-                       F.col("group_name"))
-    body = F.concat(F.lit("Build="), F.col("build"), F.lit("\nFlavor="), F.col("flavor"),
-                    F.lit("\nDisk="), F.coalesce(F.col("hdd_1"), F.lit("None")),
-                    F.lit("\nJobID=" + base_url + "t"), F.col("job_id").cast("string"))
+
+    def part(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit("None"))
+
+    subject = F.concat(F.lit(site + " - "), part("test"), F.lit("-"), part("arch"), F.lit("-"),
+                       part("group_name"))
+    body = F.concat(F.lit("Build="), part("build"), F.lit("\nFlavor="), part("flavor"),
+                    F.lit("\nDisk="), part("hdd_1"), F.lit("\nJobID=" + base_url + "t"), part("job_id"))
     return joined.select("topic", "job_id", "group_name", subject.alias("subject"),
                          body.alias("body"), "published_at")
 
@@ -145,7 +149,7 @@ def hourly_failure_counts(events: DataFrame) -> DataFrame:
     site = job_done_site()
     failed = (events.where(site.isNotNull() & (F.col("result") == "failed"))
               .select(site.alias("site"), "group_id",
-                      F.date_trunc("hour", "published_at").cast("timestamp_ntz").alias("hour"),
+                      hour_start("published_at").alias("hour"),
                       "job_id"))
     return (failed.groupBy(*HOURLY_KEYS)
             .agg(F.count(F.lit(1)).alias("failures"), F.collect_set("job_id").alias("_ids"))

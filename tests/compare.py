@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = ["test_runs", "run_modules", "run_settings", "run_comments", "audit_events",
           "accounts", "cloud_instances", "job_logs", "job_events", "job_groups",
-          "group_templates", "group_comments"]
+          "group_templates", "group_comments", "module_details", "asset_inventories",
+          "schedule_log", "stored_documents"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -37,12 +37,13 @@ def test_listings_and_latest_build(spark):
     ], "source string, body string")
     listing = read_listings(responses, "build_results")
     rows = listing.collect()
-    assert sorted((r.source, r.pos, r.item.build) for r in rows if r.reject is None) == [
+    assert sorted((r.source, r.pos, r.item.build) for r in rows if r.item is not None) == [
         ("10", 0, "0300"), ("10", 1, "0299")]
+    assert [(r.source, r.pos) for r in rows if r.reject is None and r.item is None] == [("11", None)]
     assert {(r.source, r.reject, r.error) for r in rows if r.reject} == {
         ("12", "error_response", "no such group"), ("13", "malformed_listing", None)}
     builds = {r.group_id: r.build for r in latest_build(listing.where("reject IS NULL")).collect()}
-    assert builds == {10: "0300"}
+    assert builds == {10: "0300", 11: None}
 
 
 def test_alert_rules(spark):

@@ -215,11 +215,11 @@ def test_alerts_match_python(spark, folder):
         if topic.startswith(("lab.", "ops.")) and (rule1 or rule2):
             name = groups.get(f["group_id"])
             parts = ["S - ", f["test"], "-", f["arch"], "-", name]
-            subject = None if any(p is None for p in parts) else "".join(parts)
+            subject = "".join("None" if p is None else p for p in parts)
             body_parts = ["Build=", f["build"], "\nFlavor=", f["flavor"], "\nDisk=",
-                          f["hdd_1"] or "None", "\nJobID=u/t",
+                          f["hdd_1"], "\nJobID=u/t",
                           None if f["job_id"] is None else str(f["job_id"])]
-            body = None if any(p is None for p in body_parts) else "".join(body_parts)
+            body = "".join("None" if p is None else p for p in body_parts)
             expected[(topic, f["job_id"], name, subject, body, ts)] += 1
     events = decoded_events(decode_job_events(
         spark.read.parquet(os.path.join(folder, "job_events.parquet"))))
