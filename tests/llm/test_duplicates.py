@@ -113,10 +113,12 @@ def test_repeated_line_runs(docs):
     seen, removed, order = {}, {}, sorted(docs.collect(), key=lambda r: r.doc_id)
     for row in order:
         lines = row.text.split("\n") if row.text is not None else []
-        for start in range(len(lines) - 1):
-            place = seen.setdefault(tuple(lines[start:start + 2]), (row.doc_id, start))
+        windows = [(start, lines[start:start + 2]) for start in range(max(len(lines) - 1, min(len(lines), 1)))]
+        windows += [(i, [line]) for i, line in enumerate(lines) if len(line.split()) >= 5]
+        for start, window in windows:
+            place = seen.setdefault(tuple(window), (row.doc_id, start))
             if place < (row.doc_id, start):
-                removed.setdefault(row.doc_id, set()).update((start, start + 1))
+                removed.setdefault(row.doc_id, set()).update(range(start, start + len(window)))
     found = {r.doc_id: r for r in line_dedup.remove_repeated_runs(docs, run=2).collect()}
     assert removed and len(found) == len(order)
     for row in order:
@@ -126,6 +128,15 @@ def test_repeated_line_runs(docs):
         assert (found[row.doc_id].text, found[row.doc_id].n_removed) == (kept, len(gone))
 
 
+def test_single_lines_and_short_texts(spark):
+    long, unspaced = "all rights are reserved here", "版权所有翻印必究"
+    texts = [f"one\n{long}\ntwo", f"{long}\nthree", f"four\n{unspaced}\nfive\nsix", f"seven\n{unspaced}\none",
+             "short\ntext", "short\ntext", "short", "text\nshort\ntext\nshort"]
+    found = line_dedup.remove_repeated_runs(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [
+        texts[0], "three", texts[2], "seven\none", "short\ntext", "", "short", texts[7]]
+
+
 def test_repeated_passages(docs, monkeypatch):
     monkeypatch.setattr(substring_dedup, "CHUNK_ROWS", 7)
     width, first, order = 6, {}, sorted(docs.collect(), key=lambda r: r.doc_id)
