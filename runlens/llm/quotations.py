@@ -8,11 +8,32 @@ from pyspark.sql import functions as F
 from runlens.session import checkpoint_root, written
 
 QUOTE_MARKS = r"^(?:[ \t]*>)*"
+#: So many words in a row show where they come from, wherever a quotation was cut.
+TELLING_WORDS = 8
 
 
-def _normalised(lines: Column) -> Column:
-    """Lower-case words of the lines, one space apart, so that re-wrapped quotations still match."""
-    return F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
+def _normalised(text: Column) -> Column:
+    """Lower-case words one space apart, so that re-wrapped quotations still match."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _with_parts(passages: DataFrame) -> DataFrame:
+    """Adds ``whole``, the hash of the words in ``lines``, and ``parts``, the hashes of their lines,
+    sentences and runs of ``TELLING_WORDS`` words."""
+    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
+    runs = F.when(F.size("hashes") >= TELLING_WORDS, F.transform(
+        F.sequence(F.lit(1), F.size("hashes") - TELLING_WORDS + 1),
+        lambda start: F.xxhash64(F.slice("hashes", start, TELLING_WORDS)))).otherwise(
+            F.expr("cast(array() as array<bigint>)"))
+    pieces = F.concat(F.transform("lines", _normalised), F.split("words", r"(?<=[.!?]) "))
+    return (
+        passages.withColumn("words", _normalised(F.array_join("lines", " "))).filter("words != ''")
+        .withColumn("hashes", hashes)
+        .withColumn("whole", F.xxhash64("words"))
+        .withColumn("parts", F.concat(F.transform(
+            F.filter(pieces, lambda piece: piece != ""), lambda piece: F.xxhash64(piece)), runs))
+        .drop("words", "hashes")
+    )
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
@@ -68,10 +89,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A passage quoted at the first level is looked up, by the hash of its
     normalised words, among what earlier turns of the same conversation wrote
-    themselves, by whole message or by passage; the latest match is the
-    answered message.  Deeper levels are quotations of quotations and only
-    taken out.  A quotation whose origin is missing is taken out too, and the
-    message begins a line of its own.
+    themselves: as a whole message, passage, line or sentence, and by its own
+    lines, sentences and runs of eight words, so that a quotation of any part
+    finds its origin.  Each of these points to the latest turn that has it; a
+    passage comes from where it stands whole, or else from where most of its
+    parts do.  The latest origin of a message's quotations is the answered
+    message.  Deeper levels are quotations of quotations and only taken out.
+    A quotation whose origin is missing is taken out too, and the message
+    begins a line of its own.
 
     Null texts stay null; a text of quotations alone becomes empty.  Messages
     without a conversation or turn answer none.  Rows equal in all columns
@@ -85,19 +110,33 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     whole = own.groupBy("message").agg(F.array_sort(F.collect_list(F.struct("place", "lines")))
                                        .alias("parts")).select(
         "message", F.flatten("parts.lines").alias("lines"))
-    said = (own.select("message", "lines").unionByName(whole)
-            .select("message", F.sha2(_normalised(F.col("lines")), 256).alias("words")).distinct())
-    quoted = (passages.filter("level = 1")
-              .withColumn("normalised", _normalised(F.col("lines"))).filter("normalised != ''")
-              .select("message", F.sha2("normalised", 256).alias("words")).distinct())
     key = messages.select("message", "conv_id", "turn")
-    origins = said.join(key, "message").select(
-        "words", "conv_id", F.col("turn").alias("origin_turn"), F.col("message").alias("origin"))
-    parents = (quoted.join(key, "message").join(origins, ["words", "conv_id"])
-               .filter("origin_turn < turn")
-               .groupBy("message").agg(F.max(F.struct("origin_turn", "origin")).alias("answered"))
-               .select("message", F.col("answered.origin").alias("parent"),
-                       F.col("answered.origin_turn").alias("parent_turn")))
+    placed = key.dropna()
+    said = (
+        _with_parts(whole).select("message", F.explode(F.array_append("parts", F.col("whole"))).alias("unit"))
+        .unionByName(own.select("message", F.xxhash64(_normalised(F.array_join("lines", " "))).alias("unit")))
+        .distinct().join(placed, "message")
+        .select("conv_id", "unit", "turn", F.lit(True).alias("said"), "message",
+                F.lit(None).cast("int").alias("place"), F.lit(None).cast("int").alias("weight")))
+    # a whole passage outweighs all its parts
+    quoted = (
+        _with_parts(passages.filter("level = 1")).join(placed, "message")
+        .select("conv_id", "turn", "message", "place", F.explode(F.array_append(
+            F.transform("parts", lambda part: F.struct(part.alias("unit"), F.lit(1).alias("weight"))),
+            F.struct(F.col("whole").alias("unit"), (F.size("parts") + 1).alias("weight")))).alias("part"))
+        .select("conv_id", "part.unit", "turn", F.lit(False).alias("said"), "message", "place", "part.weight"))
+    # quotations sort before what their own turn says, so only earlier turns precede them
+    before = Window.partitionBy("conv_id", "unit").orderBy("turn", "said").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    parents = (
+        said.unionByName(quoted)
+        .withColumn("origin", F.max(F.when(F.col("said"), F.struct("turn", "message"))).over(before))
+        .filter("not said and origin is not null")
+        .groupBy("message", "place", "origin").agg(F.sum("weight").alias("weight"))
+        .groupBy("message", "place").agg(F.max(F.struct("weight", "origin")).alias("best"))
+        .groupBy("message").agg(F.max("best.origin").alias("answered"))
+        .select("message", F.col("answered.message").alias("parent"),
+                F.col("answered.turn").alias("parent_turn")))
     replies = written(messages.select("message").join(parents, "message", "left"), "replies")
     roots = _reply_roots(replies).join(
         key.select(F.col("message").alias("root"), F.col("turn").alias("root_turn")), "root")

@@ -121,11 +121,26 @@ def test_quotations(spark):
              for r in quotations.link_quotations(messages).collect()}
     assert found == {
         (1, 0): (None, 0, 0, "Shall we meet?\nMonday suits me.", 0), (1, 1): (0, 0, 1, "Yes.", 1),
-        (1, 2): (1, 0, 2, "Fine", 2), (1, 3): (None, 3, 0, "Not me.", 1), (1, 4): (None, 4, 0, "What?", 1),
+        (1, 2): (1, 0, 2, "Fine", 2), (1, 3): (0, 0, 1, "Not me.", 1), (1, 4): (None, 4, 0, "What?", 1),
         (2, 0): (None, 0, 0, "Shall we meet?", 0), (2, 1): (None, 1, 0, None, 0),
         (None, None): (None, None, 0, "", 1)}
 
 
+def test_quotations_of_parts(spark):
+    # Made-up conversation.
+    first = ("Hello all,\n\nthe old printer on the second floor is broken again and nobody knows why. "
+             "Who can help?\n\nThe new one arrives in May.")
+    rows = [(1, 0, "a", first), (1, 1, "b", "Thanks for telling us.\nI will be away."),
+            (1, 2, "c", "> Who can help?\nI can."),
+            (1, 3, "d", "> the second floor is broken\n> again and nobody knows\nI do."),
+            (1, 4, "e", "> Hello all,\nHello.\n> The new one arrives in May.\nGood."),
+            (1, 5, "f", "> I will be away.\nUntil when?"), (1, 6, "g", "> The new printer is broken.\nReally?")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.parent_turn, r.text) for r in quotations.link_quotations(messages).collect()}
+    assert [found[turn] for turn in range(2, 7)] == [
+        (0, "I can."), (0, "I do."), (0, "Hello.\nGood."), (1, "Until when?"), (None, "Really?")]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "b", "c", "c", "c", "c", None])) for i in range(3000)]
