@@ -128,16 +128,16 @@ class Matcher:
         starts = lists.offsets.to_numpy()
         text_of = np.repeat(np.arange(len(texts)), np.diff(starts))
         ends = starts[1:][text_of]
+        # unknown words at the end let windows begin anywhere in the last text
+        words = np.r_[words, np.full(max((own[0] for own in self.classes), default=0), -1)]
         hits = np.r_[0, np.cumsum(words >= 0)]
         found: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
         for size, items, members, tables in self.classes:
             # an edit takes at most one of the item's words out of the window
             most_edits = max(item.most_edits for item in items)
-            last = len(words) - size + 1
-            if last <= 0:
-                continue
-            at = np.flatnonzero((hits[size:] - hits[:last] >= size - most_edits)
-                                & (np.arange(last) + size - most_edits <= ends[:last]))
+            last = len(ends)
+            at = np.flatnonzero((hits[size:size + last] - hits[:last] >= size - most_edits)
+                                & (np.arange(last) + size - most_edits <= ends))
             for block in np.array_split(at, len(at) // 100_000 + 1):
                 pairs = self._candidates(block, words, size, items, members, tables)
                 self._verify(pairs, words, starts, text_of, items, found)

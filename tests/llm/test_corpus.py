@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,6 +79,13 @@ def test_leaks_of_edited_items(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).filter("size(leaks) > 0").isEmpty()
 
 
+def test_leaks_at_the_end_of_a_batch():
+    item = [f"w{i}" for i in range(50)]
+    matcher = decontamination.Matcher([(1, " ".join(item))], 0.8)
+    assert matcher.find(pa.array(["other words", " ".join(item[:41])])) == [[], [(1, 9)]]
+    assert matcher.find(pa.array([""])) == [[]]
+
+
 def test_least_edits_is_the_edit_distance():
     rng = random.Random(6)
     for _ in range(200):
