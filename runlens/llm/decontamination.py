@@ -19,6 +19,8 @@ from runlens.llm.licenses import WORD_TABLE, words_of
 BLOCK_ITEMS = 20_000
 #: Sampled places of an embedding that must agree, and how often a place does for an edited copy.
 SAMPLED, AGREEMENT = 2, 0.5
+#: Longest walk over a window; edits leave less and less of a longer one equal.
+WALK_STEPS = 24
 #: Share of edited passages that sampling should find.
 TARGET_RECALL = 0.98
 #: Words of an item are marked in so many bits, to count those that a window shares with it.
@@ -103,14 +105,18 @@ class Matcher:
             begins = np.arange(len(own)) * size
             tables = []
             for _ in range(repeats):
-                # a walk of as many steps as words never leaves the window
-                steps = random.integers(1, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-                sampled = np.sort(random.choice(size, min(SAMPLED, size), replace=False))
+                # a walk of as many steps as words never leaves the window; in a long one each
+                # table walks over another part, so that edits in one place spoil few tables
+                walk = min(size, WALK_STEPS)
+                skipped = int(random.integers(size - walk + 1))
+                steps = random.integers(1, 1 << 63, walk, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+                sampled = np.sort(random.choice(walk, min(SAMPLED, walk), replace=False))
                 first, wanted = sampled[:1], np.ones(len(self.vocabulary) + 1, bool)
-                seen = embed(heads, begins, steps, first, wanted)[1]
-                codes = embed(heads, begins, steps, sampled, wanted)[1]
+                seen = embed(heads, begins + skipped, steps, first, wanted)[1]
+                codes = embed(heads, begins + skipped, steps, sampled, wanted)[1]
                 order = np.argsort(codes, kind="stable")
-                tables.append((steps, sampled, np.isin(np.arange(len(wanted)), seen), codes[order], order))
+                tables.append((skipped, steps, sampled, np.isin(np.arange(len(wanted)), seen),
+                               codes[order], order))
             members = np.zeros((len(own), MEMBER_BITS), bool)
             for i, item in enumerate(own):
                 members[i, item.words % MEMBER_BITS] = True
@@ -125,11 +131,16 @@ class Matcher:
         known = pc.fill_null(pc.index_in(each.dictionary, pa.array(self.vocabulary, pa.binary())
                                          .cast(pa.string())), -1).to_numpy()
         words = known[each.indices.to_numpy()].astype(np.int64)
-        starts = lists.offsets.to_numpy()
+        # unknown words before each text, as words missing from an item move its window's start back,
+        # and at the end, so that windows begin anywhere in the last text
+        gap = max((item.most_edits for _, own, _, _ in self.classes for item in own), default=0)
+        offsets = lists.offsets.to_numpy().astype(np.int64)
+        starts = offsets + gap * np.arange(len(offsets))
+        spaced = np.full(starts[-1] + max((own[0] for own in self.classes), default=0), -1)
+        spaced[np.arange(len(words)) + gap * np.repeat(np.arange(1, len(offsets)), np.diff(offsets))] = words
+        words = spaced
         text_of = np.repeat(np.arange(len(texts)), np.diff(starts))
         ends = starts[1:][text_of]
-        # unknown words at the end let windows begin anywhere in the last text
-        words = np.r_[words, np.full(max((own[0] for own in self.classes), default=0), -1)]
         hits = np.r_[0, np.cumsum(words >= 0)]
         found: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
         for size, items, members, tables in self.classes:
@@ -147,8 +158,8 @@ class Matcher:
     def _candidates(at, words, size, items, members, tables) -> Iterator[tuple[int, int]]:
         """Items and windows that agree in one of the tables and in enough words."""
         pairs = [np.empty(0, np.int64)]
-        for steps, sampled, wanted, codes, owners in tables:
-            rows, own = embed(words, at, steps, sampled, wanted)
+        for skipped, steps, sampled, wanted, codes, owners in tables:
+            rows, own = embed(words, at + skipped, steps, sampled, wanted)
             left, right = np.searchsorted(codes, own), np.searchsorted(codes, own, side="right")
             rows, left, n = rows[right > left], left[right > left], (right - left)[right > left]
             each = np.arange(n.sum()) + np.repeat(left - (np.cumsum(n) - n), n)
@@ -197,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None
 
     Windows of an item's size are candidates where enough of their words occur
     in the benchmark at all, which no leak fails.  They are embedded so that
-    few edits change little, and looked up by sampled places of the
+    few edits change little, long ones in part, and looked up by sampled places of the
     embedding, repeatedly until the target recall is reached; the edit
     distance decides.
     """

@@ -79,6 +79,22 @@ def test_leaks_of_edited_items(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).filter("size(leaks) > 0").isEmpty()
 
 
+@pytest.mark.parametrize("size", [40, 300, 800])
+@pytest.mark.parametrize("kinds", ["replace", "remove", "replace remove add"])
+def test_leaks_with_all_edits_allowed(size, kinds):
+    rng = random.Random(size)
+    items = [[f"w{rng.randrange(20_000)}" for _ in range(size)] for _ in range(100)]
+    texts = []
+    for item in items:
+        own = [[word] for word in item]
+        for at in rng.sample(range(size), size // 5):
+            own[at] = {"replace": ["new"], "remove": [], "add": ["new", item[at]]}[rng.choice(kinds.split())]
+        texts.append(" ".join(word for words in own for word in words))
+    matcher = decontamination.Matcher([(i, " ".join(item)) for i, item in enumerate(items)], 0.8)
+    found = matcher.find(pa.array(texts))
+    assert np.mean([[x[0] for x in own] == [i] for i, own in enumerate(found)]) >= decontamination.TARGET_RECALL
+
+
 def test_leaks_at_the_end_of_a_batch():
     item = [f"w{i}" for i in range(50)]
     matcher = decontamination.Matcher([(1, " ".join(item))], 0.8)
