@@ -42,7 +42,23 @@ NOTICES = [
      ["mozilla public license"]),
     ("unlicense", "this is free and unencumbered software released into the public domain",
      ["unencumbered software", "public domain"]),
+    ("lgpl", "under the terms of the gnu library general public license", ["library general public"]),
 ]
+# the header that the GPL asks for in each file, with and without later versions
+NOTICES += [
+    (f"gpl-{version}.0", "under the terms of the gnu general public license as published by the free software "
+     f"foundation {either}version {version} of the license",
+     ["gnu general public license as published by", f"version {version}"])
+    for version in (2, 3) for either in ("either ", "")]
+# the names of Creative Commons licences in full, as their deeds and notices spell them
+NOTICES += [
+    (label, f"creative commons attribution {terms}", [f"creative commons attribution {terms}"])
+    for label, spellings in {
+        "cc-by": ["1 0", "2 0", "2 5", "3 0", "4 0"],
+        "cc-by-nc": ["noncommercial", "non commercial"],
+        "cc-by-sa": ["sharealike", "share alike"],
+        "cc-by-nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"],
+    }.items() for terms in spellings]
 #: Indexed words of a notice, and how many of them must agree on its place.
 RARE_WORDS, AGREEING = 4, 2
 

@@ -133,6 +133,35 @@ def test_licenses(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and found[1].score > 0.9
 
 
+def test_published_license_notices(spark):
+    header = """
+     * This program is free software{} you can redistribute it and/or modify
+     * it under the terms of the GNU {}General Public License as published by
+     * the Free Software Foundation{} version {} of the License{}
+     *
+     * This program is distributed in the hope that it will be useful,"""
+    later = ", or\n     * (at your option) any later version."
+    deed = "This work is licensed under a Creative Commons Attribution{} License. To view a copy of this license"
+    texts = {
+        header.format(":", "", ", either", 3, later): "gpl-3.0",
+        header.format(";", "", "; either", 2, later): "gpl-2.0",
+        header.format(";", "", ";", 2, "."): "gpl-2.0",
+        header.format(";", "Lesser ", "; either", "2.1", later): "lgpl",
+        header.format(";", "Library ", "; either", 2, later): "lgpl",
+        header.format(":", "Affero ", ", either", 3, later): "agpl",
+        deed.format(" 4.0 International"): "cc-by",
+        deed.format("-NonCommercial 4.0 International"): "cc-by-nc",
+        deed.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc",
+        deed.format("-ShareAlike 3.0 Unported"): "cc-by-sa",
+        deed.format("-NoDerivatives 4.0 International"): "cc-by-nd",
+        "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "The creative commons of the village": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(docs).collect()}
+    assert [[x for x in found[i] if x != "gpl"] for i in range(len(texts))] == [[x] for x in texts.values()]
+
+
 def test_quotations(spark):
     # Made-up conversations.
     rows = [(1, 0, "a", "Shall we meet?\nMonday suits me."),
