@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import (decontamination, exact_dedup, language, licenses, line_dedup, mixing, simhash,
-                         substring_dedup)
+from runlens.llm import (decontamination, exact_dedup, infill, language, licenses, line_dedup, mixing, simhash,
+                         substring_dedup, vector_codes)
 from runlens.llm.token_files import read_token_files, write_token_files
 from runlens.session import run_folder
 
@@ -77,3 +78,25 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     leaks = decontamination.find_leaks(
         _documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), ["doc_id"])
     return leaks.select("document.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle example and the text rebuilt from it, as checksums."""
+    return infill.fill_in_middle(_documents(spark, folder), ["doc_id"]).select(
+        "document.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of four bytes and its error, alone and over all vectors of its label."""
+    codes, codebooks = vector_codes.encode_vectors(
+        spark.read.parquet(f"{folder}/embeddings.parquet"), ["vec_id", "label"])
+    numbers = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    codes = codes.select("vector.*", "codes", "error")
+    of_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
