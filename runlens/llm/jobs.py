@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import (decontamination, exact_dedup, infill, language, licenses, line_dedup, mixing, simhash,
-                         substring_dedup, vector_codes)
+                         substring_dedup, suffix_dedup, vector_codes)
 from runlens.llm.token_files import read_token_files, write_token_files
 from runlens.session import run_folder
 
@@ -88,6 +88,12 @@ def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(infill.restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
 
 
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes left after removing all strings of 400 bytes that stand elsewhere too."""
+    return suffix_dedup.remove_repeated_bytes(_documents(spark, folder), ["doc_id"]).select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's code of four bytes and its error, alone and over all vectors of its label."""
     codes, codebooks = vector_codes.encode_vectors(
