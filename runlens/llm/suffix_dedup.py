@@ -134,41 +134,46 @@ def trie_shared(data: bytes, starts: list[int], sizes: list[int]) -> list[int]:
     """The longest prefix that each string shares with another one of the group.
 
     Inner nodes of the blind trie are [depth, children by the byte at that
-    depth]; leaves are string numbers.  A string looks for its place by those
-    bytes alone and is compared once, with the leaf it arrives at: no other
-    string shares more with it.  A string that ends has a byte of its own there.
+    depth, one string below]; leaves are string numbers.  A string looks for
+    its place by those bytes alone and is compared once, with the leaf it
+    arrives at: no other string shares more with it.  A string that ends has a
+    byte of its own there; of equal strings only the first is put in.
     """
-    def byte(i: int, depth: int) -> int:
-        return data[starts[i] + depth] if depth < sizes[i] else -1 - i
-
-    root = [0, {byte(0, 0): 0}]
+    root, first, twins = 0, {data[starts[0]:starts[0] + sizes[0]]: 0}, []
     for i in range(1, len(starts)):
-        node = root
-        while not isinstance(node, int):
-            children = node[1]
-            node = children.get(byte(i, node[0]))
-            if node is None:
-                node = next(iter(children.values()))
-        shared = common_prefix(data, starts[i], starts[node], min(sizes[i], sizes[node]))
-        leaf, parent, node = node, None, root
-        while not isinstance(node, int) and node[0] < shared:
-            parent, node = node, node[1][byte(i, node[0])]
-        if not isinstance(node, int) and node[0] == shared:
-            node[1][byte(i, shared)] = i
+        start, size, node, path = starts[i], sizes[i], root, []
+        twin = first.setdefault(data[start:start + size], i)
+        if twin != i:
+            twins.append((i, twin))
+            continue
+        while node.__class__ is list:
+            path.append(node)
+            depth = node[0]
+            node = node[1].get(data[start + depth] if depth < size else ~i, node[2])
+        leaf = below = node
+        shared = common_prefix(data, start, starts[leaf], min(size, sizes[leaf]))
+        while path and path[-1][0] > shared:
+            below = path.pop()
+        own = data[start + shared] if shared < size else ~i
+        if path and path[-1][0] == shared:
+            path[-1][1][own] = i
+            continue
+        other = data[starts[leaf] + shared] if shared < sizes[leaf] else ~leaf
+        split = [shared, {other: below, own: i}, leaf]
+        if path:
+            path[-1][1][data[start + path[-1][0]]] = split
         else:
-            split = [shared, {byte(leaf, shared): node, byte(i, shared): i}]
-            if parent is None:
-                root = split
-            else:
-                parent[1][byte(i, parent[0])] = split
-    longest, nodes = [0] * len(starts), [root]
+            root = split
+    longest, nodes = [0] * len(starts), [root] if root else []
     while nodes:
-        depth, children = nodes.pop()
+        depth, children, _ = nodes.pop()
         for child in children.values():
-            if isinstance(child, int):
-                longest[child] = depth
-            else:
+            if child.__class__ is list:
                 nodes.append(child)
+            else:
+                longest[child] = depth
+    for i, twin in twins:
+        longest[i] = longest[twin] = sizes[i]
     return longest
 
 
