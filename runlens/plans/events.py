@@ -1,10 +1,9 @@
 """Stream jobs over a folder's job-event table, run until caught up.
 
-Each function runs its stream with an ``availableNow`` trigger against the
-job-event table, using a job folder (under the session's
-``spark.checkpoint.dir``) for checkpoints and output, then reads the output
-table back.  Running it again resumes from the checkpoint and adds nothing,
-so the returned table is always the stream's result over the whole input.
+All of them share one event log in a job folder (under the session's
+``spark.checkpoint.dir``).  Each first brings the log up to date: the first
+run decodes the whole table, later ones only what came since.  The result
+always covers the whole input.
 """
 
 from __future__ import annotations
@@ -12,20 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from runlens.session import job_folder
 from runlens.sources.tables import read_table, table_path
 from runlens.streaming import jobs
-from runlens.streaming.events import EVENT_COLUMNS, REJECT_COLUMNS, read_job_events
-from runlens.streaming.sinks import compact_change_log, read_change_log, run_to_end
-
-_S, _L, _TS = T.StringType(), T.LongType(), T.TimestampNTZType()
-HOURLY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
-    ("site", _S), ("group_id", _L), ("hour", _TS), ("failures", _L), ("jobs", _L))])
-STATUS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (
-    ("site", _S), ("group_id", _L), ("build", _S), ("test", _S), ("arch", _S), ("flavor", _S),
-    ("job_id", _L), ("result", _S), ("attempts", _L), ("last_published_at", _TS))])
+from runlens.streaming.events import decoded_events, read_job_events, rejected_events
+from runlens.streaming.sinks import run_to_end
 
 BINDING = "lab.ci.job.done"
 TEST_PREFIX = "cloud_"
@@ -34,76 +25,51 @@ SITE = "LAB"
 BASE_URL = "https://ci.lab.example/"
 
 
-def _events(spark: SparkSession, folder: str):
-    return read_job_events(spark, table_path(folder, "job_events"))
-
-
-def _read_parquet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def event_log(spark: SparkSession, folder: str) -> str:
+    """Path of the folder's event log, after appending the messages that are new."""
+    base = job_folder(spark, "event_log", folder)
+    run_to_end(jobs.start_event_log(read_job_events(spark, table_path(folder, "job_events")),
+                                    base + "/messages", base + "/checkpoint"))
+    return base + "/messages"
 
 
 def job_event_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed event rows written by day, with undecodable messages quarantined."""
-    base = job_folder(spark, "job_event_archive", folder)
-    run_to_end(
-        jobs.start_event_archive(_events(spark, folder), base + "/archive",
-                                 base + "/checkpoints/archive"),
-        jobs.start_event_quarantine(_events(spark, folder), base + "/quarantine",
-                                    base + "/checkpoints/quarantine"))
-    return _read_parquet(spark, base + "/archive", EVENT_COLUMNS)
+    """Typed event rows, kept by day."""
+    return decoded_events(jobs.read_event_log(spark, event_log(spark, folder)).where("decoded"))
 
 
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The job-event messages that cannot be decoded, with the reason."""
-    base = job_folder(spark, "event_quarantine", folder)
-    run_to_end(jobs.start_event_quarantine(_events(spark, folder), base + "/quarantine",
-                                           base + "/checkpoints/quarantine"))
-    return _read_parquet(spark, base + "/quarantine", REJECT_COLUMNS)
+    return rejected_events(jobs.read_event_log(spark, event_log(spark, folder)).where("not decoded"))
 
 
 def failure_alert_stream(spark: SparkSession, folder: str, binding: str = BINDING,
                          test_prefix: str | None = TEST_PREFIX,
                          watched_groups: Iterable[int] = WATCHED_GROUPS, site: str = SITE,
                          base_url: str = BASE_URL) -> DataFrame:
-    """Failure notifications in an outbox table; rejects go to a quarantine."""
+    """Failure notifications in an outbox table, made from the event log as it grows."""
     key = "|".join([binding, str(test_prefix), ",".join(map(str, watched_groups)), site,
                     base_url])
     base = job_folder(spark, "failure_alert_stream", folder, key)
-    groups = read_table(spark, folder, "job_groups")
-    run_to_end(
-        jobs.start_failure_outbox(_events(spark, folder), groups, base + "/outbox",
-                                  base + "/checkpoints/outbox", binding, test_prefix,
-                                  watched_groups, site, base_url),
-        jobs.start_event_quarantine(_events(spark, folder), base + "/quarantine",
-                                    base + "/checkpoints/quarantine"))
-    return _read_parquet(spark, base + "/outbox",
-                         ["topic", "job_id", "group_name", "subject", "body", "published_at"])
-
-
-def hourly_failures_stream(spark: SparkSession, folder: str, compact: bool = False) -> DataFrame:
-    """Running failed-event counts per site, group and hour.
-
-    With ``compact`` the counts table is folded into a snapshot after the
-    run, so later reads start from it instead of the whole change log.
-    """
-    base = job_folder(spark, "hourly_failures_stream", folder)
-    run_to_end(jobs.start_hourly_failures(_events(spark, folder), base + "/counts",
-                                          base + "/checkpoints/counts"))
-    if compact:
-        compact_change_log(spark, base + "/counts", jobs.HOURLY_KEYS)
-    return read_change_log(spark, base + "/counts", jobs.HOURLY_KEYS, HOURLY_SCHEMA)
-
-
-def scenario_status_from_events(spark: SparkSession, folder: str,
-                                compact: bool = False) -> DataFrame:
-    """Each scenario's latest finished result per site, upserted from the stream.
-
-    With ``compact`` the status table is folded into a snapshot after the
-    run, so later reads start from it instead of the whole change log.
-    """
-    base = job_folder(spark, "scenario_status_from_events", folder)
-    run_to_end(jobs.start_scenario_status(_events(spark, folder), base + "/status",
-                                          base + "/checkpoints/status"))
-    if compact:
-        compact_change_log(spark, base + "/status", jobs.SCENARIO_KEYS)
-    return read_change_log(spark, base + "/status", jobs.SCENARIO_KEYS, STATUS_SCHEMA)
+    messages = jobs.read_event_log(spark, event_log(spark, folder), stream=True)
+    run_to_end(jobs.start_failure_outbox(
+        messages.where("decoded"), read_table(spark, folder, "job_groups"), base + "/notifications",
+        base + "/checkpoint", binding, test_prefix, watched_groups, site, base_url))
+    return (spark.read.schema("topic string, job_id bigint, group_name string, subject string, "
+                              "body string, published_at timestamp_ntz")
+            .parquet(base + "/notifications"))
+
+
+def hourly_failures_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed-event counts per site, group and hour over all events so far."""
+    return jobs.hourly_failure_counts(job_event_archive(spark, folder))
+
+
+def scenario_status_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scenario's latest finished result per site over all events so far."""
+    return jobs.scenario_status(job_event_archive(spark, folder))
+
+
+def job_lifecycle_from_events(spark: SparkSession, folder: str) -> DataFrame:
+    """When each job was created, finished and restarted, and how long it took."""
+    return jobs.job_lifecycles(job_event_archive(spark, folder))

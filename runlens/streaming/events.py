@@ -2,9 +2,9 @@
 
 Every function here accepts a batch or a streaming DataFrame, so the same
 decoding backs the stream jobs and their batch checks.  Decoding stays on
-the JVM: ``is_valid_utf8`` for the bytes and ``try_parse_json`` (VARIANT)
-for the JSON, with typed field access that turns a value of the wrong JSON
-type into NULL instead of coercing it.
+the JVM: ``is_valid_utf8`` for the bytes and one ``from_json`` for the text,
+whose fields are read as VARIANT so that a value of the wrong JSON type
+becomes NULL instead of being coerced.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.json import complete_object, parse_object
 from runlens.schemas import JOB_EVENTS
 from runlens.sources.tables import is_directory
 
@@ -70,18 +71,8 @@ def topic_matches(pattern: str, topic: str = "topic") -> Column:
     return F.col(topic).rlike(topic_pattern_regex(pattern))
 
 
-def _wrapped(sentinel: str) -> Column:
-    return F.expr(f"""try_cast(try_parse_json(concat('[', cast(body AS string), ',"{sentinel}"]'))
-                      AS array<variant>)""")
-
-
-def _ends_with(arr: str, sentinel: str) -> Column:
-    return (F.size(arr) == 2) & (F.try_variant_get(F.element_at(arr, 2), "$", "string") == sentinel)
-
-
-def _typed(obj: Column, key: str, json_type: str, spark_type: str) -> Column:
-    """The value under ``key`` if it has ``json_type``, else NULL."""
-    value = F.element_at(obj, F.lit(key))
+def _typed(value: Column, json_type: str, spark_type: str) -> Column:
+    """The value if it has ``json_type``, else NULL."""
     return F.when(F.schema_of_variant(value) == json_type,
                   F.try_variant_get(value, "$", spark_type))
 
@@ -90,22 +81,16 @@ def decode_job_events(raw: DataFrame) -> DataFrame:
     """Every message with its typed fields, or the reason it cannot be decoded.
 
     Columns: the event columns plus ``reason`` (NULL for decodable messages,
-    else 'invalid_utf8' or 'malformed_json') and ``body_bytes``.
-
-    ``try_parse_json`` stops after the first complete value, so the text is
-    parsed inside two arrays with different sentinels after it: only when
-    nothing but whitespace follows a complete value do both arrays hold
-    exactly that value and their own sentinel.  The value must then be an
-    object.
+    else 'invalid_utf8' or 'malformed_json') and ``body_bytes``.  A body is
+    decodable if it is one complete JSON object; of a repeated key the last
+    value counts.
     """
-    parsed = raw.select("topic", "body", "published_at",
-                        F.expr("is_valid_utf8(cast(body AS string))").alias("_utf8"),
-                        _wrapped("a").alias("_a"), _wrapped("b").alias("_b"))
-    obj = F.expr("try_cast(element_at(_a, 1) AS map<string, variant>)")
-    complete = F.coalesce(_ends_with("_a", "a") & _ends_with("_b", "b") & obj.isNotNull(),
-                          F.lit(False))
+    text = F.col("body").cast("string")
+    wanted = ", ".join(f"{key}:variant" for key, _ in INT_FIELDS + TEXT_FIELDS)
+    parsed = raw.select("topic", "body", "published_at", F.is_valid_utf8(text).alias("_utf8"),
+                        parse_object(text, wanted).alias("_parsed"))
     checked = parsed.select("topic", "body", "published_at", "_utf8",
-                            F.when(F.col("_utf8") & complete, obj).alias("_obj"))
+                            F.when(F.col("_utf8"), complete_object("_parsed", text)).alias("_obj"))
     reason = (F.when(~F.col("_utf8"), F.lit(INVALID_UTF8))
               .when(F.col("_obj").isNull(), F.lit(MALFORMED_JSON)))
     two_dots = F.col("topic").rlike(r"(?s)\..*\.")
@@ -113,8 +98,8 @@ def decode_job_events(raw: DataFrame) -> DataFrame:
     kind = F.when(two_dots, F.regexp_extract("topic", r"(?s)([^.]*\.[^.]*)$", 1)).otherwise(
         F.col("topic"))
     obj = F.col("_obj")
-    fields = [_typed(obj, key, "BIGINT", "bigint").alias(name) for key, name in INT_FIELDS]
-    fields += [_typed(obj, key, "STRING", "string").alias(name) for key, name in TEXT_FIELDS]
+    fields = [_typed(obj[key], "BIGINT", "bigint").alias(name) for key, name in INT_FIELDS]
+    fields += [_typed(obj[key], "STRING", "string").alias(name) for key, name in TEXT_FIELDS]
     row = F.struct(F.col("topic"), site.alias("site"), kind.alias("kind"), F.col("published_at"),
                    *fields, reason.alias("reason"), F.octet_length("body").alias("body_bytes"))
     # The decoded row leaves through a generator: filters on its fields stay
@@ -133,7 +118,7 @@ def rejected_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def job_done_site(suffix: str = ".job.done") -> Column:
-    """The topic without its '.job.done' ending (NULL for other topics)."""
+def topic_site(suffix: str = ".job.done") -> Column:
+    """The topic without its ending ``suffix`` (NULL for other topics)."""
     return F.when(F.col("topic").endswith(suffix),
                   F.expr(f"left(topic, char_length(topic) - {len(suffix)})"))

@@ -1,81 +1,55 @@
 """Stream jobs over the job-event bus.
 
+One query decodes the bus and appends every message to an event log: typed
+events by day, undecodable messages apart.  All else reads that log: reports
+as a table, further streams as a source, so no message is decoded twice.
 Each ``start_*`` function starts one Structured Streaming query with its own
-checkpoint and returns it; ``trigger`` defaults to ``availableNow`` (process
-what is there, then stop), and a processing-time trigger such as
-``{"processingTime": "1 minute"}`` keeps it running.  A restarted query
-resumes from its checkpoint: file sinks commit each micro-batch once, and
-keyed tables replace a replayed batch's folder, so nothing is counted twice.
-
-The transformations (``failure_notifications``, ``hourly_failure_counts``,
-``scenario_status``) take batch or streaming DataFrames alike, so the batch
-result over the whole table is the check for every stream.
+checkpoint and returns it; a restarted query resumes there and adds nothing.
+``trigger`` defaults to ``availableNow`` (process what is there, then stop);
+``{"processingTime": "1 minute"}`` keeps a query running.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.functions.time import hour_start
-from runlens.streaming.events import (EVENT_COLUMNS, decode_job_events, decoded_events,
-                                      job_done_site, rejected_events, topic_matches)
-from runlens.streaming.sinks import change_log_writer
+from runlens.functions.time import hour_start, seconds_between
+from runlens.streaming.events import decode_job_events, decoded_events, topic_matches, topic_site
+from runlens.streaming.sinks import start_append
 
-AVAILABLE_NOW = {"availableNow": True}
+LOG_SCHEMA = """topic string, site string, kind string, published_at timestamp_ntz, job_id bigint,
+    group_id bigint, test string, arch string, build string, flavor string, machine string,
+    result string, hdd_1 string, reason string, body_bytes int, decoded boolean, event_date date"""
 
-SCENARIO_KEYS = ["site", "group_id", "build", "test", "arch", "flavor"]
 HOURLY_KEYS = ["site", "group_id", "hour"]
+SCENARIO_KEYS = ["site", "group_id", "build", "test", "arch", "flavor"]
 
 
-def _start(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None,
-           partition_by: Iterable[str] = ()) -> StreamingQuery:
-    writer = (frame.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or AVAILABLE_NOW)))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start(path)
-
-
-def _start_keyed(frame: DataFrame, path: str, checkpoint: str,
-                 trigger: dict | None) -> StreamingQuery:
-    return (frame.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .foreachBatch(change_log_writer(path)).start())
-
-
-# --- archive and quarantine -------------------------------------------------
-
-def archive_rows(raw: DataFrame) -> DataFrame:
-    """Decodable events with the day they were published, for a by-day layout."""
-    return (decoded_events(decode_job_events(raw))
-            .withColumn("event_date", F.to_date("published_at")))
-
+# --- the event log ----------------------------------------------------------
 
-def start_event_archive(raw: DataFrame, path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Append typed event rows to ``path``, partitioned by ``event_date``.
+def start_event_log(raw: DataFrame, path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Decode every message once and append it to ``path``, partitioned by ``decoded`` and day.
 
-    Messages are range-partitioned by publication time before they are
-    decoded, so each writing task holds a contiguous run of days: a
-    micro-batch spanning many days writes about one file per day plus one
-    per task instead of one per day from every reading task, and a busy day
-    is split between tasks by the range sample.  The sample reads the raw
-    column, so each message is decoded once.
+    Undecodable messages have no day, so they share one folder.  Messages
+    are range-partitioned by publication time before they are decoded: each
+    writing task holds a contiguous run of days, and a busy day is split
+    between tasks.
     """
-    rows = archive_rows(raw.repartitionByRange("published_at"))
-    return _start(rows, path, checkpoint, trigger, partition_by=["event_date"])
+    rows = decode_job_events(raw.repartitionByRange("published_at"))
+    good = F.col("reason").isNull()
+    return start_append(rows.withColumn("decoded", good)
+                        .withColumn("event_date", F.when(good, F.to_date("published_at"))),
+                        path, checkpoint, trigger, ["decoded", "event_date"])
 
 
-def start_event_quarantine(raw: DataFrame, path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Append the undecodable messages, with the reason, to ``path``."""
-    return _start(rejected_events(decode_job_events(raw)), path, checkpoint, trigger)
+def read_event_log(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """The logged messages, decodable or not, as a table or as a stream."""
+    return (spark.readStream if stream else spark.read).schema(LOG_SCHEMA).parquet(path)
 
 
 # --- failure notifications --------------------------------------------------
@@ -127,33 +101,30 @@ def failure_notifications(events: DataFrame, groups: DataFrame, binding: str,
                          body.alias("body"), "published_at")
 
 
-def start_failure_outbox(raw: DataFrame, groups: DataFrame, path: str, checkpoint: str,
+def start_failure_outbox(messages: DataFrame, groups: DataFrame, path: str, checkpoint: str,
                          binding: str, test_prefix: str | None, watched_groups: Iterable[int],
                          site: str, base_url: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Append notifications to an outbox table for a mailer to send; sends nothing."""
-    events = decoded_events(decode_job_events(raw))
-    notes = failure_notifications(events, groups, binding, test_prefix, watched_groups, site,
-                                  base_url)
-    return _start(notes, path, checkpoint, trigger)
+    """Append notifications to an outbox table for a mailer to send; sends nothing.
 
+    ``messages`` is the event log read as a stream.
+    """
+    notes = failure_notifications(decoded_events(messages), groups, binding, test_prefix,
+                                  watched_groups, site, base_url)
+    return start_append(notes, path, checkpoint, trigger)
 
-# --- keyed tables -------------------------------------------------------------
 
-def hourly_failure_counts(events: DataFrame) -> DataFrame:
-    """Failed job-done events per site, group and hour, with distinct job ids.
+# --- reports on the events so far -------------------------------------------
 
-    No watermark: a late message updates its hour, however late.  The state
-    is one row per (site, group, hour) with the set of failed job ids.
-    """
-    site = job_done_site()
+def hourly_failure_counts(events: DataFrame) -> DataFrame:
+    """Failed job-done events per site, group and hour, with distinct job ids."""
+    site = topic_site()
     failed = (events.where(site.isNotNull() & (F.col("result") == "failed"))
-              .select(site.alias("site"), "group_id",
-                      hour_start("published_at").alias("hour"),
+              .select(site.alias("site"), "group_id", hour_start("published_at").alias("hour"),
                       "job_id"))
-    return (failed.groupBy(*HOURLY_KEYS)
-            .agg(F.count(F.lit(1)).alias("failures"), F.collect_set("job_id").alias("_ids"))
-            .select(*HOURLY_KEYS, "failures", F.size("_ids").cast("bigint").alias("jobs")))
+    return (failed.groupBy(*HOURLY_KEYS, "job_id").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy(*HOURLY_KEYS).agg(F.sum("copies").alias("failures"),
+                                       F.count("job_id").alias("jobs")))
 
 
 def scenario_status(events: DataFrame) -> DataFrame:
@@ -162,36 +133,38 @@ def scenario_status(events: DataFrame) -> DataFrame:
     The newest attempt wins by job id (ties by publication time, then
     result), so a late event for an older id never replaces a newer one.
     """
-    site = job_done_site()
-    required = [F.col(c).isNotNull() for c in ("job_id", "group_id", "build", "test", "arch",
-                                               "flavor", "result")]
+    site = topic_site()
     keep = site.isNotNull()
-    for cond in required:
-        keep = keep & cond
-    done = events.where(keep).select(site.alias("site"), *SCENARIO_KEYS[1:], "job_id", "result",
-                                     "published_at")
-    latest = F.max(F.struct("job_id", "published_at", "result"))
-    return (done.groupBy(*SCENARIO_KEYS)
-            .agg(latest.alias("_latest"), F.collect_set("job_id").alias("_ids"),
-                 F.max("published_at").alias("last_published_at"))
-            .select(*SCENARIO_KEYS, F.col("_latest.job_id").alias("job_id"),
-                    F.col("_latest.result").alias("result"),
-                    F.size("_ids").cast("bigint").alias("attempts"), "last_published_at"))
-
-
-def start_hourly_failures(raw: DataFrame, path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    events = decoded_events(decode_job_events(raw))
-    return _start_keyed(hourly_failure_counts(events), path, checkpoint, trigger)
-
-
-def start_scenario_status(raw: DataFrame, path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    events = decoded_events(decode_job_events(raw))
-    return _start_keyed(scenario_status(events), path, checkpoint, trigger)
-
-
-__all__ = ["EVENT_COLUMNS", "archive_rows", "failure_notifications", "hourly_failure_counts",
-           "match_alert_rules", "stock_alert_rules",
-           "scenario_status", "start_event_archive", "start_event_quarantine",
-           "start_failure_outbox", "start_hourly_failures", "start_scenario_status"]
+    for column in ("job_id", *SCENARIO_KEYS[1:], "result"):
+        keep = keep & F.col(column).isNotNull()
+    attempts = (events.where(keep).select(site.alias("site"), *SCENARIO_KEYS[1:], "job_id", "result",
+                                          "published_at")
+                .groupBy(*SCENARIO_KEYS, "job_id")
+                .agg(F.max(F.struct("published_at", "result")).alias("last")))
+    return (attempts.groupBy(*SCENARIO_KEYS)
+            .agg(F.max(F.struct("job_id", "last")).alias("newest"), F.count(F.lit(1)).alias("attempts"),
+                 F.max("last.published_at").alias("last_published_at"))
+            .select(*SCENARIO_KEYS, "newest.job_id", "newest.last.result", "attempts",
+                    "last_published_at"))
+
+
+def job_lifecycles(events: DataFrame) -> DataFrame:
+    """Each job's creation, end, result, restarts and turnaround, per site.
+
+    Copies of a message change nothing.  A job without a create or done
+    event has no time there and no turnaround.
+    """
+    kinds = ("create", "done", "restart")
+    sites = {kind: topic_site(f".job.{kind}") for kind in kinds}
+    at = {kind: F.when(sites[kind].isNotNull(), F.col("published_at")) for kind in kinds}
+    steps = (events.select(F.coalesce(*sites.values()).alias("site"), "job_id", "result",
+                           *[at[kind].alias(kind) for kind in kinds])
+             .where(F.col("site").isNotNull() & F.col("job_id").isNotNull()))
+    ended = F.when(F.col("done").isNotNull() & F.col("result").isNotNull(), F.struct("done", "result"))
+    return (steps.groupBy("site", "job_id", "restart")  # at most one row for each time of restart
+            .agg(F.min("create").alias("created_at"), F.max("done").alias("done_at"),
+                 F.max(ended).alias("ended"))
+            .groupBy("site", "job_id")
+            .agg(F.min("created_at").alias("created_at"), F.max("done_at").alias("done_at"),
+                 F.max("ended").result.alias("result"), F.count("restart").alias("restarts"))
+            .withColumn("turnaround_seconds", seconds_between("created_at", "done_at")))

@@ -1,161 +1,23 @@
-"""Sinks for stream jobs: append-only Parquet and upserted keyed tables.
+"""Starting stream queries with Spark's file sink, and waiting for them.
 
-Append-only outputs use Spark's file sink, whose commit log makes a
-restarted query write each micro-batch exactly once.
-
-Keyed tables (a streaming aggregation in update mode) are kept as a change
-log: each micro-batch writes the rows it changed to a new attempt folder
-``batch_id=N/attempt=<id>``.  A batch replayed after a failure is skipped
-if one of its attempts already committed (Spark marks a committed write
-with ``_SUCCESS``), else written to a fresh attempt folder; nothing is ever
-deleted or overwritten.  Readers take one committed attempt per batch and
-each key's row from the newest batch, so every write touches only the
-changed keys, never the whole table.  ``compact_change_log`` folds the log
-into a snapshot that later reads start from, so a long-running stream's
-reads do not grow with its history.
+The file sink's commit log makes a restarted query write each micro-batch
+exactly once, and readers see committed files only.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-BATCH_COLUMN = "batch_id"
-ATTEMPT_COLUMN = "attempt"
-SNAPSHOT_COLUMN = "snapshot"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _first_committed(fs, jvm, folder) -> str | None:
-    attempts = sorted(a.getPath().toString() for a in fs.listStatus(folder)
-                      if a.isDirectory() and a.getPath().getName().startswith(ATTEMPT_COLUMN + "="))
-    for attempt in attempts:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")):
-            return attempt
-    return None
-
-
-def _numbered(fs, root, prefix: str):
-    """(number, folder) of the sub-folders of ``root`` named ``<prefix>=<number>``."""
-    for entry in fs.listStatus(root):
-        name = entry.getPath().getName()
-        if entry.isDirectory() and name.startswith(prefix + "="):
-            yield int(name.split("=", 1)[1]), entry.getPath()
-
-
-def committed_attempts(spark: SparkSession, path: str, after: int | None = None) -> dict[int, str]:
-    """Per batch id (above ``after``, if given), the folder of its first
-    committed attempt under ``path``."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return {}
-    found: dict[int, str] = {}
-    for batch_id, folder in _numbered(fs, root, BATCH_COLUMN):
-        if after is not None and batch_id <= after:
-            continue
-        attempt = _first_committed(fs, jvm, folder)
-        if attempt is not None:
-            found[batch_id] = attempt
-    return found
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """(newest batch id it holds, folder) of the newest committed snapshot."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return None
-    for upto, folder in sorted(_numbered(fs, root, SNAPSHOT_COLUMN), reverse=True):
-        attempt = _first_committed(fs, jvm, folder)
-        if attempt is not None:
-            return upto, attempt
-    return None
-
-
-def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows under ``path``."""
-    def write(changes: DataFrame, batch_id: int) -> None:
-        batch = f"{path}/{BATCH_COLUMN}={batch_id}"
-        fs, hbatch, jvm = _fs(changes.sparkSession, batch)
-        if fs.exists(hbatch):
-            for attempt in fs.listStatus(hbatch):
-                marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
-                if attempt.isDirectory() and fs.exists(marker):
-                    return              # this batch was committed before a restart
-        changes.write.parquet(f"{batch}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}")
-    return write
-
-
-def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: StructType | None) -> tuple[DataFrame | None, int | None]:
-    """Each key's newest row (with its ``batch_id``) and the newest batch id."""
-    snapshot = latest_snapshot(spark, path)
-    upto = snapshot[0] if snapshot else None
-    attempts = committed_attempts(spark, path, after=upto)
-    parts = []
-    if snapshot:
-        parts.append(spark.read.parquet(snapshot[1]))
-    if attempts:
-        log = spark.read.option("basePath", path).parquet(*attempts.values())
-        parts.append(log.drop(ATTEMPT_COLUMN))
-    if not parts:
-        if schema is None:
-            raise ValueError(f"no committed batches under {path}")
-        return None, None
-    rows = parts[0].withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
-    for part in parts[1:]:
-        rows = rows.unionByName(part.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")))
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_row")
-    newest = max([*attempts, *([upto] if upto is not None else [])])
-    return (rows.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col("_row." + c).alias(c) for c in [*values, BATCH_COLUMN]]),
-            newest)
-
-
-def read_change_log(spark: SparkSession, path: str, keys: Sequence[str],
-                    schema: StructType | None = None) -> DataFrame:
-    """The current table: for each key, its row from the newest batch.
-
-    Reads the newest committed snapshot (if any) and one committed attempt
-    of each later batch; then one aggregation on the key (partial
-    aggregation before the shuffle), no sort of the whole log.  A log
-    without committed batches is the empty table of ``schema``.
-    """
-    rows, _ = _latest_rows(spark, path, keys, schema)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.drop(BATCH_COLUMN)
-
 
-def compact_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
-    """Write the current table as a snapshot, so that readers skip older batches.
 
-    The snapshot goes to ``snapshot=N/attempt=<id>``, N being the newest
-    batch it holds; readers then list and read only the batches after N, so
-    reading stays proportional to the keys and recent changes rather than to
-    the stream's whole history.  Nothing is deleted: removing batch folders
-    at or below N is left to the operator.  Returns the snapshot folder
-    (the existing one when no batch came since), or None for an empty log.
-    """
-    current = latest_snapshot(spark, path)
-    rows, newest = _latest_rows(spark, path, keys, schema=StructType([]))
-    if rows is None or rows.isEmpty():
-        return current[1] if current else None
-    if current is not None and newest == current[0]:
-        return current[1]
-    folder = f"{path}/{SNAPSHOT_COLUMN}={newest}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return latest_snapshot(spark, path)[1]
+def start_append(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                 partition_by: Iterable[str] = ()) -> StreamingQuery:
+    """Append a stream to the Parquet table at ``path``; by default it stops once it has caught up."""
+    return (frame.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(path))
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

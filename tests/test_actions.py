@@ -28,3 +28,14 @@ def test_hours_do_not_follow_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.hour == "2026-03-29 02:00:00"
+
+
+def test_restart_edges_need_a_complete_object(spark):
+    from runlens.operators.actions import restart_edges
+    # Made-up payloads: only the first two are whole JSON objects with a result object.
+    payloads = ['{"result":{"3":4,"auto":1,"5":"6"}}', '{"result":{"7":1},"result":{"7":8,"9":2}}',
+                '{"result":{"1":2}}] trailing', '{"result":{"1":2}},{}', '{"result":{"1":2}', '[{"result":{"1":2}}]',
+                '{"result":[5]}', None]
+    audit = spark.createDataFrame([("job_restart", p) for p in payloads] + [("job_done", payloads[0])],
+                                  "event string, event_data string")
+    assert sorted(map(tuple, restart_edges(audit).collect())) == [(3, 4), (7, 8)]

@@ -16,7 +16,7 @@ import pytest
 from runlens.streaming import jobs
 from runlens.streaming.events import (decode_job_events, decoded_events, read_job_events,
                                       topic_pattern_regex)
-from runlens.streaming.sinks import read_change_log, run_to_end
+from runlens.streaming.sinks import run_to_end
 
 from .conftest import data_root
 
@@ -77,6 +77,7 @@ def test_decode_hand_written(spark):
     bodies = [b'{"id": 12, "TEST": "x"}', b'{"id": 12} junk', b'{"id": 12}]',
               b'{"id": 12},"a"]', b'{"id": 1', b'[1,2]', b'5', b'\xff\xfe{"id":1}',
               b'{"id": 12.0, "result": 5}', b'{"id": "12", "result": null}',
+              b'{"id":1,"id":2}', b'{"id": 1},5]', b'null', b'{"id":7,"TEST":{"a":1,"a":2}}',
               b'  {"id": 99999999999999999999} \n', b'', b'{"id": -5, "ID": 7}', b'{}']
     ts = datetime.datetime(2024, 1, 1)
     frame = spark.createDataFrame([("lab.ci.job.done", b, ts) for b in bodies],
@@ -155,21 +156,36 @@ def _split_events(folder, target, parts):
     return paths
 
 
-def test_streams_resume_and_equal_batch(spark, folder, tmp_path):
-    source = str(tmp_path / "events")
+def py_lifecycles(folder):
+    acc = collections.defaultdict(lambda: {"create": set(), "done": set(), "restart": set(), "results": set()})
+    for topic, ts, f in py_rows(folder):
+        for kind in ("create", "done", "restart"):
+            if topic.endswith(".job." + kind) and f["job_id"] is not None:
+                own = acc[topic[:-len(".job." + kind)], f["job_id"]]
+                own[kind].add(ts)
+                if kind == "done" and f["result"] is not None:
+                    own["results"].add((ts, f["result"]))
+    for key, own in acc.items():
+        created, done = min(own["create"], default=None), max(own["done"], default=None)
+        yield (*key, created, done, max(own["results"])[1] if own["results"] else None, len(own["restart"]),
+               (done - created).total_seconds() if created and done else None)
+
+
+def test_log_resumes_and_reports_equal_batch(spark, folder, tmp_path):
+    source, log = str(tmp_path / "events"), str(tmp_path / "log")
     paths = _split_events(folder, source, 4)
     os.makedirs(tmp_path / "later")
     held = [str(tmp_path / "later" / os.path.basename(p)) for p in paths[2:]]
     for p, h in zip(paths[2:], held):
         os.rename(p, h)          # the later files arrive after the first run
-    out = str(tmp_path / "out")
 
     def run():
         raw = read_job_events(spark, source, max_files_per_trigger=1)
-        run_to_end(jobs.start_hourly_failures(raw, out + "/hourly", out + "/cp/hourly"),
-                   jobs.start_scenario_status(raw, out + "/status", out + "/cp/status"),
-                   jobs.start_event_archive(raw, out + "/archive", out + "/cp/archive"),
-                   jobs.start_event_quarantine(raw, out + "/rejects", out + "/cp/rejects"))
+        run_to_end(jobs.start_event_log(raw, log, str(tmp_path / "cp")))
+        notes = jobs.read_event_log(spark, log, stream=True).where("decoded")
+        groups = spark.createDataFrame([], "id bigint, name string")
+        run_to_end(jobs.start_failure_outbox(notes, groups, str(tmp_path / "outbox"), str(tmp_path / "cp2"),
+                                             "#", "", [], "S", "u/"))
 
     run()
     for p, h in zip(paths[2:], held):
@@ -177,28 +193,34 @@ def test_streams_resume_and_equal_batch(spark, folder, tmp_path):
     run()
     run()                        # nothing new: a restart adds no rows
 
-    hourly = {(r.site, r.group_id, r.hour): (r.failures, r.jobs)
-              for r in read_change_log(spark, out + "/hourly", jobs.HOURLY_KEYS).collect()}
+    messages = jobs.read_event_log(spark, log)
+    events = decoded_events(messages.where("decoded"))
+    hourly = {tuple(r[:3]): tuple(r[3:]) for r in jobs.hourly_failure_counts(events).collect()}
     assert hourly == py_hourly(folder)
-    status = {(r.site, r.group_id, r.build, r.test, r.arch, r.flavor):
-              (r.job_id, r.result, r.attempts, r.last_published_at)
-              for r in read_change_log(spark, out + "/status", jobs.SCENARIO_KEYS).collect()}
+    status = {tuple(r[:6]): tuple(r[6:]) for r in jobs.scenario_status(events).collect()}
     assert status == py_status(folder)
+    assert sorted(map(tuple, jobs.job_lifecycles(events).collect()), key=repr) == sorted(
+        py_lifecycles(folder), key=repr)
 
-    decoded = sum(1 for _ in py_rows(folder))
-    assert spark.read.parquet(out + "/archive").count() == decoded
     rejects = collections.Counter(py_decode(r["body"])[0] for r in events_of(folder))
-    got = collections.Counter(r.reason for r in spark.read.parquet(out + "/rejects").collect())
-    assert got == {k: v for k, v in rejects.items() if k is not None}
+    assert events.count() == rejects.pop(None)
+    assert collections.Counter(r.reason for r in messages.where("not decoded").collect()) == rejects
+    failed = sum(f["result"] == "failed" and f["test"] is not None for _, _, f in py_rows(folder))
+    assert spark.read.parquet(str(tmp_path / "outbox")).count() == failed
+    days = {d.name for d in os.scandir(log + "/decoded=true")}
+    assert days == {f"event_date={ts.date()}" for _, ts, _ in py_rows(folder)}
+    assert len(os.listdir(log + "/decoded=false")) == 1
 
 
-def test_archive_is_partitioned_by_day(spark, folder, tmp_path):
-    out = str(tmp_path / "archive")
-    raw = read_job_events(spark, os.path.join(folder, "job_events.parquet"))
-    run_to_end(jobs.start_event_archive(raw, out, str(tmp_path / "cp")))
-    days = {d.name for d in os.scandir(out) if d.name.startswith("event_date=")}
-    expected = {f"event_date={ts.date()}" for _, ts, _ in py_rows(folder)}
-    assert days == expected
+def test_event_reports_of_a_folder_share_one_log(spark, sf0001):
+    from runlens.plans import events
+    for report in (events.job_event_archive, events.event_quarantine, events.failure_alert_stream,
+                   events.hourly_failures_stream, events.scenario_status_from_events,
+                   events.job_lifecycle_from_events):
+        first = sorted(map(tuple, report(spark, sf0001).collect()), key=repr)
+        assert first and sorted(map(tuple, report(spark, sf0001).collect()), key=repr) == first
+    batches = os.listdir(os.path.join(events.event_log(spark, sf0001), "_spark_metadata"))
+    assert [b for b in batches if not b.startswith(".")] == ["0"]
 
 
 def test_alerts_match_python(spark, folder):
@@ -227,55 +249,3 @@ def test_alerts_match_python(spark, folder):
                                        "*.ci.job.done", "cloud_", [4, 5], "S", "u/")
     got = collections.Counter(tuple(r) for r in notes.collect())
     assert got == expected and sum(got.values()) > 0
-
-
-def test_change_log_replay_and_partial_attempts(spark, tmp_path):
-    from runlens.streaming.sinks import change_log_writer, committed_attempts
-    path = str(tmp_path / "log")
-    write = change_log_writer(path)
-    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint")
-    second = spark.createDataFrame([("a", 2)], "k string, v bigint")
-    write(first, 0)
-    write(second, 1)
-    write(spark.createDataFrame([("a", 99)], "k string, v bigint"), 1)   # replay: skipped
-    # An attempt that never committed (no _SUCCESS) is ignored by readers.
-    broken = tmp_path / "log" / "batch_id=2" / "attempt=abroken"
-    broken.mkdir(parents=True)
-    spark.createDataFrame([("a", 7)], "k string, v bigint").toPandas().to_parquet(
-        broken / "part-0.parquet")
-    assert sorted(committed_attempts(spark, path)) == [0, 1]
-    got = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
-    assert got == {"a": 2, "b": 1}
-
-
-def test_compacted_change_log_reads_the_same(spark, tmp_path):
-    import os
-    from runlens.streaming.sinks import compact_change_log, change_log_writer, latest_snapshot
-    path = str(tmp_path / "log")
-    write = change_log_writer(path)
-    schema = "k string, v bigint"
-    write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
-    write(spark.createDataFrame([("a", 2)], schema), 1)
-    before = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
-    first = compact_change_log(spark, path, ["k"])
-    assert latest_snapshot(spark, path)[0] == 1
-    assert {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()} == before
-    assert compact_change_log(spark, path, ["k"]) == first        # nothing new: no new snapshot
-    write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
-    write(spark.createDataFrame([("a", 4)], schema), 2)            # replay: skipped
-    got = {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()}
-    assert got == {"a": 2, "b": 3, "c": 1, None: 5}
-    second = compact_change_log(spark, path, ["k"])
-    assert second != first and latest_snapshot(spark, path)[0] == 2
-    assert {r.k: r.v for r in read_change_log(spark, path, ["k"]).collect()} == got
-    # Nothing was deleted: every batch folder and the first snapshot remain.
-    assert {"batch_id=0", "batch_id=1", "batch_id=2", "snapshot=1", "snapshot=2"} <= set(
-        os.listdir(path))
-
-
-def test_stream_jobs_read_the_same_after_compaction(spark, sf001):
-    from runlens.plans import events
-    for job in (events.hourly_failures_stream, events.scenario_status_from_events):
-        plain = job(spark, sf001).collect()
-        compacted = job(spark, sf001, compact=True).collect()
-        assert plain and sorted(compacted, key=repr) == sorted(plain, key=repr), job.__name__
