@@ -1,59 +1,136 @@
-"""Job documents and listings from made-up service responses."""
+"""Exported documents: readable forms, newest versions, images and the job table, on made-up exports."""
 
+import datetime
 import json
+import os
 
-from runlens.sources.documents import job_assets, latest_build, read_job_documents, read_listings
-from runlens.streaming.jobs import match_alert_rules
-
-
-def test_job_documents_and_assets(spark, tmp_path):
-    # Made-up job documents, one per line, with one broken line.
-    lines = [
-        json.dumps({"job": {"id": 1, "name": "a", "test": "t1", "settings": {"ARCH": "x86_64"},
-                            "assets": {"hdd": ["one.qcow2", "two.qcow2"], "iso": ["m.iso"]}}}),
-        json.dumps({"job": {"id": 2, "name": "b", "assets": {"repo": ["r"]}}}),
-        '{"job": {"id": 3, ',
-    ]
-    path = tmp_path / "jobs.json"
-    path.write_text("\n".join(lines) + "\n")
-    docs = read_job_documents(spark, str(path))
-    rows = docs.collect()
-    assert sorted(r.id for r in rows if r.reject is None) == [1, 2]
-    assert [r.raw for r in rows if r.reject] == ['{"job": {"id": 3, ']
-    assets = {(r.job_id, r.asset_type): r.url
-              for r in job_assets(docs.where("reject IS NULL"), "https://ci.example/").collect()}
-    assert assets == {(1, "hdd"): "https://ci.example/assets/hdd/one.qcow2",
-                      (1, "iso"): "https://ci.example/assets/iso/m.iso"}
-
-
-def test_listings_and_latest_build(spark):
-    # Made-up build overviews: newest first, one empty, one error, one broken.
-    responses = spark.createDataFrame([
-        ("10", json.dumps({"build_results": [{"build": "0300", "total": 5, "failed": 1},
-                                             {"build": "0299", "total": 4, "failed": 0}]})),
-        ("11", json.dumps({"build_results": []})),
-        ("12", json.dumps({"error": "no such group"})),
-        ("13", "{not json"),
-    ], "source string, body string")
-    listing = read_listings(responses, "build_results")
-    rows = listing.collect()
-    assert sorted((r.source, r.pos, r.item.build) for r in rows if r.item is not None) == [
-        ("10", 0, "0300"), ("10", 1, "0299")]
-    assert [(r.source, r.pos) for r in rows if r.reject is None and r.item is None] == [("11", None)]
-    assert {(r.source, r.reject, r.error) for r in rows if r.reject} == {
-        ("12", "error_response", "no such group"), ("13", "malformed_listing", None)}
-    builds = {r.group_id: r.build for r in latest_build(listing.where("reject IS NULL")).collect()}
-    assert builds == {10: "0300", 11: None}
+import pyarrow.parquet as pq
+import pytest
+
+from runlens.plans import documents as plan
+from runlens.sources.documents import read_documents
+
+from .conftest import data_root
+
+DAY = datetime.datetime(2026, 3, 1)
+
+
+def job(group, build='"0300"', assets='{"hdd": ["a.qcow2", "b.qcow2"], "iso": ["m.iso"]}'):
+    return (f'{{"job": {{"id": 1, "name": "n", "test": "t", "group_id": {group}, "state": "done", '
+            f'"settings": {{"BUILD": {build}, "RAM": 4096}}, "assets": {assets}}}}}')
+
+
+# kind, job, group, days after the first export, document
+MADE_UP = [
+    ("job", 1, None, 0, job(10, '"0299"')),
+    ("job", 1, None, 1, job(10)),
+    ("job", 1, None, 2, '{"error": "gone"}'),
+    ("job", 2, None, 0, job(11, "300", '{"hdd": [], "iso": [""]}')),
+    ("job", 3, None, 0, job(11, '"1", "BUILD": "0300"', '{"iso": ["x.iso"], "repo": ["r"]}')),
+    ("job", 4, None, 0, job("null", "null", "[]")),
+    ("job", 5, None, 0, job(12)[:-3]),
+    ("job", 6, None, 0, job(12) + "]"),
+    ("job", 7, None, None, job(13, assets='{"hdd": "a"}')),
+    ("job", 7, None, 0, None),
+    ("group_overview", None, 10, 0, '{"group": "g", "build_results": [{"build": "0300"}, {"build": "0299"}]}'),
+    ("group_overview", None, 11, 0, '{"build_results": [{"build": "0300", "total": 3}]}'),
+    ("group_overview", None, 11, 0, '{"build_results": []}'),
+    ("job_comments", 1, None, 0, '[{"id": 1, "bugrefs": ["poo#2", "bsc#1"]}, {"id": 2, "bugrefs": ["poo#2"]}, {}]'),
+    ("job_comments", 2, None, 0, "[]"),
+    ("job_comments", 3, None, 0, '[{"id": 1}],"more": [1]'),
+    ("job_comments", 4, None, 0, "[5]"),
+    ("job_list", None, 10, 0, '[{"id": 1, "name": "n"}, {"id": 1}]'),
+    ("job_list", None, 11, 0, '[{"id": 2}]'),
+    ("package_file", None, None, 0, "Version: 1"),
+]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("exports"))
+    rows = [(i, kind, job_id, group_id, None if days is None else DAY + datetime.timedelta(days), text)
+            for i, (kind, job_id, group_id, days, text) in enumerate(MADE_UP)]
+    spark.createDataFrame(rows, "id bigint, kind string, job_id bigint, group_id bigint, "
+                                "t_exported timestamp_ntz, document string").write.parquet(
+        f"{path}/stored_documents.parquet")
+    return path
+
+
+def test_unreadable_documents(spark, folder):
+    stored = spark.read.parquet(f"{folder}/stored_documents.parquet")
+    rejects = {(kind, r.job_id, r.reject) for kind in ("job", "group_overview", "job_comments", "job_list")
+               for r in read_documents(stored, kind).where("reject is not null").collect()}
+    assert rejects == {("job", 1, "error_response"), ("job", 5, "malformed"), ("job", 6, "malformed"),
+                       ("job", 7, "missing"), ("job_comments", 3, "malformed"), ("job_comments", 4, "malformed")}
+
+
+def test_images_of_exported_jobs(spark, folder):
+    rows = plan.job_document_assets(spark, folder, "https://ci").orderBy("job_id", "asset_type").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "hdd", "a.qcow2", "https://ci/assets/hdd/a.qcow2", 10, "0300", "0300", True),
+        (1, "iso", "m.iso", "https://ci/assets/iso/m.iso", 10, "0300", "0300", True),
+        (3, "iso", "x.iso", "https://ci/assets/iso/x.iso", 11, "0300", None, None)]
+
+
+def test_exported_jobs(spark, folder):
+    rows = {r.job_id: tuple(r)[3:] for r in plan.exported_job_table(spark, folder).collect()}
+    assert rows == {
+        1: (10, "done", "0300", DAY + datetime.timedelta(1), 3, ["bsc#1", "poo#2"], True),
+        2: (11, "done", "300", DAY, 0, [], True),
+        3: (11, "done", "0300", DAY, None, None, False),
+        4: (None, "done", None, DAY, None, None, None),
+        7: (13, "done", "0300", None, None, None, None)}
 
 
 def test_alert_rules(spark):
+    from pyspark.sql import functions as F
+
+    from runlens.streaming.jobs import match_alert_rules
     events = spark.createDataFrame([
         ("lab.ci.job.done", "failed", "cloud_a", 4), ("lab.ci.job.done", "failed", None, 9),
         ("lab.ci.job.done", "passed", "cloud_a", 4), ("ops.ci.job.done", "failed", "x", 4),
         ("lab.ci.job.create", "failed", "cloud_a", 4)],
         "topic string, result string, test string, group_id bigint")
-    from pyspark.sql import functions as F
     rules = [("*.ci.job.done", (F.col("result") == "failed") & F.col("test").startswith("cloud_")),
              ("lab.#", (F.col("result") == "failed") & F.col("group_id").isin(4))]
     got = sorted((r.topic, r.test) for r in match_alert_rules(events, rules).collect())
     assert got == [("lab.ci.job.create", "cloud_a"), ("lab.ci.job.done", "cloud_a")]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_exports_like_a_plain_reader(spark, scale):
+    """Images, builds and comment counts of the stored exports against json.loads."""
+    source = os.path.join(data_root(), scale)
+    newest = {}
+    for row in pq.read_table(f"{source}/stored_documents.parquet").to_pylist():
+        key = row["group_id"] if row["kind"] in ("group_overview", "job_list") else row["job_id"]
+        try:
+            value = json.loads(row["document"] or "")
+        except ValueError:
+            continue
+        form = list if row["kind"] in ("job_comments", "job_list") else dict
+        if key is not None and isinstance(value, form) and "error" not in value:
+            rank = (row["t_exported"] or datetime.datetime.min, row["id"])
+            newest[row["kind"], key] = max(newest.get((row["kind"], key), (rank, value)), (rank, value),
+                                           key=lambda v: v[0])
+    images, jobs = set(), set()
+    for (kind, key), (_, value) in newest.items():
+        if kind != "job":
+            continue
+        own = value["job"]
+        build, group = own["settings"].get("BUILD"), own.get("group_id")
+        results = newest.get(("group_overview", group), (0, {}))[1].get("build_results")
+        latest = results[0]["build"] if results else None
+        for asset_type in ("hdd", "iso"):
+            names = (own.get("assets") or {}).get(asset_type)
+            if names and names[0]:
+                images.add((key, asset_type, names[0], f"u/assets/{asset_type}/{names[0]}", group, build, latest,
+                            None if build is None or latest is None else build == latest))
+        comments = newest.get(("job_comments", key))
+        listed = newest.get(("job_list", group))
+        jobs.add((key, group, build, comments and len(comments[1]),
+                  listed and any(entry.get("id") == key for entry in listed[1])))
+    assert images == {tuple(r) for r in plan.job_document_assets(spark, source, "u").collect()}
+    assert jobs == {(r.job_id, r.group_id, r.build, r.comments, r.in_latest_build)
+                    for r in plan.exported_job_table(spark, source).collect()}
+    assert len(images) > 20 and len(jobs) > 20
