@@ -93,17 +93,6 @@ def jobs_failing_module(runs: DataFrame, modules: DataFrame, script: str) -> Dat
             .select("id", "result", *COORDINATES))
 
 
-def jobs_using_needle(modules: DataFrame, needles: DataFrame, filename: str) -> DataFrame:
-    """Job ids of the modules linked to a named expected-screenshot file.
-
-    ``needles`` links a module id to a screenshot file name
-    (``module_id, filename``).
-    """
-    linked = needles.where(F.col("filename") == filename)
-    return (modules.join(linked, modules["id"] == linked["module_id"], "left_semi")
-            .select(F.col("job_id")).distinct())
-
-
 def cascade_preview(runs: DataFrame, modules: DataFrame, test: str, flavor: str) -> DataFrame:
     """Module rows that deleting the jobs of one test and flavor would remove."""
     doomed = runs.where((F.col("test") == test) & (F.col("flavor") == flavor))

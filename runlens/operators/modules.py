@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,19 @@ def needle_usage(details: DataFrame, modules: DataFrame) -> DataFrame:
         F.sum("modules").alias("modules"), F.count("job_id").alias("jobs"),
         F.sum("failed").alias("failed_modules"), F.max("last_used").alias("last_used"),
         F.max("last_passed").alias("last_passed"))
+
+
+def needle_index(details: DataFrame, modules: DataFrame, buckets: int) -> DataFrame:
+    """Which jobs used which expected screenshot: ``bucket, filename, job_id``, each link once.
+
+    Links of modules that no longer exist are left out.  Written by
+    ``bucket``, the index answers a lookup from one bucket.
+    """
+    links = details.select("module_id", F.explode(F.array_distinct("needles")).alias("filename"))
+    return (links.where(F.col("filename").isNotNull())
+            .join(modules.select(F.col("id").alias("module_id"), "job_id"), "module_id")
+            .select(needle_bucket(F.col("filename"), buckets).alias("bucket"), "filename", "job_id").distinct())
+
+
+def needle_bucket(filename: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(filename), F.lit(buckets)).cast("int")

@@ -4,8 +4,9 @@ Input is one row per package file (``package, pos, filename, content``).
 Each package's first ``.spec`` file (lowest position) gives the first
 ``Version:`` and ``Source:`` values, trimmed.  Versions compare by PEP 440
 (``1.10 > 1.9``, ``1.0 == 1``, ``2.0rc1 < 2.0``), which Spark has no
-function for, so that one comparison runs as an Arrow-batched pandas UDF;
-everything else is a column expression or an equi-join on the package.
+function for.  So each distinct version gets a sortable text, once, from an
+Arrow-batched pandas UDF, and Spark compares those; everything else is a
+column expression or an equi-join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from runlens.functions.text import strip_ws
+from runlens.session import written
 
 def _field(line: Column) -> Column:
     """The name before a line's first colon, without white space around it."""
@@ -52,22 +54,34 @@ def spec_fields(package_files: DataFrame) -> DataFrame:
         _first_value("content", "Source").alias("source"), "content").withColumn("reject", reject)
 
 
-@pandas_udf(T.IntegerType())
-def compare_versions(left: pd.Series, right: pd.Series) -> pd.Series:
-    """-1, 0 or 1 as ``left`` is below, equal to or above ``right`` (PEP 440);
-    NULL when either side is missing or not a valid version."""
+def sort_text(version: str | None) -> str | None:
+    """A text that sorts among others as the version does (PEP 440); None for an invalid version."""
     from packaging.version import InvalidVersion, Version
+    try:
+        v = Version(version or "")
+    except InvalidVersion:
+        return None
 
-    def cmp(a, b):
-        if a is None or b is None or (isinstance(a, float)) or (isinstance(b, float)):
-            return None
-        try:
-            va, vb = Version(a), Version(b)
-        except InvalidVersion:
-            return None
-        return (va > vb) - (va < vb)
+    def number(n: int) -> str:  # longer numbers are greater
+        return f"{len(str(n)):04}{n}"
 
-    return pd.Series([cmp(a, b) for a, b in zip(left, right)], dtype="Int32")
+    release = list(v.release)
+    while release and release[-1] == 0:
+        release.pop()
+    if v.pre:
+        pre = f"1{v.pre[0]}{number(v.pre[1])}"
+    else:  # a mere development release comes before all others, a final one after them
+        pre = "0" if v.dev is not None and v.post is None else "2"
+    post = "0" if v.post is None else "1" + number(v.post)
+    dev = "2" if v.dev is None else "1" + number(v.dev)
+    local = "".join("+2" + number(int(part)) if part.isdigit() else f"+1{part}!"
+                    for part in (v.local or "").split(".") if part)
+    return f"{number(v.epoch)}{''.join('.' + number(n) for n in release)}!{pre}{post}{dev}{local}"
+
+
+@pandas_udf(T.StringType())
+def version_order(versions: pd.Series) -> pd.Series:
+    return versions.map(sort_text)
 
 
 def outdated_packages(specs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,11 +91,17 @@ def outdated_packages(specs: DataFrame, wanted: DataFrame) -> DataFrame:
     compared come out with ``reject`` = 'unparsable_version' instead.
     """
     joined = specs.join(wanted, "package")
-    order = compare_versions(F.col("version"), F.col("wanted_version"))
-    reject = F.coalesce(F.col("reject"),
-                        F.when(order.isNull(), F.lit("unparsable_version")))
-    return (joined.withColumn("_order", order).withColumn("reject", reject)
-            .where(F.col("reject").isNotNull() | (F.col("_order") < 0)).drop("_order"))
+    both = F.explode(F.array_distinct(F.array("version", "wanted_version"))).alias("own")
+    orders = joined.select(both).where(F.col("own").isNotNull()).distinct().withColumn("order", version_order("own"))
+    orders = written(orders, "version-order")
+    for column in ("version", "wanted_version"):
+        joined = joined.join(orders.select(F.col("own").alias(column), F.col("order").alias(f"{column}_order")),
+                             column, "left")
+    comparable = F.col("version_order").isNotNull() & F.col("wanted_version_order").isNotNull()
+    reject = F.coalesce(F.col("reject"), F.when(~comparable, F.lit("unparsable_version")))
+    return (joined.withColumn("reject", reject)
+            .where(F.col("reject").isNotNull() | (F.col("version_order") < F.col("wanted_version_order")))
+            .drop("version_order", "wanted_version_order"))
 
 
 def _with_version(line: Column, version: Column) -> Column:
@@ -94,14 +114,16 @@ def _with_version(line: Column, version: Column) -> Column:
 
 def spec_bump_plan(outdated: DataFrame) -> DataFrame:
     """For each outdated package: the new source URL, new and old archive names
-    and the spec text with the value of every ``Version:`` line set to the wanted one."""
-    ok = outdated.where(F.col("reject").isNull())
+    and the spec text with the value of every ``Version:`` line set to the wanted one.
+    Packages with a ``reject`` stay, without a plan."""
     new_url = F.replace(F.col("source"), F.lit("%{version}"), F.col("wanted_version"))
     path = F.coalesce(F.try_parse_url(new_url, F.lit("PATH")), new_url)
     new_name = F.substring_index(path, "/", -1)
     old_name = F.replace(new_name, F.col("wanted_version"), F.col("version"))
     new_text = F.array_join(F.transform(F.split("content", "\n"), lambda line: _with_version(
         line, F.col("wanted_version"))), "\n")
-    return ok.select("package", F.col("version").alias("current_version"), "wanted_version",
-                     new_url.alias("new_source_url"), new_name.alias("new_archive"),
-                     old_name.alias("old_archive"), new_text.alias("new_spec_text"))
+    plan = {"new_source_url": new_url, "new_archive": new_name, "old_archive": old_name,
+            "new_spec_text": new_text}
+    return outdated.select("package", F.col("version").alias("current_version"), "wanted_version",
+                           *[F.when(F.col("reject").isNull(), value).alias(name) for name, value in plan.items()],
+                           "reject")

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators import coverage as C
-from runlens.session import run_folder
+from runlens.session import complete_runs, run_folder, written
 from runlens.sources.tables import CiTables
-from runlens.sources.templates import read_scenario_templates, rename_scenario_test
+from runlens.sources.templates import SCENARIO_SCHEMA, read_scenario_templates, rename_scenario_test
 
 MARKER = "cloud_"
 PROVIDERS = ("Nimbus", "Cirrus", "Stratus")
@@ -30,10 +30,10 @@ def default_suites(templates: DataFrame, marker: str = MARKER) -> DataFrame:
 
 
 def adjacent_pairs(suites: DataFrame) -> DataFrame:
-    """Each suite paired with the suite of the next group id."""
-    nxt = suites.select(F.col("suite").alias("right_suite"), F.col("group_id").alias("next_id"))
-    return (suites.join(nxt, F.col("next_id") == F.col("group_id") + 1)
-            .select(F.col("suite").alias("left_suite"), "right_suite"))
+    """Each suite paired with the suite of the next greater group id."""
+    order = Window.orderBy("group_id", "suite")  # one row for each group
+    return (suites.select(F.col("suite").alias("left_suite"), F.lead("suite").over(order).alias("right_suite"))
+            .where(F.col("right_suite").isNotNull()))
 
 
 def run_probes(runs: DataFrame, suites: DataFrame) -> DataFrame:
@@ -47,73 +47,104 @@ def run_probes(runs: DataFrame, suites: DataFrame) -> DataFrame:
             .distinct())
 
 
+def scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of all scenario templates (see ``read_scenario_templates``).
+
+    Parsed templates are kept by the hash of their text, so each text is
+    parsed once, however many reports read it.
+    """
+    templates = CiTables(spark, folder).group_templates.where(F.col("template").isNotNull()).select(
+        "group_id", F.xxhash64("template").alias("hash"), "template")
+    runs = complete_runs(spark, "parsed_templates", last="hashes")
+    parsed = spark.read.schema("hash bigint").parquet(*[f"{run}/hashes" for run in runs]) if runs else None
+    new = templates.join(parsed, "hash", "left_anti") if runs else templates
+    if not runs or not new.isEmpty():
+        run = run_folder(spark, "parsed_templates")
+        new = new.select(F.col("hash").alias("group_id"), "template").dropDuplicates(["group_id"])
+        read_scenario_templates(new).write.parquet(f"{run}/entries")
+        new.select(F.col("group_id").alias("hash")).write.parquet(f"{run}/hashes")
+        runs = complete_runs(spark, "parsed_templates", last="hashes")
+    entries = spark.read.schema(SCENARIO_SCHEMA).parquet(*[f"{run}/entries" for run in runs]).distinct()
+    return (templates.select("group_id", "hash").join(entries.withColumnRenamed("group_id", "hash"), "hash")
+            .drop("hash"))
+
+
 def _entries(spark: SparkSession, folder: str, suites: DataFrame | None = None):
     t = CiTables(spark, folder)
     suites = default_suites(t.group_templates) if suites is None else suites
-    return C.coverage_entries(read_scenario_templates(t.group_templates), suites), suites, t
+    return C.coverage_entries(scenarios(spark, folder), suites), suites, t
 
 
 def coverage_report(spark: SparkSession, folder: str,
                     suites: DataFrame | None = None) -> DataFrame:
-    """Coverage rows per suite; writes the rows and quarantines malformed products."""
-    t = CiTables(spark, folder)
-    suites = default_suites(t.group_templates) if suites is None else suites
+    """Coverage rows per suite; writes the rows and quarantines malformed products.
+
+    Here and below, ``suites`` has ``suite, group_id, marker``; by default
+    every group with a template is a suite of its own.
+    """
+    entries, suites, _ = _entries(spark, folder, suites)
     base = run_folder(spark, "coverage_report", folder)
-    # Templates are parsed (in Python) once; both outputs read the parsed rows.
-    read_scenario_templates(t.group_templates).write.parquet(base + "/scenarios")
-    scenarios = spark.read.parquet(base + "/scenarios")
-    C.coverage_entries(scenarios, suites).write.parquet(base + "/entries")
-    C.product_rejects(scenarios, suites).write.parquet(base + "/rejects")
+    entries.write.parquet(base + "/entries")
+    C.product_rejects(scenarios(spark, folder), suites).write.parquet(base + "/rejects")
     return C.coverage_report(spark.read.parquet(base + "/entries"))
 
 
-def coverage_distincts(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_distincts(spark: SparkSession, folder: str, suites: DataFrame | None = None) -> DataFrame:
     """Distinct flavors and tests of each suite."""
-    entries, _, _ = _entries(spark, folder)
-    return C.coverage_distincts(entries)
+    return C.coverage_distincts(_entries(spark, folder, suites)[0])
 
 
-def coverage_exists(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each suite's template lists the (flavor, test) pairs its group ran."""
-    entries, suites, t = _entries(spark, folder)
-    return C.coverage_exists(entries, run_probes(t.test_runs, suites))
+def coverage_exists(spark: SparkSession, folder: str, suites: DataFrame | None = None,
+                    probes: DataFrame | None = None) -> DataFrame:
+    """Whether each suite covers the flavors and tests of ``probes`` (``suite, flavor, test``);
+    by default those that its group ran."""
+    entries, suites, t = _entries(spark, folder, suites)
+    return C.coverage_exists(entries, run_probes(t.test_runs, suites) if probes is None else probes)
 
 
-def coverage_matrix(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+def coverage_matrix(spark: SparkSession, folder: str, sep: str = ",",
+                    suites: DataFrame | None = None) -> DataFrame:
     """Tests per suite and flavor-version-arch key, in template order."""
-    entries, _, _ = _entries(spark, folder)
-    return C.coverage_matrix(entries, sep)
+    return C.coverage_matrix(_entries(spark, folder, suites)[0], sep)
 
 
-def flavors_by_provider(spark: SparkSession, folder: str,
-                        providers: Iterable[str] = PROVIDERS) -> DataFrame:
+def flavors_by_provider(spark: SparkSession, folder: str, providers: Iterable[str] = PROVIDERS,
+                        suites: DataFrame | None = None) -> DataFrame:
     """Distinct flavors containing each cloud provider token."""
-    entries, _, _ = _entries(spark, folder)
-    return C.flavors_by_provider(entries, providers)
+    return C.flavors_by_provider(_entries(spark, folder, suites)[0], providers)
 
 
-def flavor_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Flavors in only one suite of each adjacent pair."""
-    entries, suites, _ = _entries(spark, folder)
-    return C.flavor_gaps(entries, adjacent_pairs(suites))
+def _compared(spark: SparkSession, folder: str, suites: DataFrame | None, pairs: DataFrame | None):
+    entries, suites, _ = _entries(spark, folder, suites)
+    return entries, adjacent_pairs(suites) if pairs is None else pairs
 
 
-def suite_test_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Tests in only one suite of each adjacent pair."""
-    entries, suites, _ = _entries(spark, folder)
-    return C.suite_test_gaps(entries, adjacent_pairs(suites))
+def flavor_gaps(spark: SparkSession, folder: str, suites: DataFrame | None = None,
+                pairs: DataFrame | None = None) -> DataFrame:
+    """Flavors in only one suite of each pair.
+
+    Here and below, ``pairs`` has ``left_suite, right_suite``; by default
+    each suite is compared with that of the next group.
+    """
+    return C.flavor_gaps(*_compared(spark, folder, suites, pairs))
 
 
-def shared_flavors_by_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Per adjacent pair and test, the flavors both suites run it on."""
-    entries, suites, _ = _entries(spark, folder)
-    return C.shared_flavors_by_test(entries, adjacent_pairs(suites))
+def suite_test_gaps(spark: SparkSession, folder: str, suites: DataFrame | None = None,
+                    pairs: DataFrame | None = None) -> DataFrame:
+    """Tests in only one suite of each pair."""
+    return C.suite_test_gaps(*_compared(spark, folder, suites, pairs))
 
 
-def unshared_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Per adjacent pair, tests with no flavor shared by both suites."""
-    entries, suites, _ = _entries(spark, folder)
-    return C.unshared_tests(entries, adjacent_pairs(suites))
+def shared_flavors_by_test(spark: SparkSession, folder: str, suites: DataFrame | None = None,
+                           pairs: DataFrame | None = None) -> DataFrame:
+    """Per pair and test, the flavors both suites run it on."""
+    return C.shared_flavors_by_test(*_compared(spark, folder, suites, pairs))
+
+
+def unshared_tests(spark: SparkSession, folder: str, suites: DataFrame | None = None,
+                   pairs: DataFrame | None = None) -> DataFrame:
+    """Per pair, tests with no flavor shared by both suites."""
+    return C.unshared_tests(*_compared(spark, folder, suites, pairs))
 
 
 def template_scenarios_without_runs(spark: SparkSession, folder: str,
@@ -122,21 +153,21 @@ def template_scenarios_without_runs(spark: SparkSession, folder: str,
     from runlens.operators.attempts import latest_build_per_group
     t = CiTables(spark, folder)
     builds = latest_build_per_group(t.test_runs) if builds is None else builds
-    return C.template_scenarios_without_runs(read_scenario_templates(t.group_templates),
+    return C.template_scenarios_without_runs(scenarios(spark, folder),
                                              t.test_runs, builds)
 
 
 def scenario_test_rename(spark: SparkSession, folder: str, old: str = "cloud_boot_smoke",
                          new: str = "cloud_boot_basic", arch: str = "x86_64") -> DataFrame:
-    """Rename a test under one arch in every template; writes the edited YAML.
+    """Rename a test under one arch in every template; returns all entries.
 
-    The edited documents go to a new table; the source templates are untouched.
+    One YAML document per edited group goes to a new table; the source
+    templates are untouched.
     """
-    t = CiTables(spark, folder)
-    edited = rename_scenario_test(t.group_templates.where(F.col("template").isNotNull()),
-                                  old, new, arch)
-    out = run_folder(spark, "scenario_test_rename", folder) + "/templates"
-    edited.write.parquet(out)
-    rows = read_scenario_templates(spark.read.parquet(out))
+    templates = written(rename_scenario_test(CiTables(spark, folder).group_templates, old, new, arch),
+                        "renamed-templates")
+    (templates.where("renamed").drop("renamed")
+     .write.parquet(run_folder(spark, "scenario_test_rename", folder) + "/templates"))
+    rows = read_scenario_templates(templates)
     return (rows.where(F.col("error").isNull())
             .select("group_id", "arch_key", "product", "pos", "name", "options_json"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators import history as H
+from runlens.operators.modules import needle_bucket, needle_index
+from runlens.session import run_folder
 from runlens.sources.tables import CiTables
 
 BUILD = "0100"
@@ -234,3 +237,31 @@ WHERE s.key = 'PUBLIC_CLOUD_PROVIDER' AND s.value IN ('NIMBUS', 'CIRRUS')
   AND j.t_created >= TIMESTAMP '2026-06-01'
 GROUP BY 1 ORDER BY 1
 """
+
+
+def write_needle_index(spark: SparkSession, folder: str, buckets: int = 64) -> str:
+    """Writes which jobs used which expected screenshot, in buckets of file names; returns the path."""
+    t = CiTables(spark, folder)
+    path = run_folder(spark, "needle_index", folder)
+    (needle_index(t.module_details, t.run_modules, buckets).repartitionByRange("bucket", "job_id")
+     .write.partitionBy("bucket").parquet(path))
+    return path
+
+
+def jobs_using_needle(spark: SparkSession, folder: str, filename: str = "boot_system-screen-20250101.json",
+                      index: str | None = None, buckets: int = 64) -> DataFrame:
+    """Jobs whose modules used an expected screenshot.
+
+    Reads one bucket of ``index``, as written by :func:`write_needle_index`
+    with that number of ``buckets``; without one it writes the index first.
+    """
+    links = spark.read.schema("filename string, job_id bigint, bucket int").parquet(
+        index or write_needle_index(spark, folder, buckets))
+    own = spark.range(1).select(needle_bucket(F.lit(filename), buckets)).first()[0]
+    return links.where((F.col("bucket") == own) & (F.col("filename") == filename)).select("job_id")
+
+
+JOBS_USING_BOOT_SCREENSHOT_SQL = """
+SELECT DISTINCT job_id FROM run_modules WHERE id IN (
+  SELECT module_id FROM module_details WHERE list_contains(needles, 'boot_system-screen-20250101.json'))
+"""

@@ -118,10 +118,11 @@ def retry_pairs(runs: DataFrame) -> DataFrame:
     return previous_attempts(runs)
 
 
-def settings_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """How a retry's settings differ from the previous attempt of its scenario."""
+def settings_diff(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """How the settings of two jobs differ, for each pair in ``pairs`` (``left_id, right_id``);
+    by default each retry is compared with the previous attempt of its scenario."""
     t = CiTables(spark, folder)
-    return S.settings_diff(t.run_settings, retry_pairs(t.test_runs))
+    return S.settings_diff(t.run_settings, retry_pairs(t.test_runs) if pairs is None else pairs)
 
 
 RETRY_SETTINGS_DIFF_SQL = """

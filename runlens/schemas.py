@@ -39,6 +39,8 @@ ASSET_INVENTORIES = _struct(("id", _L), ("place", _S), ("asset_type", _S), ("nam
                             ("size_bytes", _L), ("t_added", _TS))
 SCHEDULE_LOG = _struct(
     ("request_id", _L), ("distri", _S), ("version", _S), ("flavor", _S), ("arch", _S), ("build", _S),
+    ("test", _S), ("alias", _S), ("iso", _S), ("noiso", T.BooleanType()), ("snapshot", T.BooleanType()),
+    ("nostartafter", T.BooleanType()), ("branch", _S), ("params", _S), ("priority", _I), ("t_requested", _TS),
     ("ids", T.ArrayType(_L, True)),
     ("failed", T.ArrayType(_struct(("job_id", _L), ("error_messages", T.ArrayType(_S, True))), True)))
 STORED_DOCUMENTS = _struct(

@@ -88,6 +88,20 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_folder(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_runs(spark: SparkSession, job: str, *inputs: str, last: str = "") -> list[str]:
+    """The run folders whose output is complete, oldest first.
+
+    Spark marks a finished write with ``_SUCCESS``; ``last`` names the table
+    that the job writes last, if it writes several.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(job_folder(spark, job, *inputs))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [s.getPath().toString() for s in files.listStatus(root)] if files.exists(root) else []
+    return sorted(run for run in runs
+                  if files.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/{last}/_SUCCESS".replace("//_", "/_"))))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new folder under the shared checkpoint folder
     and read back: later steps that read it several times scan the written

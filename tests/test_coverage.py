@@ -4,10 +4,13 @@ import json
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from runlens.operators import coverage as C
 from runlens.plans import coverage as plan
-from runlens.sources.templates import read_scenario_templates, rename_scenario_test
+from runlens.session import complete_runs
+from runlens.sources.templates import (read_scenario_templates, rename_in_document, rename_scenario_test,
+                                       write_scenario_templates)
 
 # Made-up templates of two groups.
 FIRST = """
@@ -169,6 +172,68 @@ def test_rename_round_trip_keeps_options(spark):
         map(key, read_scenario_templates(df).collect()))
 
 
+# Made-up template in which two archs share a list, and entries share options.
+SHARED = """
+defaults: {x86_64: {machine: 64bit, priority: 50, on: no, build: '0341', day: 2026-01-01, none: ~}}
+scenarios:
+  aarch64:
+    one: &list
+    - boot
+    - boot: &options {priority: 50, settings: {A: 'yes', B: yes}}
+  x86_64:
+    one: *list
+    two: ["boot", {boot: *options}, {<<: {boot: 5}}, boots]
+  s390x: {<<: {three: [boot]}}
+"""
+
+
+def test_rename_changes_nothing_else(spark, tmp_path):
+    edited = yaml.safe_load(rename_in_document(SHARED, "boot", "no", "x86_64"))
+    options = {"priority": 50, "settings": {"A": "yes", "B": True}}
+    expected = yaml.safe_load(SHARED)
+    expected["scenarios"]["x86_64"] = {"one": ["no", {"no": options}],
+                                       "two": ["no", {"no": options}, {"no": 5}, "boots"]}
+    assert edited == expected
+    assert rename_in_document(SHARED, "boot", "no", "riscv64") is None
+    df = spark.createDataFrame([(1, SHARED), (2, "a: [b"), (3, None)], "group_id bigint, template string")
+    rows = rename_scenario_test(df, "boot", "no", "s390x").collect()
+    assert [(r.group_id, r.renamed) for r in rows] == [(1, True), (2, False)]
+
+    # writing edited rows keeps the types of all values that the rows leave alone
+    entries = read_scenario_templates(df.where("group_id = 1")).withColumn(
+        "name", F.when(F.col("arch_key") == "x86_64", F.replace("name", F.lit("boots"), F.lit("halt")))
+        .otherwise(F.col("name")))
+    write_scenario_templates(entries, df.where("group_id = 1"), str(tmp_path / "templates"))
+    expected = yaml.safe_load(SHARED)
+    expected["scenarios"]["x86_64"]["two"][3] = "halt"
+    assert yaml.safe_load(spark.read.parquet(str(tmp_path / "templates")).first().template) == expected
+
+
+def test_chosen_suites_and_pairs(spark, two_groups):
+    suites = spark.createDataFrame([("both", 1, "cloud_"), ("both", 2, "cloud_"), ("second", 2, "cloud_")],
+                                   "suite string, group_id bigint, marker string")
+    pairs = spark.createDataFrame([("both", "second")] * 2, "left_suite string, right_suite string")
+    gaps = plan.suite_test_gaps(spark, two_groups, suites, pairs).collect()
+    assert [tuple(r) for r in gaps] == [("both", "second", "net", "right")]
+    probes = spark.createDataFrame([("both", "CIRRUS-Standard", "boot"), ("second", "CIRRUS-Standard", "boot")],
+                                   "suite string, flavor string, test string")
+    found = plan.coverage_exists(spark, two_groups, suites, probes).collect()
+    assert {r.suite: r.covered for r in found} == {"both": True, "second": False}
+
+
+def test_templates_are_parsed_once(spark, two_groups):
+    plan.coverage_distincts(spark, two_groups).collect()
+    runs = complete_runs(spark, "parsed_templates", last="hashes")
+    later = plan.unshared_tests(spark, two_groups)
+    assert later.count() and complete_runs(spark, "parsed_templates", last="hashes") == runs
+    assert "MapInPandas" not in later._jdf.queryExecution().toString()
+
+
+def test_suites_of_groups_with_gaps_between_ids(spark):
+    suites = spark.createDataFrame([("a", 1), ("c", 3), ("d", 9)], "suite string, group_id bigint")
+    assert [tuple(r) for r in plan.adjacent_pairs(suites).collect()] == [("a", "c"), ("c", "d")]
+
+
 def test_rename_plan_writes_new_table(spark, sf001):
     rows = plan.scenario_test_rename(spark, sf001).collect()
     assert rows and not any(r.name == "cloud_boot_smoke" and r.arch_key == "x86_64" for r in rows)
@@ -181,7 +246,6 @@ def test_template_scenarios_without_runs(spark, sf001):
 
 def test_template_round_trip(spark, sf001, tmp_path):
     from runlens.sources.tables import read_table
-    from runlens.sources.templates import write_scenario_templates
     templates = read_table(spark, sf001, "group_templates").where("template IS NOT NULL")
     before = read_scenario_templates(templates)
     out = str(tmp_path / "templates")

@@ -2,7 +2,7 @@
 
 from packaging.version import Version
 
-from runlens.operators.packages import outdated_packages, spec_bump_plan, spec_fields
+from runlens.operators.packages import outdated_packages, sort_text, spec_bump_plan, spec_fields
 
 # Made-up package files for the test.
 FILES = [
@@ -42,6 +42,7 @@ def test_outdated_and_plan(spark):
     assert rows == {"alpha": None, "beta": None, "delta": "unparsable_version",
                     "eps": "no_version", "zeta": "no_spec"}
     plan = {r.package: r for r in spec_bump_plan(outdated).collect()}
+    assert plan["eps"].reject == "no_version" and plan["eps"].new_spec_text is None
     a = plan["alpha"]
     assert a.new_source_url == "https://dl.example.org/alpha/alpha-1.10.tar.gz"
     assert (a.new_archive, a.old_archive) == ("alpha-1.10.tar.gz", "alpha-1.9.tar.gz")
@@ -53,3 +54,12 @@ def test_outdated_and_plan(spark):
     assert b.new_spec_text == (
         "Version: 2.0\nSource: https://dl.example.org/b/beta-%{version}.zip?x=1\n"
         "# Version: 2.0rc1 again\n")
+
+
+def test_versions_sort_as_texts():
+    versions = ["0", "0.0.1", "1.dev1", "1.0a1.dev2", "1a1", "1a2", "1a10", "1b1", "1rc1", "1", "1+abc", "1+abc.1",
+                "1+2", "1+10", "1.post1.dev1", "1.post1", "1.0.1", "1.9", "1.10", "1.10.1", "2.0rc1", "2", "10",
+                "20260101", "1!0.1"]
+    assert sorted(versions, key=Version) == versions
+    assert sorted(versions, key=sort_text) == versions
+    assert sort_text("1.0.0") == sort_text("v1") and sort_text("") is sort_text(None) is sort_text("15-SP6") is None
