@@ -33,11 +33,11 @@ def needle_usage(details: DataFrame, modules: DataFrame) -> DataFrame:
     last pass.  Files whose modules are all gone stay, with counts of 0."""
     used = details.select("module_id", F.explode(F.array_distinct("needles")).alias("filename")).where(
         F.col("filename").isNotNull())
-    linked = used.join(modules.select(F.col("id").alias("module_id"), "job_id", "result", "t_created"),
-                       "module_id", "left")
+    linked = used.join(modules.select(F.col("id").alias("module_id"), F.col("id").alias("found"), "job_id",
+                                      "result", "t_created"), "module_id", "left")
     passed = F.when(F.col("result") == "passed", F.col("t_created"))
     per_job = linked.groupBy("filename", "job_id").agg(
-        F.count("job_id").alias("modules"), F.count(F.when(F.col("result") == "failed", 1)).alias("failed"),
+        F.count("found").alias("modules"), F.count(F.when(F.col("result") == "failed", 1)).alias("failed"),
         F.max("t_created").alias("last_used"), F.max(passed).alias("last_passed"))
     return per_job.groupBy("filename").agg(
         F.sum("modules").alias("modules"), F.count("job_id").alias("jobs"),

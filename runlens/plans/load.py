@@ -6,7 +6,8 @@ partitioned by fate: ``fate=written`` is the clean table and
 ``fate=rejected`` its rejected rows, with the ``reason`` column that is
 NULL in the clean rows (read the clean table with its declared schema).
 A table whose exact repeats are dropped removes them among clean rows
-only, in the same single write.
+only, in the same single write.  The rejected rows of all tables then go to
+one quarantine table, ``<output>/quarantine``, which completes the load.
 ``output`` must not exist yet: the load writes a complete copy there and
 never deletes anything; ``ci_history_load`` gives every run its own
 folder, so a rerun replaces the job's output instead of appending to it.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators.load import LOAD_RULES, with_fate, with_reject_reason
 from runlens.schemas import TABLES
-from runlens.session import run_folder
+from runlens.session import complete_runs, run_folder
 from runlens.sources.tables import is_directory, read_table
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +46,7 @@ def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
         name = F.lit(rules.name).alias("table")
         seen.append(tables[rules.name].select(name, F.lit("in").alias("fate")))
         seen.append(spark.read.schema("fate string").parquet(base).select(name, "fate"))
+    _rejected_rows(spark, output).write.parquet(f"{output}/quarantine")
     rows = seen[0]
     for part in seen[1:]:
         rows = rows.unionByName(part)
@@ -66,6 +68,15 @@ def read_clean_table(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Rejected rows of every table: table, reason and the row as JSON."""
+    return spark.read.schema("table string, reason string, row string").parquet(f"{output}/quarantine")
+
+
+def latest_load(spark: SparkSession, folder: str) -> str | None:
+    """Where the newest complete load of a folder lies; loads that failed half-way are passed over."""
+    return next(reversed(complete_runs(spark, "ci_history_load", folder, last="quarantine")), None)
+
+
+def _rejected_rows(spark: SparkSession, output: str) -> DataFrame:
     parts = []
     for rules in LOAD_RULES:
         path = f"{output}/tables/{rules.name}/fate=rejected"

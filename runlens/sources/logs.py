@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runlens.session import written
+
 
 def read_job_logs(spark: SparkSession, path: str,
                   job_id_pattern: str = r"job_id=([0-9]+)") -> DataFrame:
     """Load log files as ordered lines ``(job_id, line_no, line)``.
 
-    Each file is read whole so its line order survives (text sources carry no
-    row position); ``line_no`` counts from 1.  The job id comes from the file
-    path through ``job_id_pattern``.  A single log must fit in one task.
+    ``line_no`` counts from 1.  The job id comes from the file path through
+    ``job_id_pattern``.  A long log is read in splits by several tasks: a
+    line's number is its place in its split plus the lines of the splits
+    before it, from a small table of one row per split.
     """
-    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), job_id_pattern, 1)
-                     .cast("bigint").alias("job_id"), "value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    return (files.select("job_id", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("job_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = written(
+        spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("row"),  # without gaps within a split
+                F.col("value").alias("line")), "log-lines")
+    splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1)
+                           .alias("shift"))
+    return lines.join(starts, ["file", "split"]).select(
+        F.regexp_extract("file", job_id_pattern, 1).cast("bigint").alias("job_id"),
+        (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def write_job_logs(lines: DataFrame, path: str) -> None:

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from runlens.operators.load import LOAD_RULES
-from runlens.plans.load import LOAD_COUNTS_SQL, load_ci_history, read_clean_table, read_quarantine
+from runlens.plans.load import (LOAD_COUNTS_SQL, ci_history_load, latest_load, load_ci_history, read_clean_table,
+                               read_quarantine)
 from tests.compare import assert_same, duck
 
 from .conftest import data_root
@@ -68,3 +69,19 @@ def test_load_counts_and_rejects(spark, folder, tmp_path):
         clean = read_clean_table(spark, out, name)
         assert clean.count() == written and clean.columns == spark.read.parquet(
             os.path.join(folder, name + ".parquet")).columns
+
+
+def test_half_finished_loads_are_passed_over(spark, sf0001, monkeypatch):
+    from runlens.plans import load
+    assert latest_load(spark, "no such folder") is None
+    ci_history_load(spark, sf0001)
+    complete = latest_load(spark, sf0001)
+
+    def fail(*args):
+        raise RuntimeError("the load stops here")
+
+    monkeypatch.setattr(load, "_rejected_rows", fail)
+    with pytest.raises(RuntimeError):
+        ci_history_load(spark, sf0001)
+    assert latest_load(spark, sf0001) == complete
+    assert read_clean_table(spark, complete, "test_runs").count() > 0

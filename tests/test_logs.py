@@ -91,3 +91,17 @@ def test_text_file_round_trip(spark, sf0001):
     write_job_logs(lines, out)
     back = read_job_logs(spark, out)
     assert sorted(back.collect()) == sorted(lines.collect())
+
+
+def test_long_log_is_read_in_splits(spark, tmp_path):
+    lines = {7: [f"line {i} é" if i % 5 else "" for i in range(4000)], 8: ["one\rtwo", "", "last"]}
+    for job_id, own in lines.items():
+        (tmp_path / f"job_id={job_id}.txt").write_text("\n".join(own) + "\n" * (job_id == 7), newline="")
+    (tmp_path / "job_id=9.txt").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_job_logs(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found) == sorted((job_id, i, line) for job_id, own in lines.items() for i, line in enumerate(own, 1))

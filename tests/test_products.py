@@ -88,3 +88,12 @@ def test_needle_lookup_reads_one_bucket(spark, folder, tmp_path):
     found = history.jobs_using_needle(spark, source, "a", history.write_needle_index(spark, source))
     assert [r.job_id for r in found.collect()] == [10]
     assert "PartitionFilters: [isnotnull(bucket" in found._jdf.queryExecution().toString()
+
+
+def test_screenshots_of_modules_without_a_job(spark):
+    from runlens.operators.modules import needle_usage
+    details = spark.createDataFrame([(1, ["a"]), (2, ["a"]), (5, ["b"])], "module_id bigint, needles array<string>")
+    modules = spark.createDataFrame([(1, None, "failed", T0), (2, 7, "passed", T0)],
+                                    "id bigint, job_id bigint, result string, t_created timestamp_ntz")
+    assert {tuple(r) for r in needle_usage(details, modules).collect()} == {
+        ("a", 2, 1, 1, T0, T0), ("b", 0, 0, 0, None, None)}
