@@ -23,8 +23,11 @@ LEAST_PAIRS = 8
 LEAST_GAIN = 0.01
 #: Pairs that one round can replace, as a power of two.
 ROUND_BITS = 14
-#: A stop never joins a letter or digit before it in one token.
-STOP_BEHIND = r"([\pL\pN])([.,;:!?])$"
+#: A stop never joins a letter or digit before it in one token.  Letters that the tokenizer
+#: turns into a letter and a mark would, so only those of these ranges are parted from it.
+STOP_BEHIND = r"([a-zA-Z0-9ß-öø-ÿа-яぁ-ゖ一-鿿])([.,;:!?])$"
+#: Distinct words whose ids a task remembers; then it starts anew.
+KNOWN_WORDS = 1 << 20
 #: Printable lower-case ASCII without apostrophes (contractions) and bars (special tokens), and
 #: what its words always fall into: letters, single digits and other characters.
 SIMPLE_WORD = r"^[!-&(-@\[-{}~]+$"
@@ -73,13 +76,18 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - ROUND_BITS)
 
 
-def rule_expansions(first_rule: int, rules: np.ndarray) -> list[bytes]:
-    """The ids behind each rule as little-endian 32-bit integers; rules use earlier ones only."""
-    made: list[bytes] = []
-    for a, b in rules.tolist():
-        made.append((made[a - first_rule] if a >= first_rule else a.to_bytes(4, "little"))
-                    + (made[b - first_rule] if b >= first_rule else b.to_bytes(4, "little")))
-    return made
+def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarray:
+    """The ids behind ``symbols``; only rules that stand under them are looked up."""
+    ids = symbols
+    while (inner := ids >= first_rule).any():
+        width = 1 + inner
+        ends = np.cumsum(width)
+        longer = np.empty(int(ends[-1]), np.uint32)
+        longer[ends[~inner] - 1] = ids[~inner]
+        pairs = rules[ids[inner] - np.uint32(first_rule)]
+        longer[ends[inner] - 2], longer[ends[inner] - 1] = pairs[:, 0], pairs[:, 1]
+        ids = longer
+    return ids
 
 
 def decode(shard: dict, start: int = 0, end: int | None = None) -> bytes:
@@ -95,51 +103,82 @@ def decode(shard: dict, start: int = 0, end: int | None = None) -> bytes:
                      dtype=np.int64)
     end = shard["n_tokens"] if end is None else end
     a, b = np.searchsorted(ends, [start, end - 1], side="right") if end > start else (0, -1)
-    made = rule_expansions(first, np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2))
-    covering = symbols[a:b + 1]
-    ids = b"".join([made[s - first] if s >= first else s.to_bytes(4, "little")
-                    for s in covering.tolist()])
+    ids = expand(symbols[a:b + 1], first, np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2))
     skip = start - (int(ends[a - 1]) if a else 0)
-    return ids[4 * skip:4 * (skip + end - start)]
+    return ids[skip:skip + end - start].tobytes()
 
 
-def _run_together(parts: pa.ListArray, chosen: pa.Array, ends: np.ndarray) -> pa.ListArray:
-    """The ids of the chosen parts, as one list between every two of ``ends``."""
-    taken = parts.take(chosen)
-    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[ends]), taken.flatten())
+class WordIds:
+    """The token ids of all words seen so far, each encoded once."""
 
+    def __init__(self, tokens: Tokenizer):
+        self.tokens = tokens
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 12, np.int32)
 
-def _encoder(tokenizer: str):
-    """Encodes a column of texts; what the tokenizer always parts is tokenized on its own, and
-    each distinct part once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    tokens = Tokenizer.from_str(tokenizer)
-
-    def part_ids(parts: pa.Array) -> pa.ListArray:
-        simple = pc.match_substring_regex(parts, SIMPLE_WORD).to_pylist()
-        words = parts.to_pylist()
-        # simple parts are what the tokenizer's other steps would hand to its model
-        others = iter(tokens.encode_batch_fast(
-            [word for word, plain in zip(words, simple) if not plain], add_special_tokens=False))
-        return pa.array([[t.id for t in tokens.model.tokenize(word)] if plain else next(others).ids
-                         for word, plain in zip(words, simple)], pa.list_(pa.uint32()))
-
-    def word_ids(words: pa.Array) -> pa.ListArray:
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Ids of new words: what the tokenizer always parts is encoded apart, each distinct part once."""
         parts = pc.ascii_split_whitespace(pc.if_else(
             pc.match_substring_regex(words, SIMPLE_WORD),
             pc.replace_substring_regex(words, SIMPLE_PARTS, r"\1 "),
             pc.replace_substring_regex(words, STOP_BEHIND, r"\1 \2")))
         each = parts.flatten().dictionary_encode()
-        return _run_together(part_ids(each.dictionary), each.indices, parts.offsets.to_numpy())
+        simple = pc.match_substring_regex(each.dictionary, SIMPLE_WORD)
+        tokenize = self.tokens.model.tokenize  # simple parts are what the other steps would hand to it
+        ids = [[t.id for t in tokenize(part)] for part in _texts(each.dictionary.filter(simple))]
+        ids += [own.ids for own in self.tokens.encode_batch_fast(
+            _texts(each.dictionary.filter(pc.invert(simple))), add_special_tokens=False)]
+        place = np.empty(len(ids), np.int64)
+        place[np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(ids))
+        taken = pa.array(ids, pa.list_(pa.uint32())).take(pa.array(place[each.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(taken.offsets.take(parts.offsets), taken.flatten())
+
+    def numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Each distinct word's number in :meth:`lists`."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self.numbers.clear()
+        n = len(self.numbers)
+        numbers = np.array([self.numbers.setdefault(word, len(self.numbers)) for word in _texts(words)], np.int64)
+        new = numbers >= n
+        if new.any():
+            lists = self._encode(words.filter(pa.array(new)))
+            start = int(self.ends[n]) if n else 0
+            ends = start + lists.offsets.to_numpy()
+            self.ids, self.ends = _room(self.ids, int(ends[-1])), _room(self.ends, n + len(ends))
+            self.ids[start:ends[-1]] = lists.flatten().to_numpy()
+            self.ends[n:n + len(ends)] = ends
+        return numbers
+
+    def lists(self) -> pa.ListArray:
+        n = len(self.numbers)
+        return pa.ListArray.from_arrays(pa.array(self.ends[:n + 1]), pa.array(self.ids[:self.ends[n]]))
+
+
+def _texts(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+
+
+def _room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with place for ``size`` ones."""
+    return values if size <= len(values) else np.r_[values, np.zeros(max(size, len(values)), values.dtype)]
+
+
+def _encoder(tokenizer: str):
+    """Encodes columns of texts word by word, with the ids that the tokenizer gives the whole text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    tokens = Tokenizer.from_str(tokenizer)
+    known = WordIds(tokens)
 
     def encode(texts: pa.Array) -> Iterator[bytes]:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token may be named
             texts = pc.ascii_lower(texts)
         words = pc.ascii_split_whitespace(texts)
         each = words.flatten().dictionary_encode()
+        numbers = known.numbers_of(each.dictionary)
+        taken = known.lists().take(pa.array(numbers[each.indices.to_numpy()]))
+        values = taken.flatten().to_numpy()
         ends = words.offsets.to_numpy()
-        ids = _run_together(word_ids(each.dictionary), each.indices, ends - ends[:1])
-        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+        ends = taken.offsets.to_numpy()[ends - ends[:1]].tolist()
         for a, b in zip(ends, ends[1:]):
             yield values[a:b].tobytes()
 
