@@ -16,45 +16,41 @@ from pyspark.sql import functions as F
 from runlens.session import written
 
 WHITE_SPACE = b" \t\n\v\f\r"
-#: A fingerprint's top bits name its range of quotients; ranges are merged in parallel.
-RANGE_BITS = 10
-#: The next bits are the quotient within the range, the lowest are the stored remainder.
+#: Fingerprints of a range, which one task merges, as a power of two.
+RANGE_SIZE_BITS = 16
+#: Below its range a fingerprint has its quotient, the lowest bits are the stored remainder.
 QUOTIENT_BITS = 12
-REMAINDER_BITS = 64 - RANGE_BITS - QUOTIENT_BITS
 
 
-def build_filters(fingerprints: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+def build_filters(fingerprints: np.ndarray, range_bits: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
     """Counting quotient filters of 64-bit fingerprints, one per range that has any.
 
-    A filter holds the number of remainders of each quotient, the remainders
-    in ascending order and their counts.  Quotient and remainder make up the
-    whole fingerprint, so nothing is lost.
+    The top ``range_bits`` of a fingerprint name its range.  A filter holds
+    the quotients in use, how many remainders each has, the remainders in
+    ascending order and their counts.  Quotient and remainder make up the
+    rest of the fingerprint, so nothing is lost.
     """
     values, counts = np.unique(fingerprints.astype(np.uint64), return_counts=True)
-    yield from _filters(values, counts)
+    low = np.uint64(64 - range_bits - QUOTIENT_BITS)
+    quotients = values >> low
+    cuts = np.flatnonzero(np.r_[True, _range(values[1:], range_bits) != _range(values[:-1], range_bits)][:len(values)])
+    for a, b in zip(cuts, [*cuts[1:], len(values)]):
+        used, lengths = np.unique(quotients[a:b], return_counts=True)
+        yield (int(_range(values[a:a + 1], range_bits)[0]), used.tobytes(), lengths.astype(np.uint32).tobytes(),
+               (values[a:b] & np.uint64((1 << int(low)) - 1)).tobytes(), counts[a:b].astype(np.int64).tobytes())
 
 
-def _filters(values: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    ranges = values >> np.uint64(64 - RANGE_BITS)
-    quotients = (values >> np.uint64(REMAINDER_BITS)) & np.uint64((1 << QUOTIENT_BITS) - 1)
-    remainders = values & np.uint64((1 << REMAINDER_BITS) - 1)
-    starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]]) if len(values) else []
-    for a, b in zip(starts, [*starts[1:], len(values)]):
-        lengths = np.bincount(quotients[a:b].astype(np.int64), minlength=1 << QUOTIENT_BITS)
-        yield (int(ranges[a]), lengths.astype(np.uint32).tobytes(),
-               remainders[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes())
+def _range(values: np.ndarray, range_bits: int) -> np.ndarray:
+    return values >> np.uint64(64 - range_bits) if range_bits else values * np.uint64(0)
 
 
-def merge_filters(number: int, filters: Iterable[tuple[bytes, bytes, bytes]]
+def merge_filters(filters: Iterable[tuple[bytes, bytes, bytes, bytes]], range_bits: int
                   ) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints and summed counts of one range's filters, in ascending order."""
     values, counts = [], []
-    for lengths, remainders, n in filters:
-        quotients = np.repeat(np.arange(1 << QUOTIENT_BITS, dtype=np.uint64),
-                              np.frombuffer(lengths, np.uint32))
-        values.append((np.uint64(number) << np.uint64(64 - RANGE_BITS))
-                      | (quotients << np.uint64(REMAINDER_BITS))
-                      | np.frombuffer(remainders, np.uint64))
+    for quotients, lengths, remainders, n in filters:
+        values.append(np.repeat(np.frombuffer(quotients, np.uint64), np.frombuffer(lengths, np.uint32))
+                      << np.uint64(64 - range_bits - QUOTIENT_BITS) | np.frombuffer(remainders, np.uint64))
         counts.append(np.frombuffer(n, np.int64))
     merged, at = np.unique(np.concatenate(values), return_inverse=True)
     sums = np.zeros(len(merged), np.int64)
@@ -82,32 +78,32 @@ def _plain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pa.array(plain, pa.binary())], ["fingerprint", "plain"])
 
 
-def _filter_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One set of filters for the whole partition; 8 bytes are held per row."""
-    own = [batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64) for batch in batches]
-    rows = list(build_filters(np.concatenate(own))) if own else []
-    if rows:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column) for column in zip(*rows)],
-            ["range", "lengths", "remainders", "counts"])
-
-
-def _repeated(filters: pd.DataFrame) -> pd.DataFrame:
-    values, counts = merge_filters(
-        int(filters["range"].iloc[0]),
-        zip(filters["lengths"], filters["remainders"], filters["counts"]))
-    return pd.DataFrame({"fingerprint": values[counts > 1].view(np.int64)})
-
-
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Values of the column ``fingerprint`` that occur more than once.
 
     Each partition sends its filters, sorted and counted, instead of its
     rows; a value that fills a third of the table arrives once per partition.
+    The number of ranges follows the number of rows.
     """
+    range_bits = (fingerprints.count() >> RANGE_SIZE_BITS).bit_length()
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One set of filters for the whole partition; 8 bytes are held per row."""
+        own = [batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64) for batch in batches]
+        rows = list(build_filters(np.concatenate(own), range_bits)) if own else []
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in zip(*rows)],
+                ["range", "quotients", "lengths", "remainders", "counts"])
+
+    def repeated(filters: pd.DataFrame) -> pd.DataFrame:
+        values, counts = merge_filters(
+            zip(filters["quotients"], filters["lengths"], filters["remainders"], filters["counts"]), range_bits)
+        return pd.DataFrame({"fingerprint": values[counts > 1].view(np.int64)})
+
     return (fingerprints.select("fingerprint")
-            .mapInArrow(_filter_batches, "range long, lengths binary, remainders binary, counts binary")
-            .groupBy("range").applyInPandas(_repeated, "fingerprint long"))
+            .mapInArrow(build, "range long, quotients binary, lengths binary, remainders binary, counts binary")
+            .groupBy("range").applyInPandas(repeated, "fingerprint long"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
