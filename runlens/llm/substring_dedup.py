@@ -24,6 +24,10 @@ from runlens.session import run_folder, written
 
 #: Consecutive documents of a task that make up a chunk.
 CHUNK_ROWS = 1024
+#: A text of more bytes is a chunk of its own.
+LONG_TEXT = 1 << 17
+#: Bytes of text in a bucket of chunks, which one task reads, and behind a part of the questions.
+BUCKET_BYTES = 1 << 26
 #: Rows of the count-min sketch, each with its own odd multiplier.
 SKETCH_ROWS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _MULTIPLIERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -146,15 +150,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     every window once with the smallest id that has it.
     """
     spark = docs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
     part_bits = max(1, (n_parts - 1).bit_length())
     # A table in buckets of whole chunks: the passes below join answers without moving texts.
     name = f"passages_{uuid.uuid4().hex}"
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                 F.floor(F.monotonically_increasing_id() / CHUNK_ROWS).alias("chunk"))
+                 F.monotonically_increasing_id().alias("row"))
+     .select("doc_id", "text", F.when(F.octet_length("text") > LONG_TEXT, -1 - F.col("row"))
+             .otherwise(F.floor(F.col("row") / CHUNK_ROWS)).alias("chunk"))
      .write.bucketBy(n_parts, "chunk").option("path", run_folder(spark, "passages")).saveAsTable(name))
     texts = spark.table(name)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spark.sql(f"DROP TABLE {name}")  # leaves the catalog; its files and this plan stay
     counter_bits = max(part_bits, (size // 2).bit_length())
 
     def sketch(own: pa.Table) -> pa.Table:
