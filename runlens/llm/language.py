@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 #: Texts learned from for each language, and the passage taken from each.
 ROWS_PER_LANGUAGE, PASSAGE = 400, 400
+#: Parts of a language's labelled texts that are sampled apart.
+BUCKETS = 64
 #: Hidden units of each direction, and bytes that the network reads in one go.
 UNITS, SPAN = 8, 128
 #: Spans read side by side.
 LANES = 2048
 STEPS, BATCH, RATE = 300, 128, 0.02
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -143,20 +143,26 @@ def _held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_languages(docs: DataFrame, seed: int = 42) -> tuple[list[str], dict[str, np.ndarray]]:
+def fit_languages(docs: DataFrame, seed: int = 42, texts_each: int = ROWS_PER_LANGUAGE,
+                  passage: int = PASSAGE) -> tuple[list[str], dict[str, np.ndarray]]:
     """Languages, and weights learned from a sample of the labelled texts that are not held out.
 
     Held out are the documents whose id, as text, has a CRC-32 of 2 modulo 4.
-    The sample is bounded: ``ROWS_PER_LANGUAGE`` texts of each language, and
-    of each a passage of ``PASSAGE`` characters at a place that its hash picks.
+    The sample is bounded: ``texts_each`` texts of each language, and of each
+    a ``passage`` of so many characters at a place that its hash picks.  A
+    language's texts are dealt to buckets, which are cut to that size before
+    they meet, so one language may fill the table.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    start = F.pmod(order, F.greatest(F.length("text") - PASSAGE, F.lit(1))) + 1
+    start = F.pmod(order, F.greatest(F.length("text") - passage, F.lit(1))) + 1
     rows = (docs.filter(~_held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
-            .select("lang", "doc_id", F.expr("text").substr(start.cast("int"), F.lit(PASSAGE)).alias("passage"))
-            .withColumn("n", F.row_number().over(
-                Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "passage")))
-            .filter(F.col("n") <= ROWS_PER_LANGUAGE).orderBy("lang", "n").collect())
+            .select("lang", "doc_id", F.expr("text").substr(start.cast("int"), F.lit(passage)).alias("passage"))
+            .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
+            .withColumn("bucket", F.pmod(F.hash("order"), F.lit(BUCKETS))))
+    for key in (["lang", "bucket"], ["lang"]):
+        rows = rows.withColumn("n", F.row_number().over(
+            Window.partitionBy(*key).orderBy("order", "passage"))).filter(F.col("n") <= texts_each)
+    rows = rows.orderBy("lang", "n").collect()
     languages = sorted({row["lang"] for row in rows})
     number = {lang: i for i, lang in enumerate(languages)}
     texts, labels = [r["passage"].encode() for r in rows], [number[r["lang"]] for r in rows]
@@ -183,7 +189,7 @@ def predict_languages(docs: DataFrame, columns: list[str] | None = None) -> Data
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = pc.fill_null(part["text"], "").to_pylist()
-                lettered = [bool(languages and _LETTER.search(t)) for t in texts]
+                lettered = [bool(languages) and any(map(str.isalpha, t)) for t in texts]
                 found = pooled([t.encode() if ok else b"" for t, ok in zip(texts, lettered)],
                                weights) if any(lettered) else np.zeros((len(texts), 1))
                 yield pa.RecordBatch.from_arrays([
