@@ -59,6 +59,24 @@ NOTICES += [
         "cc-by-sa": ["sharealike", "share alike"],
         "cc-by-nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"],
     }.items() for terms in spellings]
+# Creative Commons licences with two further terms
+NOTICES += [
+    (label, wording, [wording]) for label, wordings in {
+        "cc-by-nc-sa": ["cc by nc sa", "attribution noncommercial sharealike", "attribution non commercial share alike"],
+        "cc-by-nc-nd": ["cc by nc nd", "attribution noncommercial noderivatives", "attribution noncommercial noderivs"],
+    }.items() for wording in wordings]
+# the titles of the GNU licences, which head the licence texts themselves
+NOTICES += [
+    (label, title, [title]) for label, title in {
+        "gpl-2.0": "gnu general public license version 2", "gpl-3.0": "gnu general public license version 3",
+        "lgpl": "gnu lesser general public license", "agpl": "gnu affero general public license"}.items()]
+# one-line notices in source files; further words such as "or later" may follow
+NOTICES += [
+    (label, f"spdx license identifier {name}", [f"spdx license identifier {name}"]) for label, name in {
+        "mit": "mit", "apache-2.0": "apache 2 0", "gpl-2.0": "gpl 2 0", "gpl-3.0": "gpl 3 0", "lgpl": "lgpl",
+        "agpl": "agpl", "bsd": "bsd", "isc": "isc", "mpl-2.0": "mpl 2 0", "unlicense": "unlicense",
+        "cc-by": "cc by", "cc-by-nc": "cc by nc", "cc-by-sa": "cc by sa", "cc-by-nd": "cc by nd",
+        "cc-by-nc-sa": "cc by nc sa", "cc-by-nc-nd": "cc by nc nd"}.items()]
 #: Indexed words of a notice, and how many of them must agree on its place.
 RARE_WORDS, AGREEING = 4, 2
 
