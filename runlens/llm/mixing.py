@@ -76,7 +76,8 @@ def with_copies(docs: DataFrame, columns: list[str] | None = None, seed: int = 4
     """
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("document"), "source",
-        F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"))
+        F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"),
+        F.xxhash64("text").alias("hash"))
     sized = (sized.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
              .withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
              .withColumn("size_class", F.when(F.col("part") % 2 == 0, F.col("size_class"))
@@ -93,7 +94,7 @@ def with_copies(docs: DataFrame, columns: list[str] | None = None, seed: int = 4
              .join(steps, F.col("source").eqNullSafe(F.col("of")))
              .select(F.col("source").alias("of"), F.col("size_class").alias("of_class"),
                      F.col("part").alias("of_part"), "before", "source_size", "target", "step"))
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy("size", "id"))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("size", "id", "hash"))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT))
     return (
         sized.withColumn("rank", rank)
