@@ -21,6 +21,8 @@ BLOCK_ITEMS = 20_000
 SAMPLED, AGREEMENT = 2, 0.5
 #: Longest walk over a window; edits leave less and less of a longer one equal.
 WALK_STEPS = 24
+#: Shorter benchmark items are not looked for.
+LEAST_WORDS = 5
 #: Share of edited passages that sampling should find.
 TARGET_RECALL = 0.98
 #: Words of an item are marked in so many bits, to count those that a window shares with it.
@@ -92,7 +94,7 @@ class Matcher:
         repeats = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - AGREEMENT ** SAMPLED))
         sizes: dict[int, list[Item]] = defaultdict(list)
         for item_id, words in split:
-            if words:
+            if len(words) >= LEAST_WORDS:
                 places: dict[int, int] = defaultdict(int)
                 for i, word in enumerate(words):
                     places[number[word]] |= 1 << i
@@ -203,8 +205,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None
     item leaks if some run of the text's words is within an edit distance of
     (1 - ``similarity``) times the item's words; case and punctuation do not
     count.  Each leaked item is named once per text with its fewest edits.
-    Null texts have no leaks, items without words never leak, and repeated
-    items are separate ones.
+    Null texts have no leaks, and repeated items are separate ones.  Items of
+    fewer than ``LEAST_WORDS`` words stand in ordinary prose and never leak.
 
     Windows of an item's size are candidates where enough of their words occur
     in the benchmark at all, which no leak fails.  They are embedded so that
