@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.session import written
 
-
-#: Letters of scripts without spaces between words; each counts as a word.
+#: Letters of writing systems without spaces between words; each counts as a word.
 UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 
 

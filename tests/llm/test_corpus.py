@@ -25,7 +25,7 @@ def test_languages(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, ALPHABETS[lang], rng.randint(5, 60)), lang, "kept")
             for i in range(200) for lang in [rng.choice(list(ALPHABETS))]]
-    rows += [(200, None, "one", ""), (201, "12 34 !", "two", ""), (202, "", None, ""),
+    rows += [(200, None, "one", ""), (201, "12 34 ! \u00b2 \u00bd \u2167", "two", ""), (202, "", None, ""),
              (203, words(rng, ALPHABETS["two"], 5000), None, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
     found = {r.document.doc_id: r for r in language.predict_languages(docs).collect()}
@@ -133,6 +133,17 @@ def test_licenses(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and found[1].score > 0.9
 
 
+def test_titles_and_identifiers(spark):
+    texts = {"// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+             "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "lgpl",
+             "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl,gpl-3.0",
+             "This file is CC BY-NC-SA 4.0.": "cc-by,cc-by-nc-sa",
+             "The committee granted the public a license to attribution of version 3 of mit software.": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(texts.values())
+
+
 def test_published_license_notices(spark):
     header = """
      * This program is free software{} you can redistribute it and/or modify
@@ -151,7 +162,7 @@ def test_published_license_notices(spark):
         header.format(":", "Affero ", ", either", 3, later): "agpl",
         deed.format(" 4.0 International"): "cc-by",
         deed.format("-NonCommercial 4.0 International"): "cc-by-nc",
-        deed.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc",
+        deed.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc,cc-by-nc-sa",
         deed.format("-ShareAlike 3.0 Unported"): "cc-by-sa",
         deed.format("-NoDerivatives 4.0 International"): "cc-by-nd",
         "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
@@ -159,7 +170,7 @@ def test_published_license_notices(spark):
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(docs).collect()}
-    assert [[x for x in found[i] if x != "gpl"] for i in range(len(texts))] == [[x] for x in texts.values()]
+    assert [[x for x in found[i] if x != "gpl"] for i in range(len(texts))] == [x.split(",") for x in texts.values()]
 
 
 def test_quotations(spark):
@@ -221,6 +232,32 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in found)
 
 
+def test_mix_of_repeated_ids_does_not_depend_on_order(spark):
+    rows = [(i % 3, f"word{i}", "a") for i in range(60)]
+    mixes = [sorted(r.text for r in mixing.mix_sources(spark.createDataFrame(
+        own, "doc_id long, text string, source string")).collect()) for own in (rows, rows[::-1])]
+    assert mixes[0] == mixes[1]
+
+
+def test_short_items_are_ordinary_prose(spark):
+    docs = spark.createDataFrame([(1, "oh yes it is, and one two three four five")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "One two three four five.")], "item_id long, text string")
+    row = decontamination.find_leaks(docs, items).first()
+    assert [(leak.item_id, leak.edits) for leak in row.leaks] == [(2, 0)]
+
+
+def test_letters_that_gain_a_mark_keep_their_stop(spark):
+    """Every letter and sign before stops, as the tokenizer reads the whole text."""
+    path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(c) for c in range(33, 0x30000) if not 0xD800 <= c < 0xE000 and (c < 0x3400 or c % 97 == 0
+                                                                                or 0xFA00 < c < 0xFB50)]
+    texts = [" ".join(f"a{c}. {c}, x{c}{c};" for c in letters[i:i + 50]) for i in range(0, len(letters), 50)]
+    encode, _ = token_files._encoder(path.read_text("utf-8"))
+    wanted = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    for text, ids, own in zip(texts, encode(pa.array(texts)), wanted):
+        assert np.frombuffer(ids, np.uint32).tolist() == own.ids, text
+
+
 def test_token_files(spark, tmp_path):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(8)

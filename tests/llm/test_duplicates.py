@@ -37,7 +37,9 @@ def docs(spark):
     return frame(spark, made_up_texts()).repartition(5).cache()
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("range_bits", [16, 2])
+def test_exact_duplicates(docs, monkeypatch, range_bits):
+    monkeypatch.setattr(exact_dedup, "RANGE_SIZE_BITS", range_bits)
     found = {r.doc_id: r for r in exact_dedup.exact_duplicates(docs).collect()}
     groups = {}
     for row in docs.collect():
@@ -57,17 +59,18 @@ def test_exact_duplicates_keep_one_of_repeated_rows(spark):
     assert exact_dedup.exact_duplicates(rows).filter("kept").count() == 1
 
 
-def test_quotient_filters_merge_without_loss():
+@pytest.mark.parametrize("bits", [0, 3, 10])
+def test_quotient_filters_merge_without_loss(bits):
     import numpy as np
     values = np.random.default_rng(1).integers(0, 1 << 63, 500, dtype=np.uint64)
     parts = [np.r_[values, values[:50]], values[:100]]
     ranges = {}
     for part in parts:
-        for number, *own in exact_dedup.build_filters(part):
+        for number, *own in exact_dedup.build_filters(part, bits):
             ranges.setdefault(number, []).append(own)
     counts = {}
-    for number, filters in ranges.items():
-        counts |= dict(zip(*(x.tolist() for x in exact_dedup.merge_filters(number, filters))))
+    for filters in ranges.values():
+        counts |= dict(zip(*(x.tolist() for x in exact_dedup.merge_filters(filters, bits))))
     assert counts == {v: 1 + (i < 50) + (i < 100) for i, v in enumerate(values.tolist())}
 
 
@@ -138,14 +141,15 @@ def test_single_lines_and_short_texts(spark):
 
 
 def test_repeated_passages(docs, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "CHUNK_ROWS", 7)
+    for name, size in {"CHUNK_ROWS": 7, "LONG_TEXT": 200, "BUCKET_BYTES": 3000}.items():
+        monkeypatch.setattr(substring_dedup, name, size)
     width, first, order = 6, {}, sorted(docs.collect(), key=lambda r: r.doc_id)
     for row in order:
         words = (row.text or "").split()
         for start in range(len(words) - width + 1):
             first.setdefault(tuple(words[start:start + width]), row.doc_id)
     found = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(docs, width).collect()}
-    assert len(found) == len(order)
+    assert len(found) == len(order) and not docs.sparkSession.catalog.listTables()
     for row in order:
         words, gone = (row.text or "").split(), set()
         for start in range(len(words) - width + 1):
