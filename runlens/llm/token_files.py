@@ -27,7 +27,9 @@ ROUND_BITS = 14
 #: turns into a letter and a mark would, so only those of these ranges are parted from it.
 STOP_BEHIND = r"([a-zA-Z0-9ß-öø-ÿа-яぁ-ゖ一-鿿])([.,;:!?])$"
 #: Distinct words whose ids a task remembers; then it starts anew.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
+#: Texts encoded at a time.
+TEXTS_AT_ONCE = 1000
 #: Printable lower-case ASCII without apostrophes (contractions) and bars (special tokens), and
 #: what its words always fall into: letters, single digits and other characters.
 SIMPLE_WORD = r"^[!-&(-@\[-{}~]+$"
@@ -169,7 +171,11 @@ def _encoder(tokenizer: str):
     tokens = Tokenizer.from_str(tokenizer)
     known = WordIds(tokens)
 
-    def encode(texts: pa.Array) -> Iterator[bytes]:
+    def encode(column: pa.Array) -> Iterator[bytes]:
+        for at in range(0, len(column), TEXTS_AT_ONCE):
+            yield from encode_some(column.slice(at, TEXTS_AT_ONCE))
+
+    def encode_some(texts: pa.Array) -> Iterator[bytes]:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token may be named
             texts = pc.ascii_lower(texts)
         words = pc.ascii_split_whitespace(texts)
