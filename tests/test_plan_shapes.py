@@ -23,6 +23,7 @@ JOBS = [(module, name, fn) for module in (actions, attempts, cloud, coverage, du
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        and inspect.signature(fn).return_annotation == "DataFrame"
         and all(p.default is not inspect.Parameter.empty
                 for p in list(inspect.signature(fn).parameters.values())[2:])]
 
