@@ -29,7 +29,7 @@ STOP_BEHIND = r"([a-zA-Z0-9ß-öø-ÿа-яぁ-ゖ一-鿿])([.,;:!?])$"
 #: Distinct words whose ids a task remembers; then it starts anew.
 KNOWN_WORDS = 1 << 18
 #: Texts encoded at a time.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 2500
 #: Printable lower-case ASCII without apostrophes (contractions) and bars (special tokens), and
 #: what its words always fall into: letters, single digits and other characters.
 SIMPLE_WORD = r"^[!-&(-@\[-{}~]+$"
