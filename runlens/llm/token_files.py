@@ -23,17 +23,23 @@ LEAST_PAIRS = 8
 LEAST_GAIN = 0.01
 #: Pairs that one round can replace, as a power of two.
 ROUND_BITS = 14
+#: Lower-case letters that normalisation leaves alone, and capitals that become one of them.
+LETTERS, CAPITALS = "a-zß-öø-ÿа-яぁ-ゖ一-鿿", "À-ÖØ-ÞА-Я"
 #: A stop never joins a letter or digit before it in one token.  Letters that the tokenizer
 #: turns into a letter and a mark would, so only those of these ranges are parted from it.
-STOP_BEHIND = r"([a-zA-Z0-9ß-öø-ÿа-яぁ-ゖ一-鿿])([.,;:!?])$"
+STOP_BEHIND = rf"([A-Z0-9{LETTERS}])([.,;:!?])$"
 #: Distinct words whose ids a task remembers; then it starts anew.
 KNOWN_WORDS = 1 << 18
 #: Texts encoded at a time.
 TEXTS_AT_ONCE = 2500
-#: Printable lower-case ASCII without apostrophes (contractions) and bars (special tokens), and
+#: Such letters and printable ASCII without apostrophes (contractions) and bars (special tokens), and
 #: what its words always fall into: letters, single digits and other characters.
-SIMPLE_WORD = r"^[!-&(-@\[-{}~]+$"
-SIMPLE_PARTS = r"([a-z]+|[0-9]|[^a-z0-9]+)"
+SIMPLE_WORD = rf"^[!-&(-@\[-`{{}}~{LETTERS}{CAPITALS}]+$"
+SIMPLE_PARTS = rf"([{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+)"
+#: The model reads bytes as characters: those that Latin-1 prints as such, the others from U+0100 on.
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+BYTE_LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+BYTE_LETTERS[ord("\n")] = ord("\n")  # stands between parts
 FILE_SCHEMA = ("shard long, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens long, "
                "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
@@ -122,17 +128,24 @@ class WordIds:
         """Ids of new words: what the tokenizer always parts is encoded apart, each distinct part once."""
         parts = pc.ascii_split_whitespace(pc.if_else(
             pc.match_substring_regex(words, SIMPLE_WORD),
-            pc.replace_substring_regex(words, SIMPLE_PARTS, r"\1 "),
+            pc.replace_substring_regex(pc.utf8_lower(words), SIMPLE_PARTS, r"\1 "),
             pc.replace_substring_regex(words, STOP_BEHIND, r"\1 \2")))
         each = parts.flatten().dictionary_encode()
         simple = pc.match_substring_regex(each.dictionary, SIMPLE_WORD)
         tokenize = self.tokens.model.tokenize  # simple parts are what the other steps would hand to it
-        ids = [[t.id for t in tokenize(part)] for part in _texts(each.dictionary.filter(simple))]
-        ids += [own.ids for own in self.tokens.encode_batch_fast(
-            _texts(each.dictionary.filter(pc.invert(simple))), add_special_tokens=False)]
-        place = np.empty(len(ids), np.int64)
-        place[np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(ids))
-        taken = pa.array(ids, pa.list_(pa.uint32())).take(pa.array(place[each.indices.to_numpy()]))
+        known = np.frombuffer("\n".join(_texts(each.dictionary.filter(simple))).encode(), np.uint8)
+        ids, ends = [], [0]
+        for part in BYTE_LETTERS[known].tobytes().decode("utf-16-le").split("\n") if len(known) else ():
+            ids += [token.id for token in tokenize(part)]
+            ends.append(len(ids))
+        for own in self.tokens.encode_batch_fast(
+                _texts(each.dictionary.filter(pc.invert(simple))), add_special_tokens=False):
+            ids += own.ids
+            ends.append(len(ids))
+        place = np.empty(len(ends) - 1, np.int64)
+        place[np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(place))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
+        taken = lists.take(pa.array(place[each.indices.to_numpy()]))
         return pa.ListArray.from_arrays(taken.offsets.take(parts.offsets), taken.flatten())
 
     def numbers_of(self, words: pa.Array) -> np.ndarray:
@@ -168,6 +181,7 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
 def _encoder(tokenizer: str):
     """Encodes columns of texts word by word, with the ids that the tokenizer gives the whole text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this process left
     tokens = Tokenizer.from_str(tokenizer)
     known = WordIds(tokens)
 
