@@ -140,6 +140,12 @@ def step_duration_stats(lines: DataFrame, line_range: int = LINE_RANGE) -> DataF
                  F.max("seconds").alias("max_seconds")))
 
 
+def message(line: str) -> Column:
+    """A log line without its time stamp, with numbers as ``#`` and white space as single blanks."""
+    text = F.regexp_replace(line, r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[^\]]*\]", "")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, "[0-9]+", "#"), r"[\x09-\x0D ]+", " "))
+
+
 def failure_signatures(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Log lines grouped by their text without time stamp, numbers and spacing: lines, jobs,
     failed jobs and their share.
@@ -147,9 +153,7 @@ def failure_signatures(logs: DataFrame, runs: DataFrame) -> DataFrame:
     Lines are counted per signature and job first, so a message that every
     run logs is combined by many tasks.
     """
-    text = F.regexp_replace("line", r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[^\]]*\]", "")
-    text = F.trim(F.regexp_replace(F.regexp_replace(text, "[0-9]+", "#"), r"[\x09-\x0D ]+", " "))
-    per_job = (logs.select(text.alias("signature"), "job_id").where("signature != ''")
+    per_job = (logs.select(message("line").alias("signature"), "job_id").where("signature != ''")
                .groupBy("signature", "job_id").agg(F.count("*").alias("lines")))
     failed = runs.where(F.col("result") == "failed").select(F.col("id").alias("job_id"), F.lit(1).alias("failed"))
     return (per_job.join(failed, "job_id", "left").groupBy("signature")
