@@ -30,8 +30,8 @@ LETTERS, CAPITALS = "a-zß-öø-ÿа-яぁ-ゖ一-鿿", "À-ÖØ-ÞА-Я"
 STOP_BEHIND = rf"([A-Z0-9{LETTERS}])([.,;:!?])$"
 #: Distinct words whose ids a task remembers; then it starts anew.
 KNOWN_WORDS = 1 << 18
-#: Texts encoded at a time.
-TEXTS_AT_ONCE = 2500
+#: Texts are encoded together up to about this size.
+BYTES_AT_ONCE = 16 << 20
 #: Such letters and printable ASCII without apostrophes (contractions) and bars (special tokens), and
 #: what its words always fall into: letters, single digits and other characters.
 SIMPLE_WORD = rf"^[!-&(-@\[-`{{}}~{LETTERS}{CAPITALS}]+$"
@@ -186,8 +186,10 @@ def _encoder(tokenizer: str):
     known = WordIds(tokens)
 
     def encode(column: pa.Array) -> Iterator[bytes]:
-        for at in range(0, len(column), TEXTS_AT_ONCE):
-            yield from encode_some(column.slice(at, TEXTS_AT_ONCE))
+        part = np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield from encode_some(column.slice(a, b - a))
 
     def encode_some(texts: pa.Array) -> Iterator[bytes]:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token may be named
