@@ -21,9 +21,14 @@ from pyspark.sql import functions as F
 
 from runlens.operators.load import LOAD_RULES, with_fate, with_reject_reason
 from runlens.schemas import TABLES
-from runlens.session import complete_runs, run_folder
+from runlens.session import complete_runs, partitions_for, run_folder, settings
 from runlens.sources.tables import is_directory, read_table
 
+#: Adaptive execution joins small shuffle partitions up to this size.  Sorted and
+#: de-duplicated rows take many times the memory of the compressed ones.
+SHUFFLE_BYTES = 16 << 20
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         return is_directory(spark, path)
@@ -35,9 +40,19 @@ def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Check and write every table; returns the per-table count report.
 
     The report is one aggregation over the inputs and the written fates of
-    all tables, so counting costs one job that reads no data columns.
+    all tables, so counting costs one job that reads no data columns.  The
+    number of shuffle partitions follows the rows, so the memory of a task
+    does not grow with the tables.
     """
     tables = {r.name: read_table(spark, folder, r.name) for r in LOAD_RULES}
+    with settings(spark, {
+            "spark.sql.shuffle.partitions": partitions_for(*tables.values()),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+            "spark.sql.maxConcurrentOutputFileWriters": 2}):  # both fates at once, without sorting by fate
+        return _load(spark, tables, output)
+
+
+def _load(spark: SparkSession, tables: dict[str, DataFrame], output: str) -> DataFrame:
     seen = []
     for rules in LOAD_RULES:
         checked = with_reject_reason(tables[rules.name], rules, tables)

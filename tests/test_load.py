@@ -6,9 +6,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from runlens import session
 from runlens.operators.load import LOAD_RULES
+from runlens.plans import load
 from runlens.plans.load import (LOAD_COUNTS_SQL, ci_history_load, latest_load, load_ci_history, read_clean_table,
                                read_quarantine)
+from runlens.schemas import TABLES
 from tests.compare import assert_same, duck
 
 from .conftest import data_root
@@ -72,7 +75,6 @@ def test_load_counts_and_rejects(spark, folder, tmp_path):
 
 
 def test_half_finished_loads_are_passed_over(spark, sf0001, monkeypatch):
-    from runlens.plans import load
     assert latest_load(spark, "no such folder") is None
     ci_history_load(spark, sf0001)
     complete = latest_load(spark, sf0001)
@@ -85,3 +87,24 @@ def test_half_finished_loads_are_passed_over(spark, sf0001, monkeypatch):
         ci_history_load(spark, sf0001)
     assert latest_load(spark, sf0001) == complete
     assert read_clean_table(spark, complete, "test_runs").count() > 0
+
+
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    rows = {"run_settings": [(job, f"KEY{n}", str(job)) for job in range(400) for n in (1, 2, 3, 3)],
+            "test_runs": [(job, *[None] * 15) for job in range(400)]}
+    for rules in LOAD_RULES:
+        spark.createDataFrame(rows.get(rules.name, []), TABLES[rules.name]).write.parquet(
+            f"{tmp_path}/in/{rules.name}.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(load, "SHUFFLE_BYTES", 1000, raising=False)
+    own = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+           "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+    before = dict(spark.conf.getAll)
+    with session.settings(spark, own):
+        report = load_ci_history(spark, f"{tmp_path}/in", f"{tmp_path}/out").where("table = 'run_settings'").first()
+    assert dict(spark.conf.getAll) == before
+    assert tuple(report) == ("run_settings", 1600, 1200, 0, 400)
+    files = os.listdir(f"{tmp_path}/out/tables/run_settings/fate=written")
+    sizes = [pq.read_metadata(f"{tmp_path}/out/tables/run_settings/fate=written/{f}").num_rows
+             for f in files if f.endswith(".parquet")]
+    assert sum(sizes) == 1200 and max(sizes) <= 250
