@@ -27,6 +27,8 @@ from runlens.sources.tables import is_directory, read_table
 #: Adaptive execution joins small shuffle partitions up to this size.  Sorted and
 #: de-duplicated rows take many times the memory of the compressed ones.
 SHUFFLE_BYTES = 16 << 20
+#: Bytes of a table's files that one task reads: its keys are combined before they are shuffled.
+SCAN_BYTES = 8 << 20
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,13 +43,14 @@ def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     The report is one aggregation over the inputs and the written fates of
     all tables, so counting costs one job that reads no data columns.  The
-    number of shuffle partitions follows the rows, so the memory of a task
-    does not grow with the tables.
+    number of tasks follows the rows, so the memory of a task does not grow
+    with the tables.
     """
     tables = {r.name: read_table(spark, folder, r.name) for r in LOAD_RULES}
     with settings(spark, {
             "spark.sql.shuffle.partitions": partitions_for(*tables.values()),
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+            "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
             "spark.sql.maxConcurrentOutputFileWriters": 2}):  # both fates at once, without sorting by fate
         return _load(spark, tables, output)
 
