@@ -280,6 +280,19 @@ def test_token_files(spark, tmp_path):
         assert token_files.decode(shard, a, b) == whole[4 * a:4 * b]
 
 
+def test_later_tasks_of_a_process_know_the_parts_of_words(monkeypatch):
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+    list(token_files._encoder(tokenizer)[0](pa.array(["Plain, words 12"])))
+
+    def fail(*args):
+        raise AssertionError("encoded again")
+
+    monkeypatch.setattr(token_files.PartIds, "_encode", fail)
+    found, = token_files._encoder(tokenizer)[0](pa.array(["words21 plain,"]))
+    assert np.frombuffer(found, np.uint32).tolist() == Tokenizer.from_str(tokenizer).encode(
+        "words21 plain,", add_special_tokens=False).ids
+
+
 def test_words_follow_the_pattern():
     text = "Ab-c\tÀé_9\x7f\x0bZ q"
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text)
