@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -293,6 +294,23 @@ def test_later_tasks_of_a_process_know_the_parts_of_words(monkeypatch):
         "words21 plain,", add_special_tokens=False).ids
 
 
+def test_known_parts_take_little_memory():
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    parts = [a + b + c + "q" for a in letters for b in letters for c in letters]
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        known = token_files.PartIds(tokenizer)
+        known.of_words(pa.array(parts))
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert taken < 60 * len(parts)
+    assert known.of_words(pa.array(parts[::500])).to_pylist() == [
+        own.ids for own in tokenizer.encode_batch(parts[::500], add_special_tokens=False)]
+
+
 def test_words_follow_the_pattern():
     text = "Ab-c\tÀé_9\x7f\x0bZ q"
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text)
