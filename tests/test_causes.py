@@ -83,3 +83,12 @@ def test_similar_failures_equal_a_comparison_of_all_pairs(spark, least):
     found = causes.similar_failures(spark.createDataFrame(lines, "job_id bigint, line string"), runs, least, id_range=50)
     assert {r.job_id: (r.match_id, r.shared_messages, r.similarity) for r in found.collect()} == expected
     assert expected
+
+
+def test_whole_logs_are_compared_only_for_runs_with_much_in_common(spark):
+    said = {job: [0, *range(100 * job, 100 * job + 9)] for job in range(1, 41)}  # all share one message
+    said[50] = [0, *range(700, 708), 9999]                                       # nearly the messages of run 7
+    said[60], said[61] = [0, *range(10_000, 10_300)], [0, *range(10_001, 10_300)]   # long logs
+    sets = spark.createDataFrame([(job, str(job), messages, len(messages)) for job, messages in said.items()],
+                                 "first bigint, set string, messages array<bigint>, n int")
+    assert {tuple(row) for row in causes.alike_pairs(sets, 0.5).collect()} == {(50, 7), (61, 60)}
