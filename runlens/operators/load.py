ci_history_load: shuffle keys instead of whole rows to check them

Symptom: ci_history_load shuffles over six times what it reads.
Evidence: whole rows of run_modules were shuffled twice (128 and 130 MB), once to meet repeated ids and once to meet the run ids, and run_settings, test_runs and the other tables once, although hardly any row is rejected.
Fix: repeated keys and references without a parent are found from the key columns alone and written first; as their size is then known, Spark broadcasts a short list and shuffles rows only to meet a long one. Exact repeats in run_settings are found by ranges of whole rows, which also divides a job with very many rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 620 s, shuffle 2.46 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.95 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 321 -> 268 MB; at 6 GB of input CPU 2873 -> 2148 s, shuffle 27.03 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 5.72 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 321 -> 336 MB; with hot keys, at 1 GB of input CPU 749 -> 603 s, shuffle 2.37 -> 0.90 GB, spill 0.11 -> 0.00 GB, read 0.79 -> 1.05 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 1142 -> 268 MB.

@@ -3,11 +3,11 @@
 Every row gets one fate: written, rejected (with a reason) or, for tables
 without a key, deduplicated when it exactly repeats another clean row.
 
-Duplicate keys are found with an aggregation on the key alone (combined
-before the shuffle) and joined back; references are checked with an
-anti-join against the parent's keys as read.  Both joins are left to
-adaptive execution, which broadcasts the key side only when its measured
-size allows.
+Only keys are shuffled to find the repeated ones, and only distinct
+references to find those that the parent's keys as read lack.  Both lists
+are written before they are joined to the table: their size is then known,
+so Spark broadcasts a short list and leaves the rows where they were read,
+and shuffles the rows only to meet a long one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.session import written
+
 DUPLICATE_KEY = "duplicate_key"
 ORPHAN = "orphan"
 
@@ -52,17 +54,17 @@ def with_reject_reason(table: DataFrame, rules: TableRules,
     reason = F.lit(None).cast("string")
     out = table
     if rules.key is not None:
-        dups = (table.groupBy(rules.key).count().where(F.col("count") > 1)
-                .select(F.col(rules.key).alias("_dup_key"), F.lit(True).alias("_dup")))
+        dups = written(table.groupBy(F.col(rules.key).alias("_dup_key")).count().where("count > 1")
+                       .select("_dup_key"), f"{rules.name}-duplicate-keys").withColumn("_dup", F.lit(True))
         out = out.join(dups, out[rules.key].eqNullSafe(dups["_dup_key"]), "left").drop("_dup_key")
         reason = F.when(F.col("_dup"), F.lit(DUPLICATE_KEY))
     for i, (column, parent, parent_key) in enumerate(rules.references):
-        flag = f"_ref{i}"
-        keys = (parents[parent].select(F.col(parent_key).alias("_pk")).distinct()
-                .withColumn(flag, F.lit(True)))
-        out = out.join(keys, out[column] == keys["_pk"], "left").drop("_pk")
-        orphan = F.col(column).isNotNull() & F.col(flag).isNull()
-        reason = F.coalesce(reason, F.when(orphan, F.lit(ORPHAN)))
+        flag = f"_orphan{i}"
+        keys = parents[parent].select(F.col(parent_key).alias("_ref"))
+        absent = written(table.select(F.col(column).alias("_ref")).where("_ref IS NOT NULL").distinct()
+                         .join(keys, "_ref", "left_anti"), f"{rules.name}-absent-{parent}").withColumn(flag, F.lit(True))
+        out = out.join(absent, out[column] == absent["_ref"], "left").drop("_ref")
+        reason = F.coalesce(reason, F.when(F.col(flag), F.lit(ORPHAN)))
     return out.select(*table.columns, reason.alias("_reason"))
 
 
@@ -71,11 +73,13 @@ def with_fate(checked: DataFrame, rules: TableRules) -> DataFrame:
 
     Where exact repeats are dropped, only clean rows collapse: each rejected
     row carries a tag of its own through the de-duplication, so every copy of
-    it stays in the quarantine.  Both fates leave one scan and one shuffle.
+    it stays in the quarantine.  Both fates leave one shuffle.  It deals the
+    rows out by ranges of all their columns: repeats meet, neighbours stay
+    together and compress well, and a job with very many rows is divided.
     """
     rejected = F.col("_reason").isNotNull()
     fate = F.when(rejected, F.lit("rejected")).otherwise(F.lit("written"))
     if rules.dedupe_rows:
         tagged = checked.withColumn("_copy", F.when(rejected, F.monotonically_increasing_id()))
-        checked = tagged.dropDuplicates().drop("_copy")
+        checked = tagged.repartitionByRange(*tagged.drop("_reason", "_copy").columns).dropDuplicates().drop("_copy")
     return checked.withColumn("fate", fate).withColumnRenamed("_reason", "reason")

@@ -44,7 +44,8 @@ def load_ci_history(spark: SparkSession, folder: str, output: str) -> DataFrame:
     The report is one aggregation over the inputs and the written fates of
     all tables, so counting costs one job that reads no data columns.  The
     number of tasks follows the rows, so the memory of a task does not grow
-    with the tables.
+    with the tables.  Lists of rejected keys are written under the session's
+    checkpoint folder.
     """
     tables = {r.name: read_table(spark, folder, r.name) for r in LOAD_RULES}
     with settings(spark, {

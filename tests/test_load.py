@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from runlens import session
-from runlens.operators.load import LOAD_RULES
+from runlens.operators.load import LOAD_RULES, TableRules, with_reject_reason
 from runlens.plans import load
 from runlens.plans.load import (LOAD_COUNTS_SQL, ci_history_load, latest_load, load_ci_history, read_clean_table,
                                read_quarantine)
@@ -108,3 +108,17 @@ def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, tmp_path, monkey
     sizes = [pq.read_metadata(f"{tmp_path}/out/tables/run_settings/fate=written/{f}").num_rows
              for f in files if f.endswith(".parquet")]
     assert sum(sizes) == 1200 and max(sizes) <= 250
+
+
+def test_rows_are_shuffled_only_to_meet_many_rejected_keys(spark):
+    rules = TableRules("rows", "id", (("job_id", "runs", "id"),))
+    clean = spark.range(50_000).selectExpr("id", "id % 20000 AS job_id")
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        for rows, runs, reasons, shuffled in [
+                (clean, 20_000, {None: 50_000}, False),
+                (clean.union(clean.limit(2)), 19_999, {None: 49_996, "duplicate_key": 4, "orphan": 2}, False),
+                (clean.union(clean), 20_000, {"duplicate_key": 100_000}, True),
+                (clean, 0, {"orphan": 50_000}, True)]:
+            checked = with_reject_reason(rows, rules, {"runs": spark.range(runs)})
+            assert ("SortMergeJoin" in checked._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert {r["_reason"]: r["count"] for r in checked.groupBy("_reason").count().collect()} == reasons
