settings_diff: join the settings once, before they are combined

Symptom: settings_diff shuffles many times what it reads.
Evidence: all settings were combined by job and key (75 MB), shuffled again by job (78 MB) and read twice from there, once for each side of the pairs, and the pairs were computed twice; under a third of the settings belong to a pair.
Fix: each pair is listed under both of its jobs, so the settings meet the pairs in one join by job, and only those of paired jobs are combined, by pair and key.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 394 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 405 -> 306 MB; at 6 GB of input CPU 1723 -> 1266 s, shuffle 16.39 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 465 -> 379 s, shuffle 1.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 404 -> 738 MB.

@@ -96,32 +96,34 @@ def settings_consistency_check(runs: DataFrame, settings: DataFrame) -> DataFram
             .where(F.col("issue").isNotNull()))
 
 
-def job_setting_values(settings: DataFrame, ignore: Iterable[str] = ("NAME",)) -> DataFrame:
-    """One value per job and key: the greatest non-NULL value, NULL if all are NULL."""
+def job_setting_values(settings: DataFrame, ignore: Iterable[str] = ("NAME",),
+                       jobs: Iterable[str] = ("job_id",), values: Iterable[str] = ("value",)) -> DataFrame:
+    """One value per job and key: the greatest non-NULL value, NULL if all are NULL.
+
+    ``jobs`` are the columns that name a job, or several jobs whose ``values`` stand side by side.
+    """
     return (settings.where(~F.col("key").isin(list(ignore)))
-            .groupBy("job_id", "key").agg(F.max("value").alias("value")))
+            .groupBy(*jobs, "key").agg(*[F.max(value).alias(value) for value in values]))
 
 
 def settings_diff(settings: DataFrame, pairs: DataFrame,
                   ignore: Iterable[str] = ("NAME",)) -> DataFrame:
     """For job pairs, the setting keys that changed or exist on one side only.
 
-    Both sides are tagged and grouped by (pair, key) in one aggregation, which
-    replaces a full outer join and treats NULL values as values.
+    Each pair is listed under both of its jobs, so the settings are read once
+    and meet their pairs in one join; only settings of paired jobs go on to
+    one aggregation by pair and key, which treats NULL values as values.
     """
-    values = job_setting_values(settings, ignore)
-    pairs = pairs.select("left_id", "right_id").distinct()
-    left = (pairs.join(values, pairs["left_id"] == values["job_id"])
-            .select("left_id", "right_id", "key", F.struct("value").alias("l"),
-                    F.lit(None).cast("struct<value:string>").alias("r")))
-    right = (pairs.join(values, pairs["right_id"] == values["job_id"])
-             .select("left_id", "right_id", "key",
-                     F.lit(None).cast("struct<value:string>").alias("l"),
-                     F.struct("value").alias("r")))
-    both = (left.unionByName(right).groupBy("left_id", "right_id", "key")
-            .agg(F.max("l").alias("l"), F.max("r").alias("r")))
-    change = (F.when(F.col("l").isNull(), "only_right").when(F.col("r").isNull(), "only_left")
-              .when(~F.col("l.value").eqNullSafe(F.col("r.value")), "changed"))
-    return (both.select("left_id", "right_id", "key", F.col("l.value").alias("left_value"),
-                        F.col("r.value").alias("right_value"), change.alias("change"))
+    is_left, value = F.col("is_left"), F.col("value")
+    listed = (pairs.select("left_id", "right_id").distinct()
+              .withColumn("is_left", F.explode(F.array(F.lit(True), F.lit(False))))
+              .withColumn("job_id", F.when(is_left, F.col("left_id")).otherwise(F.col("right_id"))))
+    sides = settings.join(listed, "job_id").select(
+        "left_id", "right_id", "key", is_left.alias("in_left"), (~is_left).alias("in_right"),
+        F.when(is_left, value).alias("left_value"), F.when(~is_left, value).alias("right_value"))
+    both = job_setting_values(sides, ignore, ["left_id", "right_id"],
+                              ["in_left", "in_right", "left_value", "right_value"])
+    change = (F.when(~F.col("in_left"), "only_right").when(~F.col("in_right"), "only_left")
+              .when(~F.col("left_value").eqNullSafe(F.col("right_value")), "changed"))
+    return (both.select("left_id", "right_id", "key", "left_value", "right_value", change.alias("change"))
             .where(F.col("change").isNotNull()))

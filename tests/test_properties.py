@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from runlens import session
 from runlens.operators import coverage as C
 from runlens.operators.attempts import current_attempts, previous_attempts
 from runlens.operators.settings import settings_diff
@@ -28,6 +29,21 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
+def test_settings_diff_joins_the_settings_once(spark):
+    settings = spark.createDataFrame(
+        [(1, "RAM", "1"), (1, "RAM", "3"), (1, "RAM", None), (2, "RAM", "3"), (1, "ISO", None), (2, "ISO", "x"),
+         (1, "OLD", None), (2, "", "y"), (1, "NAME", "a"), (2, "NAME", "b"), (3, "RAM", "1"), (None, "RAM", "7")],
+        "job_id bigint, key string, value string")
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (3, 9), (None, 3)], "left_id int, right_id int")
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        diff = settings_diff(settings, pairs)
+        assert diff._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+        assert {tuple(row) for row in diff.collect()} == {
+            (1, 2, "ISO", None, "x", "changed"), (1, 2, "OLD", None, None, "only_left"),
+            (1, 2, "", None, "y", "only_right"), (3, 9, "RAM", "1", None, "only_left"),
+            (None, 3, "RAM", None, "1", "only_right")}
+
+
 def test_settings_diff_with_itself_is_empty_and_swap_mirrors(spark, odd):
     settings = read_table(spark, odd, "run_settings")
     ids = [r.id for r in read_table(spark, odd, "test_runs").orderBy("id").limit(40).collect()]
