@@ -140,12 +140,20 @@ def step_duration_stats(lines: DataFrame, line_range: int = LINE_RANGE) -> DataF
                  F.max("seconds").alias("max_seconds")))
 
 
+STAMP = r"\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[^\]]*\]"
+
+
 def message(line: str) -> Column:
     """A log line without its time stamp, with numbers as ``#`` and white space as single blanks."""
-    text = F.regexp_replace(line, r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[^\]]*\]", "")
+    text = F.regexp_replace(line, f"^{STAMP}", "")
     return F.trim(F.regexp_replace(F.regexp_replace(text, "[0-9]+", "#"), r"[\x09-\x0D ]+", " "))
 
 
+def has_message(line: str) -> Column:
+    """Whether :func:`message` is not empty, found without making it."""
+    return F.col(line).rlike(rf"^(?:{STAMP})?+[\x09-\x0D ]*+[^\x09-\x0D ]")
+
+
 def failure_signatures(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Log lines grouped by their text without time stamp, numbers and spacing: lines, jobs,
     failed jobs and their share.

@@ -5,7 +5,9 @@ import random
 
 import pytest
 
+from runlens import session
 from runlens.operators import causes
+from runlens.operators.logs import has_message, message
 
 RUNS = ("id bigint, build string, group_id bigint, test string, arch string, flavor string, result string, "
         "t_created timestamp_ntz")
@@ -92,3 +94,30 @@ def test_whole_logs_are_compared_only_for_runs_with_much_in_common(spark):
     sets = spark.createDataFrame([(job, str(job), messages, len(messages)) for job, messages in said.items()],
                                  "first bigint, set string, messages array<bigint>, n int")
     assert {tuple(row) for row in causes.alike_pairs(sets, 0.5).collect()} == {(50, 7), (61, 60)}
+
+
+def test_messages_are_made_only_for_failed_runs(spark, runs, monkeypatch, tmp_path):
+    plans = {}
+
+    def written(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return session.written(df, job)
+
+    monkeypatch.setattr(causes, "written", written)
+    lines = spark.createDataFrame([(2, "a 1"), (2, " "), (12, "a 2"), (1, "a 3")], "job_id bigint, line string")
+    lines.write.parquet(f"{tmp_path}/lines")
+    runs.write.parquet(f"{tmp_path}/runs")
+    lines, runs = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("lines", "runs"))
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert [tuple(row) for row in causes.similar_failures(lines, runs).collect()] == [(12, 2, 1, 1.0)]
+    assert "might_contain" in plans["failed-run-messages"]
+
+
+def test_lines_without_a_message(spark):
+    stamp = "[2026-05-01T00:00:00]"  # made-up log lines
+    lines = spark.createDataFrame(
+        [(line,) for line in (None, "", " ", "\n\n a", "\x0b", "\x1c", "5", stamp, f"{stamp} \t\r\n", f"{stamp}x", stamp[:-1],
+                              f"{stamp} {stamp}", f" {stamp}", "[2026-05-01T\n]\x0b", "[2026-05-01]", "\u00a0")], "line string")
+    found = lines.select(has_message("line").alias("has"), (message("line") != "").alias("made")).collect()
+    assert [row.has for row in found] == [row.made for row in found]
+    assert {row.has for row in found} == {None, True, False}
