settings_diff: sort the settings of paired jobs once

Symptom: a job with very many settings takes much memory in one task of settings_diff.
Evidence: with a fifth of all settings in one job, the largest task took 336 MB, as the task that joins this job's settings also sorted them to combine them, though few repeat.
Fix: the joined settings are dealt out by pair and key first and combined only there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 394 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 405 -> 306 MB; at 6 GB of input CPU 1723 -> 1266 s, shuffle 16.39 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 465 -> 379 s, shuffle 1.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 404 -> 738 MB.

@@ -113,6 +113,8 @@ def settings_diff(settings: DataFrame, pairs: DataFrame,
     Each pair is listed under both of its jobs, so the settings are read once
     and meet their pairs in one join; only settings of paired jobs go on to
     one aggregation by pair and key, which treats NULL values as values.
+    They are dealt out before it: few repeat, and sorting them in the join's
+    tasks as well would take much memory for a job with very many settings.
     """
     is_left, value = F.col("is_left"), F.col("value")
     listed = (pairs.select("left_id", "right_id").distinct()
@@ -121,7 +123,8 @@ def settings_diff(settings: DataFrame, pairs: DataFrame,
     sides = settings.join(listed, "job_id").select(
         "left_id", "right_id", "key", is_left.alias("in_left"), (~is_left).alias("in_right"),
         F.when(is_left, value).alias("left_value"), F.when(~is_left, value).alias("right_value"))
-    both = job_setting_values(sides, ignore, ["left_id", "right_id"],
+    dealt = sides.repartition("left_id", "right_id", "key")
+    both = job_setting_values(dealt, ignore, ["left_id", "right_id"],
                               ["in_left", "in_right", "left_value", "right_value"])
     change = (F.when(~F.col("in_left"), "only_right").when(~F.col("in_right"), "only_left")
               .when(~F.col("left_value").eqNullSafe(F.col("right_value")), "changed"))
